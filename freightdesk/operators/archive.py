@@ -33,13 +33,18 @@ def pair_bills_of_lading(routes: DataFrame, headers: DataFrame) -> DataFrame:
 
 
 def archive_rows(headers: DataFrame, pairs: DataFrame, names: DataFrame) -> DataFrame:
-    """Folder and base name of every archived document, before de-duplication."""
+    """Folder and base name of every archived document, before de-duplication.
+
+    A document is filed once. One that yielded charge lines is an extracted invoice,
+    even if its first page read as a bill of lading, so it is not filed as a BL too.
+    """
     inv = (headers.join(names, list(DOC_KEY), "left")
            .select(*DOC_KEY, F.lit(rules.INVOICE_FOLDER).alias("folder"),
                    F.when(F.col("archive_key").isNotNull(),
                           F.concat(F.lit("invoice "), F.col("archive_key"), F.lit(".pdf")))
                    .otherwise(F.col("filename")).alias("base_name")))
-    bl = (pairs.join(names, list(DOC_KEY), "left")
+    bl = (pairs.join(headers.select(*DOC_KEY), list(DOC_KEY), "left_anti")
+          .join(names, list(DOC_KEY), "left")
           .select(*DOC_KEY, F.lit(rules.BL_FOLDER).alias("folder"),
                   F.when(F.col("hbl").isNotNull(),
                          F.concat(F.lit("BL "), F.col("hbl"), F.lit(".pdf")))

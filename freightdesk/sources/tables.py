@@ -100,3 +100,14 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the landed tables under ``data_dir``, read with its explicit schema."""
     return read_parquet(spark, table_path(data_dir, name), SCHEMAS[name])
+
+
+def stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """A file stream reads folders: for a single file return its folder and its name
+    (to use as a glob filter), for a folder the folder itself and None."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(hpath).isFile():
+        return hpath.getParent().toString(), hpath.getName()
+    return path, None

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.documents import is_pdf_name, supplier_type
-from ..sources.tables import MAIL_MESSAGES
+from ..sources.tables import MAIL_MESSAGES, stream_location
 
 INTAKE_SCHEMA = ("message_id bigint, received_at timestamp_ntz, supplier_type string, "
                  "n_attachments int, n_pdf int")
@@ -45,11 +45,17 @@ def append_new(spark: SparkSession, rows: DataFrame, table: str) -> None:
 
 def run_intake_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Process every mail file landed under ``source`` and return the intake table."""
+    """Process every mail file landed under ``source`` and return the intake table.
+
+    ``source`` is a folder that receives Parquet files, or a single Parquet file.
+    """
+    folder, name = stream_location(spark, source)
     reader = spark.readStream.schema(MAIL_MESSAGES)
+    if name:
+        reader = reader.option("pathGlobFilter", name)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source)
+    stream = reader.parquet(folder)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         append_new(batch.sparkSession, intake_rows(batch), table)
