@@ -123,7 +123,11 @@ def match_clients(ledger: DataFrame, index: DataFrame) -> DataFrame:
                .agg(F.sum(F.col("sign") * F.coalesce(F.col("rows"), F.lit(0))).alias("n"),
                     F.min(F.when(F.size("subset") == 1, F.col("first"))).alias("first")))
 
-    joined = lines.join(per_set, "keys", "left")
+    # Lines without keys match nothing; keeping them out of the join keeps their shared
+    # empty key set from landing on one reducer.
+    keyed = F.size("keys") > 0
+    joined = (lines.where(keyed).join(per_set, "keys", "left")
+              .unionByName(lines.where(~keyed), allowMissingColumns=True))
     n = F.coalesce(F.col("n"), F.lit(0)).cast("int")
     return joined.select(
         "line_id",
@@ -178,8 +182,15 @@ def match_rates(ledger: DataFrame, rates: DataFrame, price_columns: dict) -> Dat
     """
     keys = rate_keys(ledger)
     found = first_rates(keys, rates)
-    joined = keys.join(found, ["carrier_code", "pol_code", "pod_code", "etd"], "left")
     kind = F.col("container_rate_type")
+    missing = (F.col("carrier_code").isNull() | F.col("pol_code").isNull()
+               | F.col("pod_code").isNull() | F.col("etd").isNull())
+    # Lines that cannot be priced skip the join: their keys are NULL or their type is
+    # unknown, and such lines (a third of a ledger, say) would all hash to one reducer.
+    probing = ~missing & (kind != rules.CUNKNOWN)
+    joined = (keys.where(probing)
+              .join(found, ["carrier_code", "pol_code", "pod_code", "etd"], "left")
+              .unionByName(keys.where(~probing), allowMissingColumns=True))
     price = (F.when(kind == rules.C20GP, F.col("rate.price_20gp"))
              .when(kind == rules.C40GP, F.col("rate.price_40gp"))
              .when(kind == rules.C40HQ, F.col("rate.price_40hq")))
@@ -187,8 +198,6 @@ def match_rates(ledger: DataFrame, rates: DataFrame, price_columns: dict) -> Dat
     for k in rules.CONTAINER_TYPES:
         if price_columns.get(k):
             has_column = has_column | (kind == k)
-    missing = (F.col("carrier_code").isNull() | F.col("pol_code").isNull()
-               | F.col("pod_code").isNull() | F.col("etd").isNull())
     status = (F.when(missing, F.lit(MISSING_KEY))
               .when(kind == rules.CUNKNOWN, F.lit(UNKNOWN_CONTAINER))
               .when(F.col("rate").isNull(), F.lit(NO_RATE))

@@ -42,7 +42,8 @@ BILL_HEADERS = (
 )
 
 
-def booking_report_rows(ledger: DataFrame, matched: DataFrame | None) -> DataFrame:
+def booking_report_rows(ledger: DataFrame, matched: DataFrame | None,
+                        keep: tuple[str, ...] = ()) -> DataFrame:
     """The 41 report values per line, under internal names, in report order."""
     t = prepare_ledger(ledger)
     if matched is not None:
@@ -60,7 +61,7 @@ def booking_report_rows(ledger: DataFrame, matched: DataFrame | None) -> DataFra
         *[_blank()] * 5, F.col("line_total"), *[_blank()] * 14,
     ]
     cols = [v.alias(f"c{i:02d}") for i, v in enumerate(values)]
-    return t.select("line_id", *cols)
+    return t.select("line_id", *keep, *cols)
 
 
 def booking_report(ledger: DataFrame, matched: DataFrame | None) -> DataFrame:
@@ -69,7 +70,7 @@ def booking_report(ledger: DataFrame, matched: DataFrame | None) -> DataFrame:
     return rows.toDF(*BOOKING_REPORT_HEADERS)
 
 
-def accounting_bill_rows(ledger: DataFrame) -> DataFrame:
+def accounting_bill_rows(ledger: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The 26 bill values per line, under internal names, in import order."""
     t = prepare_ledger(ledger)
     unit = F.when(F.col("bill_unit_price") > 0, F.col("bill_unit_price"))
@@ -80,26 +81,42 @@ def accounting_bill_rows(ledger: DataFrame) -> DataFrame:
         F.lit(rules.TAX_TYPE), F.lit(rules.TAX_AMOUNT), *[_blank()] * 4,
         F.coalesce(F.col("c_currency"), F.lit(rules.DEFAULT_CURRENCY)),
     ]
-    return t.select("line_id", *[v.alias(f"b{i:02d}") for i, v in enumerate(values)])
+    return t.select("line_id", *keep, *[v.alias(f"b{i:02d}") for i, v in enumerate(values)])
 
 
-def accounting_bills(ledger: DataFrame) -> DataFrame:
-    """One row per ledger line under the 26 import headers."""
-    return accounting_bill_rows(ledger).drop("line_id").toDF(*BILL_HEADERS)
+def accounting_bills(ledger: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per ledger line under the 26 import headers (plus ``keep`` ledger columns
+    in front, e.g. ``run_id`` to write one import file per run)."""
+    rows = accounting_bill_rows(ledger, keep).drop("line_id")
+    return rows.toDF(*keep, *BILL_HEADERS)
 
 
-def write_csv(df: DataFrame, path: str, byte_order_mark: bool = True) -> str:
-    """Write ``df`` as one CSV file with a header row; return the file's path.
+def booking_report_for_runs(ledger: DataFrame, matched: DataFrame | None) -> DataFrame:
+    """The booking report with ``run_id`` in front, for one output file per run."""
+    rows = booking_report_rows(ledger, matched, keep=("run_id",)).drop("line_id")
+    return rows.toDF("run_id", *BOOKING_REPORT_HEADERS)
 
-    A single import file is the point of this output, so the final write runs in one
-    task after the rows are computed in parallel. Empty strings stay empty, quotes are
-    doubled, and the first header carries U+FEFF, which UTF-8 encodes as the mark.
+
+def write_csv(df: DataFrame, path: str, byte_order_mark: bool = True,
+              per: str | None = None) -> str:
+    """Write ``df`` as CSV import files with a header row; return the output folder.
+
+    With ``per`` (a column such as ``run_id``) every value gets its own single import
+    file, under ``per=value/``, and all values are written in parallel; the column
+    itself is not written. Without it the whole input becomes one file, written by one
+    task, which suits a ledger of one run. Empty strings stay empty, quotes are doubled,
+    and the first header carries U+FEFF, which UTF-8 encodes as the byte-order mark.
     """
     names = list(df.columns)
+    first = 1 if per else 0
     if byte_order_mark:
-        names[0] = "\ufeff" + names[0]
-    (df.toDF(*names).repartition(1).write.mode("overwrite")
+        names[first] = "\ufeff" + names[first]
+    out = df.toDF(*names)
+    writer = (out.repartition(per) if per else out.repartition(1)).write
+    if per:
+        writer = writer.partitionBy(per)
+    (writer.mode("overwrite")
      .option("header", True).option("escape", '"').option("quote", '"')
      .option("emptyValue", "").option("nullValue", "").option("encoding", "UTF-8")
      .csv(path))
-    return df.sparkSession.read.text(path).inputFiles()[0]
+    return path

@@ -64,8 +64,14 @@ def enrich(ledger: DataFrame, booking_cells: DataFrame | None,
 
 
 def write_runs(df: DataFrame, path: str) -> None:
-    """Write partitioned by run date and run id, replacing only the runs present."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Write partitioned by run date and run id, replacing only the runs present.
+
+    Rows are first rebalanced on the run columns, so each run is written by few tasks
+    (a few files per run instead of one per task and run); adaptive execution still
+    splits a run that holds a large share of the rows across several tasks.
+    """
+    (df.hint("rebalance", "run_date", "run_id")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_date", "run_id").parquet(path))
 
 

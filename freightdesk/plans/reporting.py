@@ -45,16 +45,18 @@ def read_reviewed_ledger(ledger: DataFrame, quarantine_path: str | None = None)
 
 def generate_reports(ledger: DataFrame, booking_cells: DataFrame | None, out_dir: str
                      ) -> DataFrame:
-    """Booking report CSV, then bills CSV; returns one row per written output."""
+    """Booking report CSV, then bills CSV, one file of each per run; returns one row
+    per written output. A failure stops the run before the next output is written."""
     spark = ledger.sparkSession
     checked = check_ledger(ledger)
     matched = client_matches(checked, booking_cells) if booking_cells is not None else None
     written = []
-    report = reports.booking_report(checked, matched)
+    report = reports.booking_report_for_runs(checked, matched)
     written.append(("booking_report", reports.write_csv(report, f"{out_dir}/booking_report",
-                                                        byte_order_mark=False)))
-    bills = reports.accounting_bills(checked)
-    written.append(("accounting_bills", reports.write_csv(bills, f"{out_dir}/bills")))
+                                                        byte_order_mark=False, per="run_id")))
+    bills = reports.accounting_bills(checked, keep=("run_id",))
+    written.append(("accounting_bills", reports.write_csv(bills, f"{out_dir}/bills",
+                                                          per="run_id")))
     rows = checked.count()
     return spark.createDataFrame([(name, path, rows, "written") for name, path in written],
                                  "output string, path string, rows bigint, status string")
