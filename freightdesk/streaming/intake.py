@@ -63,4 +63,6 @@ def run_intake_stream(spark: SparkSession, source: str, table: str, checkpoint:
     query = (stream.writeStream.foreachBatch(each_batch)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
+    if not _path_exists(spark, table):
+        return spark.createDataFrame([], INTAKE_SCHEMA)
     return spark.read.schema(INTAKE_SCHEMA).parquet(table)
