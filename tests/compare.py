@@ -38,19 +38,31 @@ def _norm(v):
     return v
 
 
-def rows(values) -> list:
-    out = [tuple(_norm(v) for v in r) for r in values]
+def _number_text(v):
+    if isinstance(v, str):
+        try:
+            return round(float(v), 6)
+        except ValueError:
+            return v
+    return v
+
+
+def rows(values, numeric_text: bool = False) -> list:
+    """Normalised, sorted rows; with ``numeric_text`` text that spells a number is
+    compared by value, for outputs whose number spelling is left open."""
+    f = (lambda v: _number_text(_norm(v))) if numeric_text else _norm
+    out = [tuple(f(v) for v in r) for r in values]
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
-def spark_rows(df) -> tuple[list, list]:
-    return df.columns, rows(tuple(r) for r in df.collect())
+def spark_rows(df, numeric_text: bool = False) -> tuple[list, list]:
+    return df.columns, rows((tuple(r) for r in df.collect()), numeric_text)
 
 
-def duck_rows(con, sql: str) -> tuple[list, list]:
+def duck_rows(con, sql: str, numeric_text: bool = False) -> tuple[list, list]:
     res = con.execute(sql)
     cols = [d[0] for d in res.description]
-    return cols, rows(res.fetchall())
+    return cols, rows(res.fetchall(), numeric_text)
 
 
 def diff(a: list, b: list, limit: int = 5) -> str:

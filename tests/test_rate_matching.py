@@ -169,3 +169,19 @@ def test_overlaps_agree_with_brute_force(spark, card_dir):
     got = {(r.workbook, r.sheet_idx, r.row_no): (r.overlaps, r.shadowed)
            for r in jobs.rate_card_overlaps(spark, card_dir).collect()}
     assert got == want
+
+
+RATE_STATEMENTS = ["union_rate_sheets", "resolve_price_columns", "resolve_rate_columns",
+                   "normalize_rates", "match_rates", "rate_match_stats", "unpriced_lanes",
+                   "rate_card_overlaps"]
+
+
+@pytest.mark.parametrize("name", RATE_STATEMENTS)
+def test_statement_on_built_card(spark, card_dir, name):
+    """The plain SQL of each rate job agrees with the job where every outcome occurs."""
+    from freightdesk.statements import statement
+    from .compare import diff, duck, duck_rows, spark_rows
+    cols, got = spark_rows(getattr(jobs, name)(spark, card_dir))
+    want_cols, want = duck_rows(duck(card_dir), statement(name))
+    assert cols == want_cols
+    assert got == want, diff(got, want)

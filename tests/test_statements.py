@@ -11,6 +11,8 @@ from freightdesk.statements import available, statement
 from .compare import diff, duck, duck_rows, spark_rows
 
 NAMES = available()
+# Jobs that pass model-reply values through as text; a JSON number's spelling is open.
+NUMBER_SPELLING_OPEN = {"parse_extraction_replies"}
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
@@ -18,7 +20,8 @@ NAMES = available()
 def test_job_matches_statement(spark, request, folder, name):
     path = request.getfixturevalue(folder)
     job = getattr(jobs, name)
-    cols, got = spark_rows(job(spark, path))
-    want_cols, want = duck_rows(duck(path), statement(name))
+    loose = name in NUMBER_SPELLING_OPEN
+    cols, got = spark_rows(job(spark, path), loose)
+    want_cols, want = duck_rows(duck(path), statement(name), loose)
     assert cols == want_cols
     assert got == want, diff(got, want)
