@@ -35,8 +35,8 @@ def decode_payload(payload: bytes | None) -> tuple[list[str] | None, str | None]
         return None, "no text"
     try:
         text = body.decode("utf-8")
-    except UnicodeDecodeError as exc:
-        return None, f"not UTF-8 text: {exc.reason}"
+    except UnicodeDecodeError:
+        return None, "not UTF-8 text"
     return text.split(rules.PAGE_BREAK), None
 
 
