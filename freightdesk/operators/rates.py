@@ -76,12 +76,13 @@ def _has(h: Column, test: tuple) -> Column:
     return out
 
 
-def resolve_rate_columns(cells: DataFrame) -> DataFrame:
+def resolve_rate_columns(cells: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Header and position of carrier, POL, POD, effective and expiry, one row per role.
 
     A keyword hit wins, the leftmost first; else carrier, POL and POD take a fixed
     position, the effective date the first header with 'date' but not 'expir', and the
-    expiry date the first other header with 'date'.
+    expiry date the first other header with 'date'. ``headers`` is the union of headers
+    when it is already at hand.
     """
     h = F.lower(F.col("clean_header"))
     hits = []
@@ -97,7 +98,7 @@ def resolve_rate_columns(cells: DataFrame) -> DataFrame:
                              F.struct("position", "clean_header"))).alias("effective_fb"))
     dated = F.collect_list(F.when(h.contains("date"), F.struct("position", "clean_header")))
     hits.append(F.array_sort(dated).alias("dated"))
-    agg = union_headers(cells).agg(*hits)
+    agg = (headers if headers is not None else union_headers(cells)).agg(*hits)
     effective = F.coalesce(F.col("effective"), F.col("effective_fb"))
     expiry_fb = F.get(F.filter("dated", lambda s: ~s["clean_header"].eqNullSafe(
         effective["clean_header"])), 0)
@@ -113,7 +114,7 @@ def resolve_rate_columns(cells: DataFrame) -> DataFrame:
     return agg.select(F.inline(F.array(*rows)))
 
 
-def resolve_price_columns(cells: DataFrame) -> DataFrame:
+def resolve_price_columns(cells: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Header holding each container type's price: exact, then alias, then containment."""
     squeezed = F.upper(F.replace(F.col("clean_header"), F.lit(" "), F.lit("")))
     aggs = []
@@ -129,8 +130,8 @@ def resolve_price_columns(cells: DataFrame) -> DataFrame:
                                           "position", "clean_header")))
         best = F.least(*cands) if len(cands) > 1 else cands[0]
         aggs.append(F.min(best).alias(kind))
-    headers = union_headers(cells).where(F.col("clean_header") != "")
-    agg = headers.agg(*aggs)
+    named = (headers if headers is not None else union_headers(cells))
+    agg = named.where(F.col("clean_header") != "").agg(*aggs)
     rows = [F.struct(F.lit(k).alias("container_type"), F.col(f"`{k}`.clean_header").alias("clean_header"),
                      F.col(f"`{k}`.position").alias("position"), F.col(f"`{k}`.tier").alias("tier"))
             for k in rules.CONTAINER_TYPES]
@@ -142,13 +143,22 @@ def rate_layout(cells: DataFrame) -> dict:
 
     Raises ``MissingRateColumn`` when a role has neither a keyword hit nor a fallback.
     """
-    roles = {r["role"]: r["clean_header"] for r in resolve_rate_columns(cells).collect()}
+    # The union of headers is computed once and held as a small local table: a few dozen
+    # names however many rows the cards hold, so the role and price rules below do not
+    # scan the cells again.
+    spark = cells.sparkSession
+    union = union_headers(cells).collect()
+    headers = spark.createDataFrame([(r["clean_header"], r["position"]) for r in union],
+                                    "clean_header string, position int")
+    roles = {r["role"]: r["clean_header"]
+             for r in resolve_rate_columns(cells, headers).collect()}
     missing = [r for r, h in roles.items() if h is None]
     if missing:
         raise MissingRateColumn(f"rate card lacks columns for: {', '.join(missing)}")
-    prices = {r["container_type"]: r["clean_header"] for r in resolve_price_columns(cells).collect()}
-    month = union_headers(cells).where("position = 1").collect()
-    return {"roles": roles, "prices": prices, "month": month[0]["clean_header"] if month else None}
+    prices = {r["container_type"]: r["clean_header"]
+              for r in resolve_price_columns(cells, headers).collect()}
+    month = [r["clean_header"] for r in union if r["position"] == 1]
+    return {"roles": roles, "prices": prices, "month": month[0] if month else None}
 
 
 def normalize_rates(cells: DataFrame, layout: dict | None = None) -> DataFrame:
