@@ -116,3 +116,28 @@ def shipment_keys(ledger: DataFrame) -> DataFrame:
                    for c in ("booking_no", "obl", "hbl")])
     return (ledger.select("line_id", F.inline(kv))
             .where(F.col("value").isNotNull() & (F.col("value") != "")))
+
+
+def bill_totals(ledger: DataFrame) -> DataFrame:
+    """Each accounting bill the import creates (lines grouped by contact, invoice
+    number and currency), with the invoiced total beside what the import carries.
+
+    The import keeps a line's quantity times unit price only when the unit price is
+    positive, so credits and unpriced lines drop out of it; ``difference`` shows where
+    a bill in the accounting system will not match the supplier's invoice.
+    """
+    t = prepare_ledger(ledger)
+    a = F.col("amount_value")
+    carried = F.when(F.col("bill_unit_price") > 0,
+                     F.col("bill_quantity") * F.col("bill_unit_price"))
+    out = (t.groupBy("contact_name", "invoice_ref", "currency_code")
+           .agg(F.count("*").alias("lines"),
+                F.coalesce(F.sum(F.when(F.col("amount_status") == OK, a)), F.lit(0))
+                .cast(SUM).alias("invoiced_total"),
+                F.coalesce(F.sum(carried), F.lit(0)).cast("decimal(38,8)").alias("import_total"),
+                F.count_if(F.col("amount_status").eqNullSafe(OK) & (a < 0)).alias("credit_lines")))
+    return out.select("contact_name", "invoice_ref", "currency_code", "lines", "invoiced_total",
+                      "import_total",
+                      (F.col("invoiced_total") - F.col("import_total")).cast("decimal(38,8)")
+                      .alias("difference"),
+                      "credit_lines")

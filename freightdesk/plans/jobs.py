@@ -156,6 +156,11 @@ def payables_schedule(spark: SparkSession, d: str) -> DataFrame:
     return A.payables_schedule(_ledger(spark, d))
 
 
+def bill_totals(spark: SparkSession, d: str) -> DataFrame:
+    """Per accounting bill: invoiced total against the total the import carries."""
+    return A.bill_totals(_ledger(spark, d))
+
+
 def carrier_lane_volume(spark: SparkSession, d: str) -> DataFrame:
     return A.carrier_lane_volume(_ledger(spark, d))
 
@@ -402,7 +407,8 @@ def run_summary(spark: SparkSession, d: str) -> DataFrame:
 def lines_in_arrival_order(spark: SparkSession, d: str) -> DataFrame:
     lines = _lines(spark, d).select("message_id", "attachment_idx", "line_idx", "item")
     ranked = with_ordinal(lines, ["message_id", "attachment_idx", "line_idx"])
-    return ranked.select("ordinal", "message_id", "attachment_idx", "line_idx", "item")
+    return (ranked.select("ordinal", "message_id", "attachment_idx", "line_idx", "item")
+            .orderBy("ordinal"))
 
 
 # ---------------------------------------------------------------- archive

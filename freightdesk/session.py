@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,10 +36,16 @@ def build_session(master: str | None = None, app_name: str = "freightdesk",
     return b.getOrCreate()
 
 
+class NoSharedFolder(RuntimeError):
+    """A cluster session without ``spark.checkpoint.dir``."""
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    Only where it is unset (a local session) is one chosen, under the warehouse folder.
+    Only a local session (tests, a laptop) may run without one; it then gets a fresh
+    temporary folder. On a cluster a machine-local folder would vanish with its
+    executor, so a missing setting is an error there.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
@@ -47,8 +53,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         current = sc.getCheckpointDir()
         if current:
             return current
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = os.path.join(warehouse.replace("file:", ""), "_checkpoints")
+        if not sc.master.startswith("local"):
+            raise NoSharedFolder("set spark.checkpoint.dir to a folder every executor shares")
+        root = tempfile.mkdtemp(prefix="freightdesk-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", root)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
