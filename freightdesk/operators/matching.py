@@ -26,8 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import rules
-from ..functions import clean_text, norm_key
-from .ledger import prepare_ledger
+from ..functions import carrier_code, clean_text, container_type_rates, norm_key
 
 BOOKING_ROW = ("workbook", "sheet_idx", "row_no")
 
@@ -153,9 +152,12 @@ NO_PRICE_COLUMN, BLANK_PRICE, MATCHED = "no_price_column", "blank_price", "match
 
 
 def rate_keys(ledger: DataFrame) -> DataFrame:
-    """The ledger columns rate matching reads, normalised."""
-    return prepare_ledger(ledger).select("line_id", "carrier_code", "pol_code", "pod_code",
-                                         "etd", "container_rate_type")
+    """The ledger columns rate matching reads, normalised (built directly, so the plan
+    carries only these five expressions)."""
+    return ledger.select("line_id", carrier_code("carrier").alias("carrier_code"),
+                         norm_key("loading_port_code").alias("pol_code"),
+                         norm_key("destination_code").alias("pod_code"), "etd",
+                         container_type_rates("container_type").alias("container_rate_type"))
 
 
 def first_rates(keys: DataFrame, rates: DataFrame) -> DataFrame:
