@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from .. import rules
 from ..functions import clean_text, with_dates
 from ..operators import archive, documents, extraction, ports
+from ..session import cut_lineage
 
 LEDGER_COLUMNS = (
     "line_id", "run_id", "run_date", "file_name", "fileno", "file_no", "invoice_date",
@@ -124,7 +125,10 @@ def mail_to_ledger(mail: DataFrame, replies: DataFrame, port_names: DataFrame,
     from .enrich import enrich
     ledger = build_ledger_from_replies(mail, replies, port_names, run_id, run_date)
     if booking_cells is not None or rate_cells is not None:
-        ledger = enrich(ledger, booking_cells, rate_cells, keep_all=True)
+        # Both matches read the new ledger twice; materialising it once in the shared
+        # checkpoint folder keeps reply parsing and body decoding from running four
+        # times, and a lost executor restarts from the stored ledger.
+        ledger = enrich(cut_lineage(ledger), booking_cells, rate_cells, keep_all=True)
     return IntakeResult(ledger, manifest(mail, replies), run_summary(mail, replies, started_at))
 
 
