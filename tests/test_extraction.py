@@ -76,3 +76,22 @@ def test_extract_with_model_job_stores_replies(spark, sf001):
     stored = jobs.extract_with_model(spark, sf001)
     candidates = jobs.route_documents(spark, sf001).where("is_invoice")
     assert stored.select("message_id", "attachment_idx").distinct().count() == candidates.count()
+
+
+def test_intake_ledger_properties(spark, sf001):
+    """One ledger row per parsed charge line, unique ids, and the projection rules."""
+    ledger = jobs.build_ledger_from_replies(spark, sf001)
+    lines = jobs.parse_extraction_replies(spark, sf001)
+    assert ledger.count() == lines.count()
+    assert ledger.select("line_id").distinct().count() == ledger.count()
+    joined = ledger.join(lines.select("message_id", "attachment_idx", "line_idx", "invoice_no",
+                                      "original_file_no"),
+                         ["message_id", "attachment_idx", "line_idx"])
+    bad_fileno = joined.where(~F.col("fileno").eqNullSafe(
+        F.coalesce(F.nullif(F.trim("invoice_no"), F.lit("")),
+                   F.nullif(F.trim("original_file_no"), F.lit("")))))
+    assert bad_fileno.count() == 0
+    assert ledger.where(F.col("currency").isNull()).count() == 0
+    tags = jobs.tag_supplier(spark, sf001)
+    srts = ledger.join(tags, "message_id").where(F.col("supplier_type") == "SRTS")
+    assert srts.where((F.col("supplier_name") != "SRTS") | (F.col("currency") != "USD")).count() == 0
