@@ -111,24 +111,26 @@ def safe_file_names(mail: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- documents
 
-def decoded_documents(mail: DataFrame) -> DataFrame:
+def decoded_documents(mail: DataFrame, decoder=None) -> DataFrame:
     """Kept PDF attachments decoded where they are read; payloads dropped at once.
 
     The name filter runs before the decoder, which Catalyst cannot push through a
-    Python function on its own.
+    Python function on its own. ``decoder`` is a column function from
+    ``sources.pdf.payload_decoder``; the default reads landed text PDFs.
     """
+    decoder = decoder or decode_pdf
     files = mail.select("message_id", F.posexplode("attachments").alias("attachment_idx", "a"))
     kept = files.where(is_pdf_name(F.col("a.filename")))
     decoded = kept.select("message_id", F.col("attachment_idx").cast("int"),
                           F.col("a.filename").alias("filename"),
-                          decode_pdf(F.col("a.payload")).alias("d"))
+                          decoder(F.col("a.payload")).alias("d"))
     return (decoded.select(*DOC_KEY, "filename", "d.pages", "d.error")
             .dropDuplicates(list(DOC_KEY)))
 
 
-def decode_pages(mail: DataFrame) -> DataFrame:
+def decode_pages(mail: DataFrame, decoder=None) -> DataFrame:
     """One row per page (page_no from 1); an unreadable file gives one error row."""
-    docs = decoded_documents(mail)
+    docs = decoded_documents(mail, decoder)
     readable = docs.where(F.col("error").isNull()).select(
         *DOC_KEY, "filename", F.posexplode("pages").alias("page_no", "text"), "error")
     unreadable = docs.where(F.col("error").isNotNull()).select(

@@ -151,13 +151,15 @@ MISSING_KEY, UNKNOWN_CONTAINER, NO_RATE = "missing_key", "unknown_container", "n
 NO_PRICE_COLUMN, BLANK_PRICE, MATCHED = "no_price_column", "blank_price", "matched"
 
 
-def rate_keys(ledger: DataFrame) -> DataFrame:
+def rate_keys(ledger: DataFrame, container=container_type_rates) -> DataFrame:
     """The ledger columns rate matching reads, normalised (built directly, so the plan
-    carries only these five expressions)."""
+    carries only these five expressions). ``container`` buckets the container type:
+    the rate-card rule by default, or ``container_type_report`` for the report's rule
+    (which prices 40HC as 40HQ and 45HQ and TEU at all)."""
     return ledger.select("line_id", carrier_code("carrier").alias("carrier_code"),
                          norm_key("loading_port_code").alias("pol_code"),
                          norm_key("destination_code").alias("pod_code"), "etd",
-                         container_type_rates("container_type").alias("container_rate_type"))
+                         container("container_type").alias("container_rate_type"))
 
 
 def first_rates(keys: DataFrame, rates: DataFrame) -> DataFrame:
@@ -176,13 +178,15 @@ def first_rates(keys: DataFrame, rates: DataFrame) -> DataFrame:
             .agg(F.min(chosen).alias("rate")))
 
 
-def match_rates(ledger: DataFrame, rates: DataFrame, price_columns: dict) -> DataFrame:
+def match_rates(ledger: DataFrame, rates: DataFrame, price_columns: dict,
+                container=container_type_rates) -> DataFrame:
     """Standard freight price and outcome per line.
 
     ``price_columns`` maps each container type to its resolved price header (or None),
     so a type the card has no column for is ``no_price_column`` rather than blank.
+    ``container`` is the container bucketing rule (see ``rate_keys``).
     """
-    keys = rate_keys(ledger)
+    keys = rate_keys(ledger, container)
     found = first_rates(keys, rates)
     kind = F.col("container_rate_type")
     missing = (F.col("carrier_code").isNull() | F.col("pol_code").isNull()

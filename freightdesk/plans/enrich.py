@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions import container_type_rates
 from ..operators import matching, rates
 
 CLIENT_KEYS = ("booking_no", "obl", "hbl")
@@ -32,10 +33,11 @@ def client_matches(ledger: DataFrame, booking_cells: DataFrame) -> DataFrame:
     return matching.match_clients(ledger, matching.index_booking_rows(booking_cells))
 
 
-def rate_matches(ledger: DataFrame, rate_cells: DataFrame) -> DataFrame:
+def rate_matches(ledger: DataFrame, rate_cells: DataFrame,
+                 container=container_type_rates) -> DataFrame:
     layout = rates.rate_layout(rate_cells)
     typed = rates.rates_for_matching(rates.normalize_rates(rate_cells, layout))
-    return matching.match_rates(ledger, typed, layout["prices"])
+    return matching.match_rates(ledger, typed, layout["prices"], container)
 
 
 def enrich(ledger: DataFrame, booking_cells: DataFrame | None,

@@ -8,6 +8,8 @@ text instead of failing the task, so one bad file never stops an intake.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,8 +42,24 @@ def decode_payload(payload: bytes | None) -> tuple[list[str] | None, str | None]
     return text.split(rules.PAGE_BREAK), None
 
 
-@F.pandas_udf(DECODED)
-def decode_pdf(payloads: pd.Series) -> pd.DataFrame:
-    """Vectorised wrapper of ``decode_payload`` over an Arrow batch."""
-    decoded = [decode_payload(p) for p in payloads]
-    return pd.DataFrame({"pages": [d[0] for d in decoded], "error": [d[1] for d in decoded]})
+def payload_decoder(decode: Callable[[bytes | None], tuple[list[str] | None, str | None]]):
+    """An Arrow-batched column function from a per-payload ``decode`` returning
+    ``(pages, None)`` or ``(None, reason)``; use it to plug in another document decoder.
+
+    A decoder that raises is caught per payload, so one bad file gives an error row.
+    """
+    def safe(p):
+        try:
+            return decode(p)
+        except Exception as exc:  # a decoder failure is the file's error, not the job's
+            return None, f"{type(exc).__name__}: {exc}"
+
+    @F.pandas_udf(DECODED)
+    def run(payloads: pd.Series) -> pd.DataFrame:
+        decoded = [safe(p) for p in payloads]
+        return pd.DataFrame({"pages": [d[0] for d in decoded], "error": [d[1] for d in decoded]})
+    return run
+
+
+# The decoder for landed text PDFs.
+decode_pdf = payload_decoder(decode_payload)
