@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ..functions import norm_key, strip_ws
 from ..functions.money import OK
 from .ledger import prepare_ledger
+from .matching import rate_keys
 
 SUM = "decimal(38,4)"
 
@@ -89,8 +90,8 @@ def client_freight_spend(ledger: DataFrame, matched: DataFrame) -> DataFrame:
 
 def unpriced_lanes(ledger: DataFrame, priced: DataFrame) -> DataFrame:
     """Lanes where lines find no contracted rate, with the span of departures."""
-    t = (prepare_ledger(ledger).join(priced.where(F.col("rate_status") == "no_rate")
-                                   .select("line_id"), "line_id", "left_semi"))
+    t = (rate_keys(ledger).join(priced.where(F.col("rate_status") == "no_rate")
+                                .select("line_id"), "line_id", "left_semi"))
     return (t.groupBy("carrier_code", "pol_code", "pod_code", "container_rate_type")
             .agg(F.count("*").alias("lines"), F.min("etd").alias("first_etd"),
                  F.max("etd").alias("last_etd")))

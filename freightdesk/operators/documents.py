@@ -235,3 +235,25 @@ def intake_stats(mail: DataFrame, booking_cells: DataFrame) -> DataFrame:
                       F.concat_ws("#", "workbook", F.col("sheet_idx").cast("string")).alias("scope"),
                       F.lit("rows").alias("metric"), F.col("value").cast("bigint")))
     return mail_rows.unionByName(sheets)
+
+
+def intake_funnel(mail: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per mailbox and arrival month: messages, messages with a usable document,
+    invoice candidates, documents that yielded charge lines, and charge lines.
+
+    Everything is first reduced to one row per message, so the final grouping joins on
+    the unique message id and aggregates partially on every executor.
+    """
+    per_msg = messages_with_documents(mail).select("message_id", "valid", "n_invoice")
+    extracted = (lines.groupBy("message_id")
+                 .agg(F.countDistinct("attachment_idx").alias("docs"),
+                      F.count("*").alias("n_lines")))
+    m = (messages(mail).select("message_id", "mailbox",
+                               F.date_format("received_at", "yyyyMM").alias("month"))
+         .join(per_msg, "message_id", "left").join(extracted, "message_id", "left"))
+    return (m.groupBy("mailbox", "month")
+            .agg(F.count("*").alias("messages"),
+                 F.count_if("valid").alias("with_documents"),
+                 F.coalesce(F.sum("n_invoice"), F.lit(0)).cast("bigint").alias("invoice_candidates"),
+                 F.coalesce(F.sum("docs"), F.lit(0)).cast("bigint").alias("extracted_documents"),
+                 F.coalesce(F.sum("n_lines"), F.lit(0)).cast("bigint").alias("charge_lines")))

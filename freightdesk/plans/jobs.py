@@ -327,6 +327,11 @@ def intake_stats(spark: SparkSession, d: str) -> DataFrame:
     return documents.intake_stats(_mail(spark, d), _t(spark, d, "booking_cells"))
 
 
+def intake_funnel(spark: SparkSession, d: str) -> DataFrame:
+    """Per mailbox and month: how much landed mail became extracted charge lines."""
+    return documents.intake_funnel(_mail(spark, d), _lines(spark, d))
+
+
 def stream_mail_intake(spark: SparkSession, d: str) -> DataFrame:
     """Run the checkpointed intake stream over the landed mail until it is caught up."""
     root = scratch_path(spark, "mail-intake")
