@@ -135,7 +135,8 @@ def extraction_failures(routes: DataFrame, docs: DataFrame, replies: DataFrame,
     calls = replies.groupBy(*DOC_KEY).agg(
         F.count("*").alias("n_calls"),
         F.count_if(F.col("content").isNotNull()).alias("n_ok"),
-        F.max(F.struct("requested_at", "reply_id", "content", "error")).alias("last"))
+        F.max(F.struct("requested_at", "reply_id", F.col("content").isNull().alias("empty"),
+                       "error")).alias("last"))
     errors = docs.select(*DOC_KEY, F.col("error").alias("decode_error"))
     j = cands.join(errors, list(DOC_KEY), "left").join(calls, list(DOC_KEY), "left")
     reason = (F.when(F.col("decode_error").isNotNull(), F.lit("unreadable"))
@@ -144,7 +145,7 @@ def extraction_failures(routes: DataFrame, docs: DataFrame, replies: DataFrame,
               .otherwise(F.lit("unparseable")))
     return j.select(*DOC_KEY, reason.alias("reason"),
                     F.coalesce("n_calls", F.lit(0)).cast("int").alias("n_calls"),
-                    F.when(F.col("last.content").isNull(), F.col("last.error"))
+                    F.when(F.col("last.empty"), F.col("last.error"))
                     .alias("last_error"))
 
 
