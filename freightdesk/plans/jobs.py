@@ -260,8 +260,8 @@ def write_bill_csv(spark: SparkSession, d: str) -> DataFrame:
     """Write the bills as one CSV import file per run and read the files back."""
     bills = reports.accounting_bills(_ledger(spark, d), keep=("run_id",))
     path = reports.write_csv(bills, scratch_path(spark, "bills"), per="run_id")
-    return (spark.read.option("header", True).option("encoding", "UTF-8").csv(path)
-            .drop("run_id"))
+    return (spark.read.option("header", True).option("encoding", "UTF-8")
+            .option("multiLine", True).csv(path).drop("run_id"))
 
 
 def generate_reports(spark: SparkSession, d: str) -> DataFrame:
