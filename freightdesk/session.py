@@ -27,6 +27,10 @@ def build_session(master: str | None = None, app_name: str = "freightdesk",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        # Streaming state (the message ids the intake has seen) kept on local disk in
+        # RocksDB rather than on the JVM heap, since it grows with the archive.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)

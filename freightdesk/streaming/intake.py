@@ -1,9 +1,11 @@
 """Checkpointed intake of newly landed mail as a stream.
 
-Each micro-batch keeps one row per message id, tags the supplier, counts attachments
-and PDFs, and appends only message ids the intake table does not hold yet. The table
-itself is the de-duplication state, so no unbounded state lives in the stream, and a
-replayed batch after a failure or restart appends nothing twice.
+Repeated landings of a message are dropped by Structured Streaming's own de-duplication
+on the message id: the ids seen so far are the query's state, partitioned by id across
+the shuffle partitions and saved with each checkpoint, so each micro-batch costs what
+it brings, not what the table already holds. Each batch writes its rows to its own
+``batch_id=<n>`` folder with overwrite, so a batch replayed after a failure replaces
+its own output and a restart from the checkpoint adds nothing twice.
 """
 
 from __future__ import annotations
@@ -18,29 +20,21 @@ INTAKE_SCHEMA = ("message_id bigint, received_at timestamp_ntz, supplier_type st
                  "n_attachments int, n_pdf int")
 
 
-def intake_rows(batch: DataFrame) -> DataFrame:
-    """Distinct messages of a batch with supplier type and attachment counts."""
+def intake_rows(messages: DataFrame) -> DataFrame:
+    """Supplier type and attachment counts per message row."""
     names = F.col("attachments.filename")
-    return (batch.dropDuplicates(["message_id"])
-            .select("message_id", "received_at",
-                    supplier_type("subject", "text").alias("supplier_type"),
-                    F.coalesce(F.size(names), F.lit(0)).cast("int").alias("n_attachments"),
-                    F.size(F.filter(names, is_pdf_name)).cast("int").alias("n_pdf")))
+    return messages.select(
+        "message_id", "received_at", supplier_type("subject", "text").alias("supplier_type"),
+        F.coalesce(F.size(names), F.lit(0)).cast("int").alias("n_attachments"),
+        F.size(F.filter(names, is_pdf_name)).cast("int").alias("n_pdf"))
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
+def _read_table(spark: SparkSession, table: str) -> DataFrame:
     try:
-        spark.read.schema(INTAKE_SCHEMA).parquet(path).limit(0).collect()
-        return True
-    except Exception:  # a table not written yet has no files to read
-        return False
-
-
-def append_new(spark: SparkSession, rows: DataFrame, table: str) -> None:
-    if _path_exists(spark, table):
-        known = spark.read.schema(INTAKE_SCHEMA).parquet(table).select("message_id")
-        rows = rows.join(known, "message_id", "left_anti")
-    rows.write.mode("append").parquet(table)
+        return (spark.read.schema(INTAKE_SCHEMA).parquet(table)
+                .select("message_id", "received_at", "supplier_type", "n_attachments", "n_pdf"))
+    except Exception:  # no batch has been written yet: the intake is empty
+        return spark.createDataFrame([], INTAKE_SCHEMA)
 
 
 def run_intake_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
@@ -55,14 +49,12 @@ def run_intake_stream(spark: SparkSession, source: str, table: str, checkpoint:
         reader = reader.option("pathGlobFilter", name)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(folder)
+    rows = intake_rows(reader.parquet(folder).dropDuplicates(["message_id"]))
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        append_new(batch.sparkSession, intake_rows(batch), table)
+        batch.write.mode("overwrite").parquet(f"{table.rstrip('/')}/batch_id={batch_id}")
 
-    query = (stream.writeStream.foreachBatch(each_batch)
+    query = (rows.writeStream.foreachBatch(each_batch)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    if not _path_exists(spark, table):
-        return spark.createDataFrame([], INTAKE_SCHEMA)
-    return spark.read.schema(INTAKE_SCHEMA).parquet(table)
+    return _read_table(spark, table)
