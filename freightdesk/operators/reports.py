@@ -106,6 +106,7 @@ def write_csv(df: DataFrame, path: str, byte_order_mark: bool = True,
     itself is not written. Without it the whole input becomes one file, written by one
     task, which suits a ledger of one run. Empty strings stay empty, quotes are doubled,
     and the first header carries U+FEFF, which UTF-8 encodes as the byte-order mark.
+    An existing ``path`` is refused rather than replaced.
     """
     names = list(df.columns)
     first = 1 if per else 0
@@ -115,7 +116,7 @@ def write_csv(df: DataFrame, path: str, byte_order_mark: bool = True,
     writer = (out.repartition(per) if per else out.repartition(1)).write
     if per:
         writer = writer.partitionBy(per)
-    (writer.mode("overwrite")
+    (writer.mode("errorifexists")
      .option("header", True).option("escape", '"').option("quote", '"')
      .option("emptyValue", "").option("nullValue", "").option("encoding", "UTF-8")
      .csv(path))

@@ -437,5 +437,5 @@ def archive_manifest(spark: SparkSession, d: str) -> DataFrame:
     """Write the manifest table and return it read back."""
     path = scratch_path(spark, "archive-manifest")
     archive.suffix_duplicate_names(archive.archive_rows(*_archive_inputs(spark, d))) \
-        .write.mode("overwrite").parquet(path)
+        .write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)

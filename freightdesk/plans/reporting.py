@@ -39,7 +39,7 @@ def read_reviewed_ledger(ledger: DataFrame, quarantine_path: str | None = None)
     if quarantine_path:
         bad = ledger.join(flags.where(~F.col("money_ok")).select("line_id"), "line_id",
                           "left_semi")
-        bad.write.mode("overwrite").parquet(quarantine_path)
+        bad.write.mode("errorifexists").parquet(quarantine_path)
     return flags
 
 

@@ -59,7 +59,7 @@ def test_report_names_the_client(spark):
 
 def test_bill_csv_bytes(spark):
     path = ledger(spark)
-    out = folder()
+    out = os.path.join(folder(), "bills")
     bills = reports.accounting_bills(read_table(spark, path, "charge_ledger"), keep=("run_id",))
     reports.write_csv(bills, out, per="run_id")
     files = sorted(glob.glob(os.path.join(out, "run_id=*", "*.csv")))
