@@ -142,3 +142,18 @@ def bill_totals(ledger: DataFrame) -> DataFrame:
                       (F.col("invoiced_total") - F.col("import_total")).cast("decimal(38,8)")
                       .alias("difference"),
                       "credit_lines")
+
+
+def invoice_lag_by_supplier(ledger: DataFrame, late_after_days: int = 60) -> DataFrame:
+    """How long after departure each supplier's charges reach the ledger.
+
+    Per supplier contact and departure month: lines, distinct invoice numbers, and the
+    average and longest lag in days from ETD to the run that recorded the line, with
+    the lines recorded more than ``late_after_days`` after departure.
+    """
+    t = prepare_ledger(ledger)
+    lag = F.datediff("run_date", "etd")
+    return (t.groupBy("contact_name", "month_key")
+            .agg(F.count("*").alias("lines"), F.countDistinct("fileno").alias("invoices"),
+                 F.avg(lag).alias("avg_lag_days"), F.max(lag).alias("max_lag_days"),
+                 F.count_if(lag > late_after_days).alias("late_lines")))

@@ -161,6 +161,11 @@ def bill_totals(spark: SparkSession, d: str) -> DataFrame:
     return A.bill_totals(_ledger(spark, d))
 
 
+def invoice_lag_by_supplier(spark: SparkSession, d: str) -> DataFrame:
+    """Per supplier and departure month: how late charges reach the ledger."""
+    return A.invoice_lag_by_supplier(_ledger(spark, d))
+
+
 def carrier_lane_volume(spark: SparkSession, d: str) -> DataFrame:
     return A.carrier_lane_volume(_ledger(spark, d))
 
