@@ -193,13 +193,15 @@ def normalize_rates(cells: DataFrame, layout: dict | None = None) -> DataFrame:
 def rate_card_overlaps(rates: DataFrame) -> DataFrame:
     """Rate rows whose validity overlaps another row of the same carrier and lane.
 
-    Rows are first reduced to distinct validity periods per lane, with their count and
+    Two rows overlap when their closed validity ranges share a day. Rows are first reduced to distinct validity periods per lane, with their count and
     earliest row, so the pairing runs over periods, not rows: a lane with many identical
     rows costs no more than one with a few.
     """
     order = F.struct(*ROW_KEY)
+    # A row whose effective date is after its expiry has an empty validity range: it
+    # intersects nothing (and can never price a line), so it takes no part.
     lanes = (rates.where(F.col("carrier").isNotNull() & F.col("pol").isNotNull()
-                         & F.col("pod").isNotNull())
+                         & F.col("pod").isNotNull() & (F.col("effective") <= F.col("expiry")))
              .select(*ROW_KEY, carrier_code("carrier").alias("cc"), "pol", "pod",
                      "effective", "expiry", order.alias("ord")))
     lane = ["cc", "pol", "pod"]

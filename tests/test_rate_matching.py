@@ -21,6 +21,10 @@ CARD = [
      "until further notice"],
     ["202503", "ONE", "CNSHA", "USNYC", "1200", "2400", "2500", "2025/03/01 00:00:00",
      "31/03/2025"],
+    # Effective after expiry: an empty validity range that overlaps and prices nothing.
+    ["202502", "MAERSK", "CNSHA", "USLAX", "1", "2", "3", "2025-02-10", "2025-02-01"],
+    # Overlaps row 3 (same lane, February); row 3 comes first and keeps deciding.
+    ["202502", "MSK", "CNSHA", "USLAX", "1150", "2250", "2350", "2025-02-01", "2025-03-31"],
 ]
 
 
@@ -130,6 +134,12 @@ def test_match_rates_agrees_with_brute_force(spark, card_dir):
     assert got == brute
 
 
+def test_inverted_validity_overlaps_nothing(spark, card_dir):
+    got = {r.row_no: (r.overlaps, r.shadowed)
+           for r in jobs.rate_card_overlaps(spark, card_dir).collect()}
+    assert got == {3: (1, False), 7: (1, True)}
+
+
 def test_rate_match_stats_add_up(spark, card_dir):
     stats = {r.rate_status: r.lines for r in jobs.rate_match_stats(spark, card_dir).collect()}
     assert sum(stats.values()) == len(LINES)
@@ -161,7 +171,7 @@ def test_overlaps_agree_with_brute_force(spark, card_dir):
     for a in rates:
         others = [b for b in rates if b is not a and codes[a.carrier] == codes[b.carrier]
                   and a.pol == b.pol and a.pod == b.pod
-                  and a.effective <= b.expiry and b.effective <= a.expiry]
+                  and max(a.effective, b.effective) <= min(a.expiry, b.expiry)]
         if others:
             key = (a.workbook, a.sheet_idx, a.row_no)
             want[key] = (len(others), any((b.workbook, b.sheet_idx, b.row_no) < key
