@@ -195,3 +195,44 @@ def test_statement_on_built_card(spark, card_dir, name):
     want_cols, want = duck_rows(duck(card_dir), statement(name))
     assert cols == want_cols
     assert got == want, diff(got, want)
+
+
+def test_rate_variance_on_priced_ocean_freight(spark):
+    """Invoiced unit prices against the contract, per lane, month and container type."""
+    from freightdesk.statements import statement
+    from .compare import diff, duck, duck_rows, spark_rows
+    path = folder()
+    write(spark, path, "rate_cells", cells("card.xlsx", 0, "Rates", HEADERS, CARD))
+    write(spark, path, "charge_ledger", [
+        ledger_row(1, carrier="Maersk Line", loading_port_code="CNSHA", destination_code="USLGB",
+                   etd=d("2025-01-20"), container_type="40HC", item="Ocean Freight",
+                   unit_price="2,100.00"),
+        ledger_row(2, carrier="MAERSK", loading_port_code="CNSHA", destination_code="USL",
+                   etd=d("2025-01-21"), container_type="20FT", item="O/F", unit_price="900"),
+        ledger_row(3, carrier="ONE", loading_port_code="CNSHA", destination_code="USNYC",
+                   etd=d("2025-03-31"), container_type="40' HQ", item="OCEANFREIGHT",
+                   unit_price="2500"),
+        ledger_row(4, carrier="ONE", loading_port_code="CNSHA", destination_code="USNYC",
+                   etd=d("2025-03-30"), container_type="40HQ", item="OCEAN FREIGHT",
+                   unit_price="2600"),
+        # Not ocean freight, a credit, and an unpriced lane: none of them counts.
+        ledger_row(5, carrier="ONE", loading_port_code="CNSHA", destination_code="USNYC",
+                   etd=d("2025-03-30"), container_type="40HQ", item="BAF", unit_price="100"),
+        ledger_row(6, carrier="ONE", loading_port_code="CNSHA", destination_code="USNYC",
+                   etd=d("2025-03-30"), container_type="40HQ", item="Ocean Freight",
+                   unit_price="-2500"),
+        ledger_row(7, carrier="ONE", loading_port_code="CNSHA", destination_code="USNYC",
+                   etd=d("2025-04-30"), container_type="40HQ", item="Ocean Freight",
+                   unit_price="2500"),
+    ])
+    got = {(r.carrier_code, r.pod_code, r.month_key, r.container_rate_type):
+           (r.lines, r.invoiced_sum, r.contract_sum, r.above, r.variance)
+           for r in jobs.rate_variance_by_lane(spark, path).collect()}
+    assert got == {
+        ("MSK", "USLGB", "202501", "40GP"): (1, Decimal("2100"), Decimal("2000"), 1, Decimal("100")),
+        ("MSK", "USL", "202501", "20GP"): (1, Decimal("900"), Decimal("1000"), 0, Decimal("-100")),
+        ("ONE", "USNYC", "202503", "40HQ"): (2, Decimal("5100"), Decimal("5000"), 1, Decimal("100")),
+    }
+    cols, rows_job = spark_rows(jobs.rate_variance_by_lane(spark, path))
+    want_cols, rows_sql = duck_rows(duck(path), statement("rate_variance_by_lane"))
+    assert cols == want_cols and rows_job == rows_sql, diff(rows_job, rows_sql)
