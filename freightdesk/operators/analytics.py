@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import norm_key, strip_ws
+from ..functions import (carrier_code, container_type_rates, month_key, norm_key, strip_ws,
+                         with_money)
 from ..functions.money import OK
-from .ledger import prepare_ledger
+from .ledger import is_ocean_freight, prepare_ledger
 from .matching import rate_keys
 
 SUM = "decimal(38,4)"
@@ -98,9 +99,19 @@ def unpriced_lanes(ledger: DataFrame, priced: DataFrame) -> DataFrame:
 
 
 def rate_variance_by_lane(ledger: DataFrame, priced: DataFrame) -> DataFrame:
-    """Invoiced ocean-freight unit prices against contracted rates per lane and month."""
-    t = (prepare_ledger(ledger)
-         .where(F.col("is_ocean_freight") & (F.col("unit_price_status") == OK)
+    """Invoiced ocean-freight unit prices against contracted rates per lane and month.
+
+    Only the columns it groups and sums on are derived from the ledger, so the plan
+    stays a narrow scan-and-project ahead of the join with the matched lines.
+    """
+    keyed = ledger.select(
+        "line_id", carrier_code("carrier").alias("carrier_code"),
+        norm_key("loading_port_code").alias("pol_code"),
+        norm_key("destination_code").alias("pod_code"), month_key("etd").alias("month_key"),
+        container_type_rates("container_type").alias("container_rate_type"),
+        is_ocean_freight("item").alias("is_ocean_freight"), "unit_price")
+    t = (with_money(keyed, {"unit_price_value": "unit_price"})
+         .where(F.col("is_ocean_freight") & (F.col("unit_price_value_status") == OK)
                 & (F.col("unit_price_value") > 0))
          .join(priced.where(F.col("rate_status") == "matched")
                .select("line_id", "standard_price"), "line_id", "inner"))

@@ -75,7 +75,7 @@ def prepare_ledger(ledger: DataFrame, srts_days: int = rules.SRTS_DUE_DAYS,
         "report_quantity": F.when(report_fill, F.lit(1).cast(MONEY)).otherwise(q),
         "report_unit_price": F.when(report_fill, a).otherwise(u),
         "invoice_ref": F.concat_ws("/", _c("file_no"), _c("obl"), _c("hbl")),
-        "is_ocean_freight": _ocean_freight(),
+        "is_ocean_freight": is_ocean_freight(),
     }).drop("__due_text")
     from_invoice = F.date_add("invoice_date", default_days)
     rq, ru = F.col("report_quantity"), F.col("report_unit_price")
@@ -112,8 +112,11 @@ def _currency(t: Column) -> Column:
     return F.when(F.coalesce(t.rlike("^[A-Za-z]{3}$"), F.lit(False)), F.upper(t)).otherwise(out)
 
 
-def _ocean_freight() -> Column:
-    squeezed = F.replace(F.upper(F.col("item")), F.lit(" "), F.lit(""))
+def is_ocean_freight(item: Column | str = "item") -> Column:
+    """An ocean-freight charge: the item, upper-cased without spaces, contains
+    OCEANFREIGHT or is O/F."""
+    c = F.col(item) if isinstance(item, str) else item
+    squeezed = F.replace(F.upper(c), F.lit(" "), F.lit(""))
     return F.coalesce(squeezed.contains(rules.OCEAN_FREIGHT_WORD)
                       | (squeezed == rules.OCEAN_FREIGHT_SHORT), F.lit(False))
 
