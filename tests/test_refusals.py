@@ -45,3 +45,18 @@ def test_enrichment_checks_its_columns(spark):
         enrich.enrich(ledger.drop("etd"), None, ledger)
     off = enrich.enrich(ledger, None, None).collect()[0]
     assert off.client_name is None and off.rate_status is None
+
+
+def test_cluster_session_needs_a_shared_checkpoint_folder():
+    """Off a local master, a missing spark.checkpoint.dir is an error, never a local
+    temporary folder. The session below is a stand-in made up for the test."""
+    from types import SimpleNamespace
+
+    from freightdesk.session import NoSharedFolder, checkpoint_root
+
+    context = SimpleNamespace(master="spark://cluster:7077", getCheckpointDir=lambda: None,
+                              setCheckpointDir=lambda path: None)
+    session = SimpleNamespace(conf=SimpleNamespace(get=lambda key, default=None: default),
+                              sparkContext=context)
+    with pytest.raises(NoSharedFolder):
+        checkpoint_root(session)
