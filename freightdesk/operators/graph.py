@@ -24,12 +24,24 @@ def _canonical(edges: DataFrame) -> DataFrame:
             .select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct())
 
 
+def _with_lowest(edges: DataFrame, low: DataFrame) -> DataFrame:
+    """Edges (u, v) with ``m`` of their node u.
+
+    The join key is computed on both sides, so each side gets a shuffle of its own and
+    adaptive execution can split a hub; joined on ``u`` as it stands, the aggregate's own
+    partitioning would be kept and a hub would stay in one task.
+    """
+    key = F.concat(F.col("u").cast("string"), F.lit("|"))
+    return (edges.withColumn("k", key)
+            .join(low.select(key.alias("k"), "m"), "k").drop("k"))
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Connect every strictly larger neighbour of a node to the node's smallest neighbour."""
     both = edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"),
                                                            F.col("u").alias("v")))
-    low = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-    return (both.where(F.col("v") > F.col("u")).join(low, "u")
+    low = both.groupBy("u").agg(F.min("v").alias("v")).select("u", F.least("u", "v").alias("m"))
+    return (_with_lowest(both.where(F.col("v") > F.col("u")), low)
             .select(F.col("v").alias("u"), F.col("m").alias("v")))
 
 
@@ -37,28 +49,27 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Connect a node and its smaller neighbours to the smallest of them."""
     directed = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
     low = directed.groupBy("u").agg(F.min("v").alias("m"))
-    return (directed.join(low, "u").select(F.col("v").alias("u"), "m")
+    return (_with_lowest(directed, low).select(F.col("v").alias("u"), "m")
             .unionByName(low.select("u", "m")).select("u", F.col("m").alias("v")))
 
 
-def components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """(node, root) for every node on an edge; root is the component's smallest node."""
-    e = cut_lineage(_canonical(edges))
-    size = e.count()
-    for _ in range(max_rounds):
-        before, before_size = e, size
-        e = cut_lineage(_canonical(_small_star(_canonical(_large_star(e)))))
-        size = e.count()
-        # Converged when the edge set no longer changes (both sets are distinct).
-        if size == before_size and e.join(before, ["u", "v"], "left_anti").isEmpty():
+def components(edges: DataFrame) -> DataFrame:
+    """(node, root) for every node on an edge (u, v); root is the component's smallest node."""
+    def state(e: DataFrame) -> tuple:
+        return tuple(e.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
+
+    e = cut_lineage(_canonical(edges), "links")
+    before = state(e)
+    while True:
+        e = cut_lineage(_canonical(_small_star(_canonical(_large_star(e)))), "links")
+        after = state(e)
+        if after == before:  # the edge set no longer changes
             break
-    else:
-        raise RuntimeError("connected components did not converge")
-    # At convergence every edge joins a component's smallest node to another member.
-    nodes = e.select(F.col("u").alias("node")).unionByName(e.select(F.col("v").alias("node")))
-    parent = e.groupBy("v").agg(F.min("u").alias("root")).withColumnRenamed("v", "node")
-    return (nodes.distinct().join(parent, "node", "left")
-            .select("node", F.coalesce("root", "node").alias("root")))
+        before = after
+    # Every edge now joins a component's smallest node (u) to another member (v).
+    parent = e.groupBy("v").agg(F.min("u").alias("root")).select(F.col("v").alias("node"), "root")
+    roots = parent.select("root").distinct()
+    return parent.unionByName(roots.select(F.col("root").alias("node"), "root"))
 
 
 def shipment_link_groups(ledger: DataFrame) -> DataFrame:
