@@ -272,7 +272,8 @@ def exact_links(docs: DataFrame, sets: DataFrame, families: DataFrame, width: in
                .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
                .select("root", "set_id", "row_key", F.least("mine", "other").alias("low"),
                        F.greatest("mine", "other").alias("high")))
-    texts = docs.select("row_key", "text").join(members, "row_key")
+    # Members grow with the corpus, so they are never broadcast.
+    texts = docs.select("row_key", "text").join(members.hint("merge"), "row_key")
 
     def compare(table: pa.Table) -> pa.Table:
         wanted, sets_of = table.column("set_id").to_numpy(), {}
