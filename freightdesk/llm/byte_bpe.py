@@ -84,15 +84,27 @@ def _words(texts: pa.Array) -> Iterator[tuple[int, int, list[bytes], np.ndarray,
         starts, ends = np.insert(starts, at, heads), np.insert(ends, at, stops)
         some = starts < ends
         starts, ends = starts[some], ends[some]
-        _, index, numbers = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        _, index, numbers, often = np.unique(span_hashes(data, starts, ends), return_index=True,
+                                             return_inverse=True, return_counts=True)
+        order = np.argsort(-often, kind="stable")  # small numbers for frequent words pack well
+        place = np.empty_like(order)
+        place[order] = np.arange(len(order))
+        index, numbers = index[order], place[numbers]
         words = [raw[a:b] for a, b in zip(starts[index].tolist(), ends[index].tolist(), strict=True)]
         yield row, zlib.crc32(raw), words, numbers, np.searchsorted(starts, bounds)
 
 
-def _flat(lists: pa.ChunkedArray) -> np.ndarray:
-    """The numbers of a column of lists, one after the other."""
-    parts = [chunk.flatten().to_numpy() for chunk in lists.chunks]
-    return np.concatenate(parts) if parts else np.zeros(0, np.int64)
+def _pack(numbers: np.ndarray) -> bytes:
+    """Numbers up to 32 bits, compressed byte by byte: their upper bytes are mostly zero."""
+    import zstandard
+    return zstandard.ZstdCompressor(level=1).compress(
+        numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    import zstandard
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").reshape(-1)
 
 
 def _bucket(word: bytes, buckets: int) -> int:
@@ -112,78 +124,78 @@ def encode_documents(docs: DataFrame, ranks: str) -> DataFrame:
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row per block and bucket with the words whose ids the block needs."""
+        import zstandard
         from pyspark import TaskContext
-        part, number = TaskContext.get().partitionId(), 0
+        part, number, packer = TaskContext.get().partitionId(), 0, zstandard.ZstdCompressor(level=1)
         for batch in batches:
             for _, checksum, words, _, _ in _words(batch.column("text")):
                 mine = np.array([_bucket(w, buckets) for w in words], np.int64)
                 order = np.argsort(mine, kind="stable")
-                counts = np.bincount(mine, minlength=buckets)
-                used = np.flatnonzero(counts)
-                bounds = np.concatenate(([0], np.cumsum(counts[used]))).astype(np.int32)
+                used, first = np.unique(mine[order], return_index=True)
+                runs = np.split(order, first[1:]) if len(used) else []
                 yield pa.record_batch({
                     "block": [f"{part}-{number}-{checksum}"] * len(used), "bucket": used,
-                    "numbers": pa.ListArray.from_arrays(bounds, order.astype(np.int32)),
-                    "words": pa.ListArray.from_arrays(bounds, pa.array([words[i] for i in order], pa.binary()))})
+                    "numbers": pa.array([_pack(run) for run in runs], pa.binary()),
+                    "sizes": pa.array([_pack(np.array([len(words[i]) for i in run])) for run in runs], pa.binary()),
+                    "words": pa.array([packer.compress(b"".join([words[i] for i in run])) for run in runs],
+                                      pa.binary())})
                 number += 1
 
     def answer(table: pa.Table) -> pa.Table:
         """Encode the distinct words of a bucket, and give each block the ids of its words."""
-        encoding = _encoding(ranks)
-        table = table.combine_chunks()
-        lists = table.column("words").combine_chunks()
-        coded = lists.flatten().dictionary_encode()
+        import zstandard
+        encoding, opener = _encoding(ranks), zstandard.ZstdDecompressor()
+        asked = []
+        for sizes, words in zip(table.column("sizes").to_pylist(), table.column("words").to_pylist(), strict=True):
+            ends = np.concatenate(([0], np.cumsum(_unpack(sizes)))).astype(np.int32)
+            asked.append(pa.Array.from_buffers(pa.binary(), len(ends) - 1, [
+                None, pa.py_buffer(ends), pa.py_buffer(opener.decompress(words))]))
+        coded = pa.concat_arrays(asked).dictionary_encode()
         found = [np.array(encoding.encode_ordinary(w.decode()), np.uint32) for w in coded.dictionary.to_pylist()]
         sizes = np.array([len(f) for f in found])
         flat, heads = np.concatenate(found), np.cumsum(sizes) - sizes
-        at, ends = coded.indices.to_numpy(), np.cumsum(lists.value_lengths().to_numpy())
-        ids = [_gather(flat, heads[x], sizes[x]).tobytes() for x in np.split(at, ends[:-1])]
+        mine = np.split(coded.indices.to_numpy(), np.cumsum([len(a) for a in asked])[:-1])
         return pa.table({
             "block": table.column("block"), "numbers": table.column("numbers"),
-            "sizes": pa.ListArray.from_arrays(np.concatenate(([0], ends)).astype(np.int32), sizes[at].astype(np.int32)),
-            "ids": pa.array(ids, pa.binary())})
+            "sizes": pa.array([_pack(sizes[x]) for x in mine], pa.binary()),
+            "ids": pa.array([_pack(_gather(flat, heads[x], sizes[x])) for x in mine], pa.binary())})
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The texts of each block as numbers of its words."""
+        """A row per block with its texts as numbers of its words."""
         from pyspark import TaskContext
         part, number = TaskContext.get().partitionId(), 0
         for batch in batches:
             for row, checksum, words, numbers, bounds in _words(batch.column("text")):
-                kind = np.uint16 if len(words) <= 1 << 16 else np.uint32
-                numbers = numbers.astype(kind)
-                texts = [numbers[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+                texts = len(bounds) - 1
                 yield pa.record_batch({
-                    "block": [f"{part}-{number}-{checksum}"] * len(texts),
-                    "doc_id": batch.column("doc_id").slice(row, len(texts)),
-                    "width": np.full(len(texts), kind().itemsize, np.int32),
-                    "distinct": np.full(len(texts), len(words), np.int64),
-                    "positions": pa.array(texts, pa.binary())})
+                    "block": [f"{part}-{number}-{checksum}"], "distinct": pa.array([len(words)], pa.int64()),
+                    "doc_ids": pa.array([batch.column("doc_id").slice(row, texts).to_pylist()], pa.list_(pa.int64())),
+                    "lengths": pa.array([_pack(np.diff(bounds))], pa.binary()),
+                    "positions": pa.array([_pack(numbers)], pa.binary())})
                 number += 1
 
-    def assemble(asked: pa.Table, texts: pa.Table) -> pa.Table:
+    def assemble(answers: pa.Table, block: pa.Table) -> pa.Table:
         """Put the ids of a block's texts together by position, and decode them."""
-        out: dict[str, list] = {"doc_id": texts.column("doc_id").to_pylist(), "ids": [], "decoded": []}
-        count = texts.column("distinct")[0].as_py() if len(texts) else 0
-        numbers = _flat(asked.column("numbers"))
-        if len(numbers) != count:
+        if len(block) != 1:
+            raise ValueError("the table gave other rows when it was read again")
+        block = block.to_pylist()[0]
+        none = [np.zeros(0, np.uint32)]
+        numbers, lengths, flat = (np.concatenate([_unpack(x) for x in answers.column(c).to_pylist()] or none)
+                                  for c in ("numbers", "sizes", "ids"))
+        if len(numbers) != block["distinct"]:
             raise ValueError("the table gave other rows when it was read again")
-        sizes, heads = np.zeros(count, np.int64), np.zeros(count, np.int64)
-        lengths = _flat(asked.column("sizes"))
-        sizes[numbers], heads[numbers] = lengths, np.cumsum(lengths) - lengths
-        flat = np.frombuffer(b"".join(asked.column("ids").to_pylist()), np.uint32)
-        width = {2: np.uint16, 4: np.uint32}
-        for raw, kind in zip(texts.column("positions").to_pylist(), texts.column("width").to_pylist(), strict=True):
-            at = np.frombuffer(raw, width[kind])
-            ids = _gather(flat, heads[at], sizes[at]).astype("<u4")
-            out["ids"].append(ids.tobytes())
-            out["decoded"].append(decode(ids, ranks))
-        return pa.table({"doc_id": pa.array(out["doc_id"], pa.int64()), "ids": pa.array(out["ids"], pa.binary()),
-                         "decoded": pa.array(out["decoded"], pa.binary())})
-
-    answers = (docs.mapInArrow(
-        ask, "block string, bucket long, numbers array<int>, words array<binary>")
-        .groupBy("bucket").applyInArrow(answer, "block string, numbers array<int>, sizes array<int>, ids binary"))
-    placed = docs.mapInArrow(place, "block string, doc_id long, width int, distinct long, positions binary")
+        sizes, heads = np.zeros(len(numbers), np.int64), np.zeros(len(numbers), np.int64)
+        sizes[numbers], heads[numbers] = lengths, np.cumsum(lengths, dtype=np.int64) - lengths
+        texts = np.split(_unpack(block["positions"]), np.cumsum(_unpack(block["lengths"]), dtype=np.int64)[:-1])
+        ids = [_gather(flat, heads[at], sizes[at]).astype("<u4") for at in texts]
+        return pa.table({"doc_id": pa.array(block["doc_ids"], pa.int64()),
+                         "ids": pa.array([x.tobytes() for x in ids], pa.binary()),
+                         "decoded": pa.array([decode(x, ranks) for x in ids], pa.binary())})
+
+    answers = (docs.mapInArrow(ask, "block string, bucket long, numbers binary, sizes binary, words binary")
+               .groupBy("bucket").applyInArrow(answer, "block string, numbers binary, sizes binary, ids binary"))
+    placed = docs.mapInArrow(place, "block string, distinct long, doc_ids array<long>, lengths binary, "
+                                    "positions binary")
     return (answers.groupBy("block").cogroup(placed.groupBy("block"))
             .applyInArrow(assemble, "doc_id long, ids binary, decoded binary"))
 
