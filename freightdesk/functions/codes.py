@@ -66,22 +66,30 @@ def currency_code(c: Column | str) -> Column:
     return F.when(F.coalesce(t.rlike("^[A-Za-z]{3}$"), F.lit(False)), F.upper(t)).otherwise(out)
 
 
+def _booking_patterns() -> list[str]:
+    """Patterns for a booking number (group 1), the surest announcement first.
+
+    Behind a separator any run of five letters, digits, dashes or slashes is a number. Without
+    one it has to look like a number: two letters, then four letters, digits or dashes.
+    """
+    word = f"(?:{'|'.join(rules.BOOKING_WORDS)})"
+    tag = f"(?:{'|'.join(rules.BOOKING_TAGS)})"
+    separated = rf"\s*[{rules.BOOKING_SEPARATORS}]\s*([a-z\d/-]{{5,}})"
+    bare = r"\s+([a-z]{2,}[a-z\d-]{4,})"
+    return [rf"{word}\s*{tag}{separated}", word + separated, rf"{word}\s+{tag}{bare}", word + bare]
+
+
 def booking_number(clean_body: Column | str) -> Column:
     """First accepted token of the booking patterns, in priority order, upper-cased."""
-    body = col(clean_body)
-    out = F.lit(None).cast("string")
-    for pattern in reversed(rules.BOOKING_PATTERNS):
-        regex = "(?iU)" + pattern
-        token = F.upper(F.regexp_extract(body, regex, 1))
-        accepted = (token != "") & ~token.isin(*rules.BOOKING_STOP_TOKENS)
-        out = F.when(F.coalesce(accepted, F.lit(False)), token).otherwise(out)
-    return out
+    found = []
+    for pattern in _booking_patterns():
+        token = F.upper(F.regexp_extract(col(clean_body), "(?iU)" + pattern, 1))
+        found.append(F.when((token != "") & ~token.isin(*rules.BOOKING_STOP_TOKENS), token))
+    return F.coalesce(*found)
 
 
 def order_number(subject: Column | str) -> Column:
     """Letters and digits right after the first ORDER NO and optional spaces."""
-    keyword, rest = rules.ORDER_NO_PATTERN.split(r"\s*", 1)
-    # The atomic group pins the first occurrence, so a later one is never tried.
-    regex = r"(?isU)^(?>.*?" + keyword + r")\s*" + rest
-    s = col(subject)
-    return F.when(s.rlike(regex), F.regexp_extract(s, regex, 1))
+    # The first announcement decides, even if only a later one is followed by a number.
+    rest = F.regexp_extract(col(subject), rf"(?isU)^.*?{rules.ORDER_NUMBER_WORDS}\s*(.*)$", 1)
+    return F.nullif(F.regexp_extract(rest, r"^([A-Za-z0-9]+)", 1), F.lit(""))

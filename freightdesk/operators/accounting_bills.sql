@@ -92,10 +92,14 @@ SELECT CASE WHEN coalesce(contains(upper(f.supplier_name), 'SRTS'), false) THEN
        strftime(d.due_on, '%Y/%m/%d') AS "*DueDate",
        CAST(NULL AS VARCHAR) AS "Total", CAST(NULL AS VARCHAR) AS "InventoryItemCode",
        nullif(regexp_replace(f.item, '^[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), '') AS "Description",
-       CAST(f.bill_quantity AS VARCHAR) AS "*Quantity",
+       CASE WHEN NOT (f.quantity_status = 'blank' AND f.bill_quantity = 0) THEN CAST(f.bill_quantity AS VARCHAR) END AS "*Quantity",
        CAST(CASE WHEN f.bill_unit_price > 0 THEN f.bill_unit_price END AS VARCHAR) AS "*UnitAmount",
        '310' AS "*AccountCode", 'Tax on Purchases' AS "*TaxType", '0' AS "TaxAmount",
        CAST(NULL AS VARCHAR) AS "TrackingName1", CAST(NULL AS VARCHAR) AS "TrackingOption1",
        CAST(NULL AS VARCHAR) AS "TrackingName2", CAST(NULL AS VARCHAR) AS "TrackingOption2",
-       coalesce(nullif(regexp_replace(f.currency, '^[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), ''), 'USD') AS "Currency"
+       CASE WHEN regexp_full_match(nullif(regexp_replace(f.currency, '^[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), ''), '[A-Za-z]{3}') THEN upper(nullif(regexp_replace(f.currency, '^[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), ''))
+            WHEN contains(nullif(regexp_replace(f.currency, '^[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), ''), '$') THEN 'USD'
+            WHEN contains(nullif(regexp_replace(f.currency, '^[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), ''), '€') THEN 'EUR'
+            WHEN contains(nullif(regexp_replace(f.currency, '^[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), ''), '¥') THEN 'CNY'
+            ELSE 'USD' END AS "Currency"
 FROM filled f JOIN dated d USING (line_id)

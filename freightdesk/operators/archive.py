@@ -71,5 +71,8 @@ def suffix_duplicate_names(rows: DataFrame) -> DataFrame:
     stem = F.when(has_ext, F.regexp_extract(name, r"(?s)^(.*)\.[^.]*$", 1)).otherwise(name)
     ext = F.when(has_ext, F.regexp_extract(name, r"(\.[^.]*)$", 1)).otherwise(F.lit(""))
     target = F.when(n == 0, name).otherwise(F.concat(stem, F.lit("_"), n.cast("string"), ext))
-    return (ranked.join(first, ["folder", "base_name"])
+    # A null name is a group too. The key is computed on both sides, so that each side has a
+    # shuffle of its own and a name that many documents share can be split over tasks.
+    key = F.to_json(F.struct("folder", "base_name")).alias("__key")
+    return (ranked.withColumn("__key", key).join(first.select(key, "__first"), "__key")
             .select(*DOC_KEY, "folder", target.alias("target_name")))

@@ -103,7 +103,7 @@ FROM charge_ledger l LEFT JOIN ranked r ON r.line_id = l.line_id AND r.rn = 1)
 SELECT 'Bill' AS "Type", nullif(regexp_replace(l.supplier_name, '^[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), '') AS "From/to",
        CAST(NULL AS VARCHAR) AS "todo", 'Checked/correct' AS "check rate",
        nullif(regexp_replace(l.loading_port, '^[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), '') AS "POL", nullif(regexp_replace(l.destination, '^[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), '') AS "POD", nullif(regexp_replace(l.carrier, '^[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), '') AS "Carrier for SRTS",
-       coalesce(nullif(regexp_replace(l.file_no, '^[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), ''), nullif(regexp_replace(l.fileno, '^[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), '')) AS "File no", nullif(regexp_replace(l.obl, '^[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), '') AS "MBL", nullif(regexp_replace(l.hbl, '^[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), '') AS "HBLs",
+       nullif(regexp_replace(l.file_no, '^[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), '') AS "File no", nullif(regexp_replace(l.obl, '^[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), '') AS "MBL", nullif(regexp_replace(l.hbl, '^[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), '') AS "HBLs",
        nullif(regexp_replace(l.booking_no, '^[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), '') AS "Booking number matching",
        strftime(l.etd, '%Y/%m/%d') AS "ETD/atd", strftime(l.eta, '%Y/%m/%d') AS "ETA",
        m.client_name AS "Customer", CAST(NULL AS VARCHAR) AS "INV-Number",
@@ -126,12 +126,12 @@ SELECT 'Bill' AS "Type", nullif(regexp_replace(l.supplier_name, '^[\t\n\x0b\f\r
        CAST(NULL AS VARCHAR) AS "price 20ft.1",
        CAST(NULL AS VARCHAR) AS "price 40ft.1",
        CAST(NULL AS VARCHAR) AS "price 40ft hq.1",
-       CAST(NULL AS VARCHAR) AS "ets 20ft",
-       CAST(NULL AS VARCHAR) AS "ets 40ft",
-       CAST(NULL AS VARCHAR) AS "ets hq",
+       CAST(NULL AS VARCHAR) AS "ets 20ft.1",
+       CAST(NULL AS VARCHAR) AS "ets 40ft.1",
+       CAST(NULL AS VARCHAR) AS "ets hq.1",
        CAST(NULL AS VARCHAR) AS "Other charge per container.1",
-       CAST(NULL AS VARCHAR) AS "Comment on other charge",
-       CAST(NULL AS VARCHAR) AS "Total",
+       CAST(NULL AS VARCHAR) AS "Comment on other charge.1",
+       CAST(NULL AS VARCHAR) AS "Total.1",
        CAST(NULL AS VARCHAR) AS "Difference",
        CAST(NULL AS VARCHAR) AS "JC check"
 FROM typed l JOIN matched m USING (line_id)

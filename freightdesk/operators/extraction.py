@@ -46,13 +46,23 @@ def final_replies(replies: DataFrame) -> DataFrame:
 
 
 def reply_lines(content: Column) -> Column:
-    """Charge lines of a reply: fences removed, an array of objects, or one object."""
+    """Charge lines of a reply: fences removed, an array of objects, or one object.
+
+    The reply must be exactly one JSON value. A parser stops after the first value, so text
+    behind it would pass unseen; put into an object and into an array, such a reply no
+    longer parses, or counts as more than one value. An array with anything but objects,
+    null included, gives no lines.
+    """
     text = strip_ws(F.replace(F.replace(content, F.lit("```json"), F.lit("")),
                               F.lit("```"), F.lit("")))
-    as_array = (F.when(text.startswith("[") & text.endswith("]"), text)
-                .when(text.startswith("{") & text.endswith("}"),
-                      F.concat(F.lit("["), text, F.lit("]"))))
-    return F.from_json(as_array, _LINE_SCHEMA)
+    strict = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "bad"}
+    inside = F.from_json(F.concat(F.lit('{"reply":'), text, F.lit("}")), "reply string, bad string", strict)
+    many = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(_LINE_SCHEMA), strict)
+    one = F.from_json(F.concat(F.lit("["), text, F.lit("]")), _LINE_SCHEMA, strict)
+    lines = (F.when(text.startswith("[") & (F.size(many) == 1), F.get(many, F.lit(0)))
+             .when(text.startswith("{") & (F.size(one) == 1), one))
+    whole = inside.getField("reply").isNotNull() & inside.getField("bad").isNull()
+    return F.when(whole & ~F.exists(lines, lambda x: x.isNull()), lines)
 
 
 def parsed_lines(replies: DataFrame, extra: bool = False) -> DataFrame:
@@ -190,14 +200,17 @@ def _field(text: Column, labels) -> Column:
     return F.when(v != "", v)
 
 
-def split_charge_lines(docs: DataFrame) -> DataFrame:
+def split_charge_lines(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """SRTS-style 'ITEM n X USD price[/type] amount' lines split into their parts.
 
     ``line_no`` counts candidate lines (those containing ' X USD ') per document from 0;
     candidates whose numbers do not parse are then skipped.
     """
-    lines = F.filter(F.split(F.col("full_text"), "\n"), lambda s: s.contains(" X USD "))
-    c = docs.select(*DOC_KEY, F.posexplode(lines).alias("line_no", "line"))
+    lines = F.transform(F.split(F.col("full_text"), "\n"),
+                        lambda s, i: F.struct(i.alias("text_line"), s.alias("line")))
+    lines = F.filter(lines, lambda s: s.line.contains(" X USD "))
+    c = (docs.select(*DOC_KEY, F.posexplode(lines).alias("line_no", "at"))
+         .select(*DOC_KEY, "line_no", "at.text_line", "at.line"))
     left = F.substring_index(F.col("line"), " X USD ", 1)
     right = F.expr("substring(line, length(substring_index(line, ' X USD ', 1)) + 8)")
     left_s = strip_ws(left)
@@ -207,14 +220,14 @@ def split_charge_lines(docs: DataFrame) -> DataFrame:
     unit = F.regexp_extract(right_s, r"^([0-9,.]+)", 1)
     after = F.expr("substring(__r, length(regexp_extract(__r, '^([0-9,.]+)', 1)) + 1)")
     final = F.regexp_extract(right_s, r"(\S+)$", 1)
-    staged = c.select(*DOC_KEY, "line_no", left_s.alias("__l"), right_s.alias("__r"),
+    staged = c.select(*DOC_KEY, "line_no", *keep, left_s.alias("__l"), right_s.alias("__r"),
                       qty.alias("__q"), item.alias("item"), unit.alias("__u"),
                       final.alias("__a"))
     ctype = F.when(F.col("__rest").startswith("/"), strip_ws(F.regexp_replace(
-        F.substring(F.col("__rest"), 2, 1 << 20), r"\s+\S+$", "")))
+        F.expr("substring(__rest, 2)"), r"\s+\S+$", "")))
     money = "decimal(18,4)"
     out = staged.withColumn("__rest", after).select(
-        *DOC_KEY, F.col("line_no").cast("int"), "item",
+        *DOC_KEY, F.col("line_no").cast("int"), *keep, "item",
         F.when(F.col("__q").rlike(r"^\d+(\.\d+)?$"), F.col("__q").try_cast(money)).alias("quantity"),
         F.when(F.col("__u") != "", F.replace("__u", F.lit(","), F.lit("")).try_cast(money))
         .alias("unit_price"),
@@ -234,20 +247,21 @@ def label_lines(docs: DataFrame, tags: DataFrame) -> DataFrame:
     text = F.col("full_text")
     header = {name: _field(text, labels) for name, labels in HEADER_LABELS.items()}
     issuer = _field(text, ISSUER_LABELS)
-    rows = F.filter(F.split(text, "\n"), lambda s: s.rlike(PIPE_LINE))
+    rows = F.filter(F.transform(F.split(text, "\n"), lambda s, i: F.struct(i.alias("pos"), s.alias("row"))),
+                    lambda s: s.row.rlike(PIPE_LINE))
     d = docs.join(tags, "message_id", "left").select(
         *DOC_KEY, "supplier_type", text, *[v.alias(k) for k, v in header.items()],
         issuer.alias("issuer"), rows.alias("pipe_rows"))
-    srts = (split_charge_lines(docs.select(*DOC_KEY, "full_text"))
-            .select(*DOC_KEY, F.col("line_no").alias("pos"), "item",
+    srts = (split_charge_lines(docs.select(*DOC_KEY, "full_text"), keep=("text_line",))
+            .select(*DOC_KEY, F.col("text_line").alias("pos"), "item",
                     F.col("quantity").cast("string").alias("quantity"),
                     F.col("unit_price").cast("string").alias("unit_price"), "container_type",
                     F.col("amount").cast("string").alias("amount"),
                     F.lit(None).cast("string").alias("currency")))
     cells = F.split(F.col("row"), r"\|")
     piped = (d.where(F.col("supplier_type").isNull() | (F.col("supplier_type") != rules.SRTS))
-             .select(*DOC_KEY, F.posexplode("pipe_rows").alias("pos", "row"))
-             .select(*DOC_KEY, (F.col("pos") + 10000).alias("pos"),
+             .select(*DOC_KEY, F.inline("pipe_rows"))
+             .select(*DOC_KEY, "pos",
                      *[strip_ws(F.get(cells, i)).alias(n) for i, n in enumerate(
                          ("item", "quantity", "unit_price", "container_type", "amount",
                           "currency"))])

@@ -7,11 +7,6 @@ from pyspark.sql import functions as F
 
 from ..functions import clean_text, norm_key
 
-# The dictionary is a fixed reference list; above this many names it is not broadcast
-# and the lookup falls back to a shuffle join.
-MAX_BROADCAST_PORTS = 100_000
-
-
 def squashed(c) -> "F.Column":
     """A port name reduced to its upper-case letters, for a lenient lookup."""
     return F.nullif(F.regexp_replace(F.upper(F.col(c) if isinstance(c, str) else c),
@@ -31,11 +26,6 @@ def load_port_dictionary(ports: DataFrame, squash: bool = False) -> DataFrame:
                                          F.countDistinct("code").cast("int").alias("n_codes"))
 
 
-def bounded(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` when a count proves it small; otherwise leave it to the planner."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def attach_port_codes(lines: DataFrame, dictionary: DataFrame,
                       pol: str = "loading_port", pod: str = "destination",
                       squash: bool = False) -> DataFrame:
@@ -45,7 +35,7 @@ def attach_port_codes(lines: DataFrame, dictionary: DataFrame,
     suffixes count. With ``squash`` (and a dictionary loaded with ``squash``) only the
     letters are compared.
     """
-    dim = bounded(dictionary.select("name_key", "code"), MAX_BROADCAST_PORTS)
+    dim = dictionary.select("name_key", "code")
     key = squashed if squash else norm_key
     keyed = lines.withColumns({"__pol": key(pol), "__pod": key(pod)})
     a = dim.select(F.col("name_key").alias("__pol"), F.col("code").alias("pol_code"))

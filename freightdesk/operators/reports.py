@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from .. import rules
 from ..functions import as_date_text
+from ..functions.money import BLANK
 from .ledger import prepare_ledger
 
 S = "string"
@@ -50,10 +51,9 @@ def booking_report_rows(ledger: DataFrame, matched: DataFrame | None,
         t = t.join(matched.select("line_id", "client_name"), "line_id", "left")
     else:
         t = t.withColumn("client_name", _blank())
-    file_no = F.coalesce(F.col("c_file_no"), F.col("c_fileno"))
     values = [
         F.lit("Bill"), F.col("c_supplier_name"), _blank(), F.lit(rules.CHECK_RATE_TEXT),
-        F.col("c_loading_port"), F.col("c_destination"), F.col("c_carrier"), file_no,
+        F.col("c_loading_port"), F.col("c_destination"), F.col("c_carrier"), F.col("c_file_no"),
         F.col("c_obl"), F.col("c_hbl"), F.col("c_booking_no"), as_date_text("etd"),
         as_date_text("eta"), F.col("client_name"), _blank(),
         F.col("n_20"), F.col("n_40"), F.col("n_40hq"),
@@ -64,22 +64,34 @@ def booking_report_rows(ledger: DataFrame, matched: DataFrame | None,
     return t.select("line_id", *keep, *cols)
 
 
+def unique_names(headers: tuple[str, ...]) -> list[str]:
+    """Headers as column names: one that differs from an earlier one only by case gets '.1'."""
+    seen: set[str] = set()
+    names = []
+    for header in headers:
+        names.append(header + ".1" if header.lower() in seen else header)
+        seen.add(header.lower())
+    return names
+
+
 def booking_report(ledger: DataFrame, matched: DataFrame | None) -> DataFrame:
-    """One row per ledger line under the 41 report headers (apply before CSV output)."""
+    """One row per ledger line with the 41 report columns, under names that tables accept."""
     rows = booking_report_rows(ledger, matched).drop("line_id")
-    return rows.toDF(*BOOKING_REPORT_HEADERS)
+    return rows.toDF(*unique_names(BOOKING_REPORT_HEADERS))
 
 
 def accounting_bill_rows(ledger: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The 26 bill values per line, under internal names, in import order."""
     t = prepare_ledger(ledger)
     unit = F.when(F.col("bill_unit_price") > 0, F.col("bill_unit_price"))
+    # A quantity that nobody typed and no rule fills stays blank; 0 would void the bill.
+    untyped = (F.col("quantity_status") == BLANK) & (F.col("bill_quantity") == 0)
     values = [
         F.col("contact_name"), *[_blank()] * 9, F.col("invoice_ref"),
         as_date_text("invoice_date"), F.col("due_text"), _blank(), _blank(), F.col("c_item"),
-        F.col("bill_quantity").cast(S), unit.cast(S), F.lit(rules.ACCOUNT_CODE),
+        F.when(~untyped, F.col("bill_quantity")).cast(S), unit.cast(S), F.lit(rules.ACCOUNT_CODE),
         F.lit(rules.TAX_TYPE), F.lit(rules.TAX_AMOUNT), *[_blank()] * 4,
-        F.coalesce(F.col("c_currency"), F.lit(rules.DEFAULT_CURRENCY)),
+        F.col("currency_code"),
     ]
     return t.select("line_id", *keep, *[v.alias(f"b{i:02d}") for i, v in enumerate(values)])
 

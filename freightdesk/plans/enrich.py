@@ -80,5 +80,7 @@ def write_runs(df: DataFrame, path: str) -> None:
 def enrich_ledger(ledger: DataFrame, booking_cells: DataFrame | None,
                   rate_cells: DataFrame | None, path: str) -> DataFrame:
     """Enrich, write the new version once per run, and return it read back."""
-    write_runs(enrich(ledger, booking_cells, rate_cells), path)
-    return ledger.sparkSession.read.parquet(path)
+    enriched = enrich(ledger, booking_cells, rate_cells)
+    write_runs(enriched, path)
+    # With the schema given, run ids made of digits stay text.
+    return ledger.sparkSession.read.schema(enriched.schema).parquet(path)

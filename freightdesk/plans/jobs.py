@@ -133,8 +133,9 @@ def read_reviewed_ledger(spark: SparkSession, d: str) -> DataFrame:
 def write_ledger_partition(spark: SparkSession, d: str) -> DataFrame:
     """Write the ledger partitioned by run and read it back."""
     path = scratch_path(spark, "ledger")
-    E.write_runs(_ledger(spark, d), path)
-    return spark.read.parquet(path).select("line_id", "run_id", "run_date", "file_name",
+    ledger = _ledger(spark, d)
+    E.write_runs(ledger, path)
+    return spark.read.schema(ledger.schema).parquet(path).select("line_id", "run_id", "run_date", "file_name",
                                            "item", "amount")
 
 
@@ -266,7 +267,7 @@ def write_bill_csv(spark: SparkSession, d: str) -> DataFrame:
     bills = reports.accounting_bills(_ledger(spark, d), keep=("run_id",))
     path = reports.write_csv(bills, scratch_path(spark, "bills"), per="run_id")
     return (spark.read.option("header", True).option("encoding", "UTF-8")
-            .option("multiLine", True).csv(path).drop("run_id"))
+            .option("multiLine", True).option("escape", '"').csv(path).drop("run_id"))
 
 
 def generate_reports(spark: SparkSession, d: str) -> DataFrame:

@@ -40,7 +40,9 @@ def _sheet_cells(path: str, content: bytes) -> list[tuple]:
     header = rows[0]
     out = []
     for r, values in enumerate(rows[1:], start=2):
-        for c, h in enumerate(header):
+        # Cells to the right of the last header count too: they may hold a shipment's keys.
+        for c in range(max(len(header), len(values))):
+            h = header[c] if c < len(header) else ""
             v = values[c] if c < len(values) else None
             out.append((workbook, int(idx), sheet, r, c, h, v if v != "" else None))
     return out

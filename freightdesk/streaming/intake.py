@@ -10,6 +10,7 @@ its own output and a restart from the checkpoint adds nothing twice.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +34,10 @@ def _read_table(spark: SparkSession, table: str) -> DataFrame:
     try:
         return (spark.read.schema(INTAKE_SCHEMA).parquet(table)
                 .select("message_id", "received_at", "supplier_type", "n_attachments", "n_pdf"))
-    except Exception:  # no batch has been written yet: the intake is empty
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        # No batch has been written yet: the intake is empty.
         return spark.createDataFrame([], INTAKE_SCHEMA)
 
 
