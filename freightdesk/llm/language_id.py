@@ -141,7 +141,7 @@ def fit(sample: list[tuple[str, str]]) -> Languages:
 
 def fit_languages(docs: DataFrame, texts: int = FIT_TEXTS, chars: int = FIT_CHARS) -> Languages:
     """Fit on a bounded sample of ``docs`` (doc_id, text, lang) with a language."""
-    return fit(labelled_sample(docs.select("doc_id", "text", "lang"), "lang", "doc_id", texts, chars))
+    return fit(labelled_sample(docs, docs.select("doc_id", "lang"), "lang", texts, chars))
 
 
 def identify_languages(docs: DataFrame, model: Languages) -> DataFrame:

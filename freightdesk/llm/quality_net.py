@@ -145,10 +145,8 @@ def fit(sample: list[tuple[int, str]], steps: int = 480, seed: int = 5) -> Net:
 def fit_quality(docs: DataFrame, labels: DataFrame, texts: int = FIT_TEXTS,
                 chars: int = FIT_CHARS) -> Net:
     """Fit on a bounded sample of ``docs`` whose doc_id ``labels`` (doc_id, quality) marks."""
-    marked = labels.where("quality in (0, 1)").groupBy("doc_id").agg(
-        F.min("quality").cast("int").alias("quality"))
-    rows = docs.select("doc_id", "text").join(marked, "doc_id")
-    return fit(labelled_sample(rows, "quality", "doc_id", texts, chars))
+    marked = labels.where("quality in (0, 1)").select("doc_id", F.col("quality").cast("int").alias("quality"))
+    return fit(labelled_sample(docs, marked, "quality", texts, chars))
 
 
 def score_quality(docs: DataFrame, net: Net, cutoff: float = 0.3) -> DataFrame:

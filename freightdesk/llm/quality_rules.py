@@ -203,7 +203,6 @@ def rule_abiding(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> D
     A null text has no words and is rejected. Cutoffs are learned from the labelled rows of
     ``docs``, whatever was dropped before.
     """
-    marked = docs.select("doc_id", "text", stratum).join(labels.select("doc_id").distinct(), "doc_id", "left_semi")
-    cutoffs = learn_cutoffs(measured_table(marked, stratum), labels, stratum)
+    cutoffs = learn_cutoffs(measured_table(docs, stratum), labels, stratum)
     rows = with_measures(docs.select(F.struct("*").alias("row"), "text", stratum))
     return rows.where(passes(cutoffs, stratum)).select("row.*")
