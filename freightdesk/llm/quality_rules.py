@@ -63,7 +63,7 @@ def measure(texts: pa.Array) -> np.ndarray:
         hashes, n = span_hashes(data, starts, ends), len(bounds) - 1
         words = np.bincount(text, minlength=n)
         # All marks lie in words: white space is none of them.
-        sums = [np.concatenate(([0], np.cumsum(mask))) for mask in (
+        sums = [np.concatenate((np.zeros(1, np.int32), np.cumsum(mask, dtype=np.int32))) for mask in (
             (data & 0xC0) != 0x80, _SYMBOL[data], _CAPITAL[data], _LETTER[data], _MARK[data])]
         code_points = np.bincount(text, sums[0][ends] - sums[0][starts], n).astype(np.int64)
         symbols, caps, letters, marks = (s[bounds[1:]] - s[bounds[:-1]] for s in sums[1:])

@@ -80,7 +80,7 @@ class SpacedWords:
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text; a null text has none."""
-        for _, _, data, bounds in text_slices(texts):
+        for _, _, data, bounds in text_slices(texts, 4 << 20):  # fewer, larger lists of new words
             raw, cuts = data.tobytes(), bounds.tolist()
             usual = np.array([is_usual(raw[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)])
             starts, ends, first = spaced_words(data, bounds)

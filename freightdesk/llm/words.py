@@ -1,6 +1,6 @@
 """Words of whole texts as numpy arrays, for operators that count or compare words.
 
-Texts come as Arrow string columns. They are handled in slices of a few megabytes, so
+Texts come as Arrow string columns. They are handled in slices of about a megabyte, so
 memory follows the slice (or the one longest text), not the batch. A word is a run of
 bytes other than ASCII white space; since every byte of a multi-byte UTF-8 character is
 above 0x7F, words never split a character.
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
