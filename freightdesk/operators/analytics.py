@@ -16,6 +16,8 @@ from .ledger import is_ocean_freight, prepare_ledger
 from .matching import rate_keys
 
 SUM = "decimal(38,4)"
+#: Lines that agree in all of these bill the same charge.
+DUPLICATE_FIELDS = ("fileno", "obl", "hbl", "item", "container_type", "quantity", "unit_price", "amount")
 
 
 def duplicate_charge_lines(ledger: DataFrame) -> DataFrame:
@@ -23,9 +25,8 @@ def duplicate_charge_lines(ledger: DataFrame) -> DataFrame:
 
     Identical lines are legal, so nothing is removed; this lists them for review.
     """
-    fields = ("fileno", "obl", "hbl", "item", "container_type", "quantity", "unit_price", "amount")
-    keyed = ledger.select("line_id", "run_id", *[norm_key(c).alias("k_" + c) for c in fields])
-    return (keyed.groupBy(*["k_" + c for c in fields])
+    keyed = ledger.select("line_id", "run_id", *[norm_key(c).alias("k_" + c) for c in DUPLICATE_FIELDS])
+    return (keyed.groupBy(*["k_" + c for c in DUPLICATE_FIELDS])
             .agg(F.min("line_id").alias("first_line_id"), F.max("line_id").alias("last_line_id"),
                  F.count("*").alias("lines"), F.countDistinct("run_id").alias("runs"))
             .where(F.col("lines") >= 2)

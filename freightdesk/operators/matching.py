@@ -62,7 +62,7 @@ def index_booking_rows(cells: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- client match
 
-def _subsets(arr: Column, max_size: int) -> Column:
+def key_subsets(arr: Column, max_size: int) -> Column:
     """All non-empty subsets (size <= max_size) of a sorted distinct array, as
     ``struct(subset, sign)``; a subset of k elements has sign (-1)^(k+1)."""
     out = []
@@ -75,7 +75,7 @@ def _subsets(arr: Column, max_size: int) -> Column:
     return F.filter(F.array(*out), lambda s: s.isNotNull())
 
 
-def _row_subsets(tokens: Column) -> Column:
+def row_subsets(tokens: Column) -> Column:
     """Subsets of size 1 to 3 of a booking row's sorted key tokens, of any width."""
     n = F.size(tokens)
     idx = F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0)))
@@ -91,32 +91,39 @@ def _row_subsets(tokens: Column) -> Column:
     return F.concat(singles, pairs, triples)
 
 
-def line_keys(ledger: DataFrame) -> DataFrame:
+def subset_text(tokens: Column | str) -> Column:
+    """A subset as one text. Joined on it instead of the grouped array, both sides are
+    shuffled for the join, and a frequent token can be split over several tasks."""
+    return F.to_json(tokens)
+
+
+def line_keys(ledger: DataFrame, *keep: str) -> DataFrame:
     """Each line's distinct non-blank keys, trimmed and upper-cased, as a sorted array."""
     keys = F.array_sort(F.array_distinct(F.filter(
         F.array(norm_key("booking_no"), norm_key("obl"), norm_key("hbl")),
         lambda k: k.isNotNull())))
-    return ledger.select("line_id", keys.alias("keys"))
+    return ledger.select("line_id", keys.alias("keys"), *keep)
 
 
 def match_clients(ledger: DataFrame, index: DataFrame) -> DataFrame:
     """Client, position, note and match count per line (see the module docstring)."""
     lines = line_keys(ledger)
     key_sets = lines.select("keys").where(F.size("keys") > 0).distinct()
-    wanted = key_sets.select(F.explode("keys").alias("token")).distinct()
+    wanted = (key_sets.select(F.explode("keys").alias("token")).distinct()
+              .select(subset_text(F.array("token")).alias("shared")))
 
     # Booking side: each row's tokens that some line uses, then their subsets.
     order = F.struct(*BOOKING_ROW, "client", "position")
-    row_tokens = (index.join(wanted, "token", "left_semi")
+    row_tokens = (index.withColumn("shared", subset_text(F.array("token"))).join(wanted, "shared", "left_semi")
                   .groupBy(*BOOKING_ROW)
                   .agg(F.array_sort(F.collect_set("token")).alias("tokens"),
                        F.first(order).alias("row")))
-    stats = (row_tokens.select(F.explode(_row_subsets(F.col("tokens"))).alias("subset"), "row")
+    stats = (row_tokens.select(F.explode(row_subsets(F.col("tokens"))).alias("subset"), "row")
              .groupBy("subset")
              .agg(F.count("*").alias("rows"), F.min("row").alias("first")))
 
     # Line side: the subsets of each distinct key set, signed.
-    per_set = (key_sets.select("keys", F.inline(_subsets(F.col("keys"), 3)))
+    per_set = (key_sets.select("keys", F.inline(key_subsets(F.col("keys"), 3)))
                .join(stats, "subset", "left")
                .groupBy("keys")
                .agg(F.sum(F.col("sign") * F.coalesce(F.col("rows"), F.lit(0))).alias("n"),
@@ -125,7 +132,8 @@ def match_clients(ledger: DataFrame, index: DataFrame) -> DataFrame:
     # Lines without keys match nothing; keeping them out of the join keeps their shared
     # empty key set from landing on one reducer.
     keyed = F.size("keys") > 0
-    joined = (lines.where(keyed).join(per_set, "keys", "left")
+    per_set = per_set.select(subset_text("keys").alias("shared"), "n", "first")
+    joined = (lines.where(keyed).withColumn("shared", subset_text("keys")).join(per_set, "shared", "left")
               .unionByName(lines.where(~keyed), allowMissingColumns=True))
     n = F.coalesce(F.col("n"), F.lit(0)).cast("int")
     return joined.select(

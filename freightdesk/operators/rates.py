@@ -76,13 +76,14 @@ def _has(h: Column, test: tuple) -> Column:
     return out
 
 
-def resolve_rate_columns(cells: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+def resolve_rate_columns(cells: DataFrame, headers: DataFrame | None = None,
+                         by: tuple[str, ...] = ()) -> DataFrame:
     """Header and position of carrier, POL, POD, effective and expiry, one row per role.
 
     A keyword hit wins, the leftmost first; else carrier, POL and POD take a fixed
     position, the effective date the first header with 'date' but not 'expir', and the
     expiry date the first other header with 'date'. ``headers`` is the union of headers
-    when it is already at hand.
+    when it is already at hand; ``by`` resolves each group of them on its own.
     """
     h = F.lower(F.col("clean_header"))
     hits = []
@@ -98,7 +99,7 @@ def resolve_rate_columns(cells: DataFrame, headers: DataFrame | None = None) ->
                              F.struct("position", "clean_header"))).alias("effective_fb"))
     dated = F.collect_list(F.when(h.contains("date"), F.struct("position", "clean_header")))
     hits.append(F.array_sort(dated).alias("dated"))
-    agg = (headers if headers is not None else union_headers(cells)).agg(*hits)
+    agg = (headers if headers is not None else union_headers(cells)).groupBy(*by).agg(*hits)
     effective = F.coalesce(F.col("effective"), F.col("effective_fb"))
     expiry_fb = F.get(F.filter("dated", lambda s: ~s["clean_header"].eqNullSafe(
         effective["clean_header"])), 0)
@@ -111,11 +112,15 @@ def resolve_rate_columns(cells: DataFrame, headers: DataFrame | None = None) ->
                              chosen["clean_header"].alias("clean_header"),
                              chosen["position"].alias("position"),
                              (F.col(role).isNull() & chosen.isNotNull()).alias("by_fallback")))
-    return agg.select(F.inline(F.array(*rows)))
+    return agg.select(*by, F.inline(F.array(*rows)))
 
 
-def resolve_price_columns(cells: DataFrame, headers: DataFrame | None = None) -> DataFrame:
-    """Header holding each container type's price: exact, then alias, then containment."""
+def resolve_price_columns(cells: DataFrame, headers: DataFrame | None = None,
+                          by: tuple[str, ...] = ()) -> DataFrame:
+    """Header holding each container type's price: exact, then alias, then containment.
+
+    ``headers`` and ``by`` are as in ``resolve_rate_columns``.
+    """
     squeezed = F.upper(F.replace(F.col("clean_header"), F.lit(" "), F.lit("")))
     aggs = []
     for kind in rules.CONTAINER_TYPES:
@@ -131,11 +136,11 @@ def resolve_price_columns(cells: DataFrame, headers: DataFrame | None = None) ->
         best = F.least(*cands) if len(cands) > 1 else cands[0]
         aggs.append(F.min(best).alias(kind))
     named = (headers if headers is not None else union_headers(cells))
-    agg = named.where(F.col("clean_header") != "").agg(*aggs)
+    agg = named.where(F.col("clean_header") != "").groupBy(*by).agg(*aggs)
     rows = [F.struct(F.lit(k).alias("container_type"), F.col(f"`{k}`.clean_header").alias("clean_header"),
                      F.col(f"`{k}`.position").alias("position"), F.col(f"`{k}`.tier").alias("tier"))
             for k in rules.CONTAINER_TYPES]
-    return agg.select(F.inline(F.array(*rows)))
+    return agg.select(*by, F.inline(F.array(*rows)))
 
 
 def rate_layout(cells: DataFrame) -> dict:
@@ -177,12 +182,16 @@ def normalize_rates(cells: DataFrame, layout: dict | None = None) -> DataFrame:
             aggs.append(F.lit(None).cast("string").alias(field))
         else:
             aggs.append(F.max(F.when(F.col("clean_header") == header, F.col("value"))).alias(field))
-    raw = values.groupBy(*ROW_KEY).agg(*aggs)
+    return _typed_rates(values.groupBy(*ROW_KEY).agg(*aggs), "month")
+
+
+def _typed_rates(raw: DataFrame, *keep: str) -> DataFrame:
+    """Text of the role and price columns as typed values."""
     prices = {"price_" + k.lower(): "price_" + k.lower() for k in rules.CONTAINER_TYPES}
     typed = with_money(with_dates(raw, {"eff": "effective", "exp": "expiry"}, lenient=True),
                        prices, blank_as_zero=False, status_suffix=None)
     return typed.select(
-        *ROW_KEY, "month",
+        *ROW_KEY, *keep,
         norm_key("carrier").alias("carrier"), norm_key("pol").alias("pol"),
         norm_key("pod").alias("pod"),
         F.coalesce("eff", F.lit(rules.OPEN_START).cast("date")).alias("effective"),
@@ -190,6 +199,70 @@ def normalize_rates(cells: DataFrame, layout: dict | None = None) -> DataFrame:
         *prices)
 
 
+def sheet_rates(cells: DataFrame) -> DataFrame:
+    """Typed rates like ``normalize_rates``, each sheet read under its own headers.
+
+    A role or price that a sheet has no header for is blank there.
+    """
+    sheet = ("workbook", "sheet_idx")
+    headers = (clean_rate_headers(cells).groupBy(*sheet, "clean_header").agg(F.min("col_idx").alias("col_idx"))
+               .select(*sheet, "clean_header",
+                       F.row_number().over(Window.partitionBy(*sheet).orderBy("col_idx")).alias("position")))
+    roles = resolve_rate_columns(cells, headers, sheet).select(*sheet, "clean_header", F.col("role").alias("field"))
+    prices = resolve_price_columns(cells, headers, sheet).select(
+        *sheet, "clean_header", F.concat(F.lit("price_"), F.lower("container_type")).alias("field"))
+    fields = [*rules.RATE_ROLES, *["price_" + k.lower() for k in rules.CONTAINER_TYPES]]
+    read = sheet_cells(cells).join(roles.unionByName(prices), [*sheet, "clean_header"], "left")
+    return _typed_rates(read.groupBy(*ROW_KEY).agg(
+        *[F.max(F.when(F.col("field") == f, F.col("value"))).alias(f) for f in fields]))
+
+
+def rate_lane_history(rates: DataFrame) -> DataFrame:
+    """Contracted prices per lane and validity period, with the change from the period before.
+
+    A rate for several ports of discharge counts for each. Of rows with the same lane and
+    period the first one prices, as in rate matching.
+    """
+    ports = F.filter(F.transform(F.split("pod", "[,/]"), strip_ws), lambda p: p != "")
+    prices = ["price_" + k.lower() for k in rules.CONTAINER_TYPES]
+    lane = ["carrier_code", "pol", "pod_code"]
+    periods = (rates.where("carrier is not null and pol is not null")
+               .select(carrier_code("carrier").alias("carrier_code"), "pol", "effective", "expiry",
+                       F.struct(*ROW_KEY, *prices).alias("row"), F.explode(F.array_distinct(ports)).alias("pod_code"))
+               .groupBy(*lane, "effective", "expiry")
+               .agg(F.count("*").alias("rate_rows"), F.min("row").alias("row")))
+    before = Window.partitionBy(*lane).orderBy("effective", "expiry")
+    return periods.select(
+        *lane, "effective", "expiry", F.row_number().over(before).cast("long").alias("period_no"), "rate_rows",
+        *[F.col(f"row.{p}").alias(p) for p in prices],
+        *[(F.col(f"row.{p}") - F.lag(f"row.{p}").over(before)).cast("decimal(18,4)")
+          .alias(p.replace("price_", "change_")) for p in prices])
+
+
+def rate_card_coverage(now: DataFrame, own: DataFrame, priced_now: DataFrame, priced_own: DataFrame) -> DataFrame:
+    """Per sheet, usable rates and priced ledger lines: headers resolved for the whole card, and per sheet.
+
+    ``now`` and ``own`` are the rates under either reading, ``priced_now`` and ``priced_own``
+    the ledger lines matched with them.
+    """
+    keyed = F.count_if(F.col("carrier").isNotNull() & F.col("pol").isNotNull() & F.col("pod").isNotNull())
+    sheet = ("workbook", "sheet_idx")
+
+    def lines(priced: DataFrame, name: str) -> DataFrame:
+        return (priced.where("rate_status = 'matched'")
+                .groupBy(F.col("rate_workbook").alias("workbook"), F.col("rate_sheet_idx").alias("sheet_idx"))
+                .agg(F.count("*").alias(name)))
+
+    parts = [own.groupBy(*sheet).agg(F.count("*").alias("rate_rows"), keyed.alias("keyed_own")),
+             now.groupBy(*sheet).agg(keyed.alias("keyed_now")),
+             lines(priced_now, "priced_now"), lines(priced_own, "priced_own")]
+    stacked = parts[0]
+    for part in parts[1:]:
+        stacked = stacked.unionByName(part, allowMissingColumns=True)
+    return stacked.groupBy(*sheet).agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in (
+        "rate_rows", "keyed_now", "keyed_own", "priced_now", "priced_own")])
+
+
 def rate_card_overlaps(rates: DataFrame) -> DataFrame:
     """Rate rows whose validity overlaps another row of the same carrier and lane.
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions import container_type_rates
 from ..operators import matching, rates
+from ..rules import CONTAINER_TYPES
 
 CLIENT_KEYS = ("booking_no", "obl", "hbl")
 RATE_KEYS = ("etd", "carrier", "loading_port_code", "destination_code", "container_type")
@@ -40,6 +41,14 @@ def rate_matches(ledger: DataFrame, rate_cells: DataFrame,
     return matching.match_rates(ledger, typed, layout["prices"], container)
 
 
+def own_rate_matches(ledger: DataFrame, own: DataFrame) -> DataFrame:
+    """Contracted rate per line from rates whose sheets were each read under their own headers.
+
+    A type that a sheet has no price header for has no price there.
+    """
+    return matching.match_rates(ledger, rates.rates_for_matching(own), dict.fromkeys(CONTAINER_TYPES, "own"))
+
+
 def enrich(ledger: DataFrame, booking_cells: DataFrame | None,
            rate_cells: DataFrame | None, keep_all: bool = True) -> DataFrame:
     """The ledger with client, position, note, rate status and standard price.

@@ -17,7 +17,7 @@ from ..operators import analytics as A
 from ..operators import archive, documents, extraction, matching, ports
 from ..operators import ledger as L
 from ..operators import rates as R
-from ..operators import reports
+from ..operators import payments, reports, reviews
 from ..operators.graph import shipment_link_groups as _link_groups
 from ..operators.ordering import with_ordinal
 from ..session import scratch_path
@@ -29,6 +29,8 @@ from . import intake, model_calls, reporting
 # Start time stamped on the intake summary when a job runs without one.
 DEFAULT_STARTED_AT = dt.datetime(2026, 6, 19, 8, 0, 0)
 DEFAULT_REQUESTED_AT = dt.datetime(2026, 6, 19, 8, 0, 0)
+# Day of the aging report when a job runs without one.
+DEFAULT_AS_OF = dt.date(2026, 3, 31)
 
 
 def _t(spark, d, name):
@@ -183,6 +185,33 @@ def rate_variance_by_lane(spark: SparkSession, d: str) -> DataFrame:
     return A.rate_variance_by_lane(_ledger(spark, d), _rate_matches(spark, d))
 
 
+# ---------------------------------------------------------------- payments and claims
+
+def reconcile_payments(spark: SparkSession, d: str) -> DataFrame:
+    return payments.reconcile_payments(_ledger(spark, d), _t(spark, d, "bill_payments"))
+
+
+def supplier_invoice_aging(spark: SparkSession, d: str) -> DataFrame:
+    return payments.supplier_invoice_aging(_ledger(spark, d), _t(spark, d, "bill_payments"), DEFAULT_AS_OF)
+
+
+def supplier_claims(spark: SparkSession, d: str) -> DataFrame:
+    freight = _ledger(spark, d).where(L.is_ocean_freight())
+    return reviews.supplier_claims(_ledger(spark, d), E.rate_matches(freight, _t(spark, d, "rate_cells")))
+
+
+def booking_costs(spark: SparkSession, d: str) -> DataFrame:
+    return reviews.booking_costs(index_booking_rows(spark, d), _ledger(spark, d))
+
+
+def resent_invoices(spark: SparkSession, d: str) -> DataFrame:
+    return reviews.resent_invoices(_lines(spark, d), _mail(spark, d))
+
+
+def extraction_accuracy(spark: SparkSession, d: str) -> DataFrame:
+    return reviews.extraction_accuracy(_replies(spark, d), _ledger(spark, d))
+
+
 # ---------------------------------------------------------------- ports
 
 def load_port_dictionary(spark: SparkSession, d: str) -> DataFrame:
@@ -238,6 +267,16 @@ def rate_card_overlaps(spark: SparkSession, d: str) -> DataFrame:
     return R.rate_card_overlaps(R.normalize_rates(_t(spark, d, "rate_cells")))
 
 
+def rate_lane_history(spark: SparkSession, d: str) -> DataFrame:
+    return R.rate_lane_history(R.sheet_rates(_t(spark, d, "rate_cells")))
+
+
+def rate_card_coverage(spark: SparkSession, d: str) -> DataFrame:
+    ledger, own = _ledger(spark, d), R.sheet_rates(_t(spark, d, "rate_cells"))
+    return R.rate_card_coverage(normalize_rates(spark, d), own, _rate_matches(spark, d),
+                                E.own_rate_matches(ledger, own))
+
+
 def match_rates(spark: SparkSession, d: str) -> DataFrame:
     return _rate_matches(spark, d)
 

@@ -63,6 +63,12 @@ CELLS = T.StructType([
 
 PORT_NAMES = T.StructType([T.StructField("name", _S), T.StructField("code", _S)])
 
+BILL_PAYMENTS = T.StructType([
+    T.StructField("payment_id", T.LongType()),
+    T.StructField("paid_on", T.DateType()),
+    *[T.StructField(n, _S) for n in ("supplier_name", "currency", "bill_ref", "amount")],
+])
+
 SCHEMAS = {
     "mail_messages": MAIL_MESSAGES,
     "extract_replies": EXTRACT_REPLIES,
@@ -70,6 +76,7 @@ SCHEMAS = {
     "booking_cells": CELLS,
     "rate_cells": CELLS,
     "port_names": PORT_NAMES,
+    "bill_payments": BILL_PAYMENTS,
 }
 
 
