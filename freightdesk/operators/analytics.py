@@ -33,31 +33,16 @@ def duplicate_charge_lines(ledger: DataFrame) -> DataFrame:
             .select("first_line_id", "last_line_id", "lines", "runs"))
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]):
-    return [left[c].eqNullSafe(right[c]) for c in cols]
-
-
-def approx_distinct_bookings(ledger: DataFrame, rsd: float = 0.01,
-                             exact_below: int = 100) -> DataFrame:
+def approx_distinct_bookings(ledger: DataFrame, log_size: int = 14) -> DataFrame:
     """Distinct booking numbers per carrier and departure month, estimated.
 
-    A HyperLogLog sketch per group gives the estimate in one pass with partial
-    aggregation. Groups whose estimate is small are recounted exactly (a second pass
-    over only their rows), so small counts carry no sketch error.
+    A theta sketch per group keeps up to 2 ** ``log_size`` hashed numbers. Smaller counts are
+    exact, larger ones off by about one percent.
     """
-    t = prepare_ledger(ledger)
-    g = ["carrier_code", "month_key"]
-    keys = t.select(*g, norm_key("booking_no").alias("booking"))
-    approx = keys.groupBy(*g).agg(F.count("*").alias("lines"),
-                                  F.approx_count_distinct("booking", rsd).alias("estimate"))
-    small = approx.where(F.col("estimate") < exact_below).select(*g)
-    small_rows = keys.join(small, _null_safe_on(keys, small, g), "left_semi")
-    exact = (small_rows.where(F.col("booking").isNotNull()).select(*g, "booking").distinct()
-             .groupBy(*g).agg(F.count("*").alias("exact")))
-    out = approx.join(exact, _null_safe_on(approx, exact, g), "left")
-    return out.select(approx["carrier_code"], approx["month_key"], "lines",
-                      F.when(F.col("estimate") < exact_below, F.coalesce(F.col("exact"), F.lit(0)))
-                      .otherwise(F.col("estimate")).cast("bigint").alias("bookings"))
+    t = prepare_ledger(ledger).select("carrier_code", "month_key", norm_key("booking_no").alias("booking"))
+    return t.groupBy("carrier_code", "month_key").agg(
+        F.count("*").alias("lines"),
+        F.expr(f"theta_sketch_estimate(theta_sketch_agg(booking, {log_size}))").cast("bigint").alias("bookings"))
 
 
 def payables_schedule(ledger: DataFrame) -> DataFrame:

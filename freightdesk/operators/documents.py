@@ -130,15 +130,11 @@ def decoded_documents(mail: DataFrame, decoder=None) -> DataFrame:
 
 def decode_pages(mail: DataFrame, decoder=None) -> DataFrame:
     """One row per page (page_no from 1); an unreadable file gives one error row."""
-    docs = decoded_documents(mail, decoder)
-    readable = docs.where(F.col("error").isNull()).select(
-        *DOC_KEY, "filename", F.posexplode("pages").alias("page_no", "text"), "error")
-    unreadable = docs.where(F.col("error").isNotNull()).select(
-        *DOC_KEY, "filename", F.lit(None).cast("int").alias("page_no"),
-        F.lit(None).cast("string").alias("text"), "error")
-    return (readable.withColumn("page_no", (F.col("page_no") + 1).cast("int"))
-            .select(*DOC_KEY, "filename", "page_no", "text", "error")
-            .unionByName(unreadable))
+    pages = F.when(F.col("error").isNull(), F.col("pages"))
+    rows = decoded_documents(mail, decoder).select(
+        *DOC_KEY, "filename", F.posexplode_outer(pages).alias("page", "text"), "error")
+    return (rows.where(F.col("page").isNotNull() | F.col("error").isNotNull())
+            .select(*DOC_KEY, "filename", (F.col("page") + 1).cast("int").alias("page_no"), "text", "error"))
 
 
 def assembled(docs: DataFrame) -> DataFrame:

@@ -137,19 +137,17 @@ def invoice_headers(lines: DataFrame) -> DataFrame:
                     trimmed("f.hbl").alias("hbl"), "n_lines")
 
 
-def extraction_failures(routes: DataFrame, docs: DataFrame, replies: DataFrame,
-                        lines: DataFrame) -> DataFrame:
+def extraction_failures(routes: DataFrame, replies: DataFrame, lines: DataFrame) -> DataFrame:
     """Invoice candidates that yielded no line, with the reason, call count, last error."""
-    cands = (routes.where("is_invoice").select(*DOC_KEY)
+    cands = (routes.where("is_invoice").select(*DOC_KEY, "readable")
              .join(lines.select(*DOC_KEY).distinct(), list(DOC_KEY), "left_anti"))
     calls = replies.groupBy(*DOC_KEY).agg(
         F.count("*").alias("n_calls"),
         F.count_if(F.col("content").isNotNull()).alias("n_ok"),
         F.max(F.struct("requested_at", "reply_id", F.col("content").isNull().alias("empty"),
                        "error")).alias("last"))
-    errors = docs.select(*DOC_KEY, F.col("error").alias("decode_error"))
-    j = cands.join(errors, list(DOC_KEY), "left").join(calls, list(DOC_KEY), "left")
-    reason = (F.when(F.col("decode_error").isNotNull(), F.lit("unreadable"))
+    j = cands.join(calls, list(DOC_KEY), "left")
+    reason = (F.when(~F.col("readable"), F.lit("unreadable"))
               .when(F.col("n_calls").isNull(), F.lit("no_reply"))
               .when(F.col("n_ok") == 0, F.lit("call_failed"))
               .otherwise(F.lit("unparseable")))
@@ -161,7 +159,8 @@ def extraction_failures(routes: DataFrame, docs: DataFrame, replies: DataFrame,
 
 # ---------------------------------------------------------------- label extraction
 
-# Labels per header field, SRTS layout first, then the generic layout's additions.
+# Labels per header field, SRTS layout first, then the generic layout's additions. They are
+# found in any case.
 HEADER_LABELS = {
     "invoice_no": ("INVOICE NO", "Invoice Number", "Invoice #"),
     "original_file_no": ("FILE NO.", "File Number", "File #", "Reference No"),
@@ -192,7 +191,7 @@ PIPE_LINE = r"^([^|]*)\|([^|]*)\|([^|]*)\|([^|]*)\|([^|]*)\|([^|]*)$"
 def _label_regex(labels: tuple[str, ...]) -> str:
     import re
     alts = "|".join(re.escape(x) for x in sorted(labels, key=len, reverse=True))
-    return r"(?m)^[ \t]*(?:" + alts + r")[ \t]*:[ \t]*(.*?)[ \t]*$"
+    return r"(?im)^[ \t]*(?:" + alts + r")[ \t]*:[ \t]*(.*?)[ \t]*$"
 
 
 def _field(text: Column, labels) -> Column:

@@ -16,6 +16,7 @@ from .. import rules
 from ..functions import (as_date_text, carrier_code_from_key, clean_text, contains_any,
                          date_from_text, date_text, month_key, with_money)
 from ..functions.money import MALFORMED, MONEY
+from ..sources.tables import CHARGE_LEDGER
 
 MONEY_FIELDS = ("quantity", "unit_price", "amount")
 TEXT_FIELDS = ("carrier", "loading_port", "destination", "obl", "hbl", "booking_no", "item",
@@ -220,19 +221,29 @@ HEADER_VARIANTS = {
 }
 
 
+def _letters(header: str) -> str:
+    return "".join(ch for ch in header.lower() if ch.isalnum())
+
+
 def conform_ledger(df: DataFrame, variants: dict = HEADER_VARIANTS) -> DataFrame:
-    """Rename known header variants to canonical names, falling back on absent columns.
+    """Rename header variants to canonical names; columns that are absent stay absent.
 
-    The choice is by which column exists, not by which value is blank: a present but
-    blank preferred column wins over a filled variant.
+    Besides the listed variants, a header counts as a ledger column if it has the same letters
+    and digits in any case (``Loading Port``, ``UNIT PRICE``). The choice is by which column
+    exists, not by which value is blank: a present but blank preferred column wins over a
+    filled variant.
     """
     present = set(df.columns)
+    squeezed = {_letters(f.name): f.name for f in CHARGE_LEDGER.fields if f.name not in variants}
+    listed = {n for names in variants.values() for n in names}
+    others = {c: squeezed.get(_letters(c), c) for c in df.columns if c not in listed}
+    df = df.withColumnsRenamed({c: name for c, name in others.items() if name not in present})
     taken = set()
     out = []
     for canonical, names in variants.items():
         chosen = next((n for n in names if n in present), None)
-        out.append((F.col(f"`{chosen}`") if chosen else F.lit(None).cast("string"))
-                   .alias(canonical))
+        if chosen:
+            out.append(F.col(f"`{chosen}`").alias(canonical))
         taken.update(n for n in names if n in present)
     rest = [F.col(f"`{c}`") for c in df.columns if c not in taken and c not in variants]
     return df.select(*rest, *out)

@@ -19,13 +19,8 @@ from ..functions import clean_text, with_dates
 from ..operators import archive, documents, extraction, ports
 from ..session import cut_lineage
 
-LEDGER_COLUMNS = (
-    "line_id", "run_id", "run_date", "file_name", "fileno", "file_no", "invoice_date",
-    "carrier", "vessel_voyage", "loading_port", "loading_port_code", "destination",
-    "destination_code", "etd", "eta", "receipt", "obl", "hbl", "mbl", "item", "quantity",
-    "unit_price", "container_type", "amount", "booking_no", "supplier_name", "due_date",
-    "currency",
-)
+# Bits of a line's id for its message, attachment and line.
+ID_BITS = (39, 10, 14)
 
 
 @dataclass
@@ -49,14 +44,28 @@ def context_lines(mail: DataFrame, replies: DataFrame) -> DataFrame:
         F.when(srts, F.lit(rules.SRTS_CURRENCY)).otherwise(F.col("currency")).alias("cur"))
 
 
+def _line_id():
+    """Message, attachment and line side by side in one number, so no two lines share it.
+
+    A position too large for its bits gets a hash below zero instead.
+    """
+    parts = [F.col(c).cast("long") for c in extraction.LINE_KEY]
+    fits = F.lit(True)
+    for part, bits in zip(parts, ID_BITS, strict=True):
+        fits = fits & part.between(0, (1 << bits) - 1)
+    message, attachment, line = parts
+    packed = F.shiftleft(message, ID_BITS[1] + ID_BITS[2]) + F.shiftleft(attachment, ID_BITS[2]) + line
+    return F.when(fits, packed).otherwise(F.xxhash64(*parts).bitwiseOR(F.lit(-(1 << 63))))
+
+
 def build_ledger(lines: DataFrame, dictionary: DataFrame, run_id: str | None = None,
                  run_date: dt.date | None = None) -> DataFrame:
     """Project context-enriched charge lines into the ledger layout.
 
     FILENO is the invoice number, else the file number; currency defaults to USD; port
     codes come from the dictionary; dates are parsed leniently. Without a given run,
-    each line's run is its message's arrival day. ``line_id`` hashes the line's
-    position (message, attachment, line), so reruns give the same ids.
+    each line's run is its message's arrival day. ``line_id`` is made from the
+    line's position (message, attachment, line), so reruns give the same ids.
     """
     coded = ports.attach_port_codes(lines, dictionary)
     dated = with_dates(coded, {"d_invoice": "invoice_date", "d_etd": "etd", "d_eta": "eta"},
@@ -65,7 +74,7 @@ def build_ledger(lines: DataFrame, dictionary: DataFrame, run_id: str | None = N
     rid = F.lit(run_id) if run_id else F.concat(F.lit("run-"), F.date_format(day, "yyyyMMdd"))
     inv, fno = clean_text("invoice_no"), clean_text("original_file_no")
     out = dated.select(
-        F.xxhash64("message_id", "attachment_idx", "line_idx").alias("line_id"),
+        _line_id().alias("line_id"), F.lit(rules.LEDGER_NO).alias("no"),
         rid.alias("run_id"), day.alias("run_date"), "file_name",
         F.coalesce(inv, fno).alias("fileno"), fno.alias("file_no"),
         F.col("d_invoice").alias("invoice_date"), clean_text("carrier").alias("carrier"),
@@ -132,6 +141,16 @@ def mail_to_ledger(mail: DataFrame, replies: DataFrame, port_names: DataFrame,
     return IntakeResult(ledger, manifest(mail, replies), run_summary(mail, replies, started_at))
 
 
+def write_run(run: IntakeResult, path: str) -> IntakeResult:
+    """Write the run's ledger, manifest and summary under ``path``; return them read back."""
+    written = {}
+    for name in ("ledger", "manifest", "summary"):
+        table = getattr(run, name)
+        table.write.mode("errorifexists").parquet(f"{path}/{name}")
+        written[name] = table.sparkSession.read.schema(table.schema).parquet(f"{path}/{name}")
+    return IntakeResult(**written)
+
+
 def invoice_candidates(mail: DataFrame) -> DataFrame:
     """Documents routed to extraction, with their full text."""
     texts = documents.assembled(documents.decoded_documents(mail))

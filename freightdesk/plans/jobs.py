@@ -20,7 +20,7 @@ from ..operators import rates as R
 from ..operators import payments, reports, reviews
 from ..operators.graph import shipment_link_groups as _link_groups
 from ..operators.ordering import with_ordinal
-from ..session import scratch_path
+from ..session import cut_lineage, scratch_path
 from ..sources.tables import read_table, table_path
 from ..streaming.intake import run_intake_stream
 from . import enrich as E
@@ -410,9 +410,8 @@ def attach_message_context(spark: SparkSession, d: str) -> DataFrame:
 
 def extraction_failures(spark: SparkSession, d: str) -> DataFrame:
     mail = _mail(spark, d)
-    docs = documents.decoded_documents(mail)
-    routes = documents.routed(documents.classified(documents.assembled(docs)))
-    return extraction.extraction_failures(routes, docs, _replies(spark, d), _lines(spark, d))
+    routes = documents.routed(documents.classified(documents.assemble_document_text(mail)))
+    return extraction.extraction_failures(routes, _replies(spark, d), _lines(spark, d))
 
 
 def invoice_headers(spark: SparkSession, d: str) -> DataFrame:
@@ -426,8 +425,9 @@ def split_charge_descriptions(spark: SparkSession, d: str) -> DataFrame:
 
 def extract_charge_lines_labels(spark: SparkSession, d: str) -> DataFrame:
     mail = _mail(spark, d)
-    return extraction.label_lines(intake.invoice_candidates(mail).where(
-        F.col("full_text").isNotNull()), documents.tag_supplier(mail))
+    # Written once, since lines are read from the texts in two layouts.
+    texts = cut_lineage(intake.invoice_candidates(mail).where("full_text is not null"), "invoice-texts")
+    return extraction.label_lines(texts, documents.tag_supplier(mail))
 
 
 def extract_with_model(spark: SparkSession, d: str) -> DataFrame:
@@ -444,10 +444,11 @@ def build_ledger_from_replies(spark: SparkSession, d: str) -> DataFrame:
 
 
 def mail_to_ledger(spark: SparkSession, d: str) -> DataFrame:
+    """Write the run's ledger, archive manifest and summary; return the ledger."""
     run = intake.mail_to_ledger(_mail(spark, d), _replies(spark, d), _t(spark, d, "port_names"),
                                 DEFAULT_STARTED_AT, booking_cells=_t(spark, d, "booking_cells"),
                                 rate_cells=_t(spark, d, "rate_cells"))
-    return run.ledger
+    return intake.write_run(run, scratch_path(spark, "intake-run")).ledger
 
 
 def run_summary(spark: SparkSession, d: str) -> DataFrame:

@@ -34,7 +34,11 @@ REPLY_SCHEMA = T.StructType([
 
 def call_model(docs: DataFrame, model: Callable[[str], str], model_name: str,
                requested_at: dt.datetime, max_attempts: int = 3) -> DataFrame:
-    """One reply row per call: content on success, the error text on failure."""
+    """One reply row per call: content on success, the error text on failure.
+
+    Documents without text are not sent. Attempts on one document are a microsecond apart from
+    ``requested_at`` on, so its latest reply is the last attempt.
+    """
     def calls(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             out = []
@@ -45,11 +49,12 @@ def call_model(docs: DataFrame, model: Callable[[str], str], model_name: str,
                         content, error = model(text), None
                     except Exception as exc:  # any model failure is recorded, not raised
                         content, error = None, f"{type(exc).__name__}: {exc}"
-                    out.append((mid, idx, attempt, requested_at, model_name, content, error))
+                    at = requested_at + dt.timedelta(microseconds=attempt - 1)
+                    out.append((mid, idx, attempt, at, model_name, content, error))
                     if error is None:
                         break
             yield pd.DataFrame(out, columns=[f.name for f in REPLY_SCHEMA.fields])
-    replies = docs.select("message_id", "attachment_idx", "full_text").mapInPandas(
+    replies = docs.where(F.trim("full_text") != "").select("message_id", "attachment_idx", "full_text").mapInPandas(
         calls, REPLY_SCHEMA)
     return replies.withColumn(
         "reply_id", F.xxhash64("message_id", "attachment_idx", "attempt", "model")).select(
@@ -64,7 +69,7 @@ def store_replies(replies: DataFrame, path: str) -> DataFrame:
 
 def _label(text: str, labels) -> str | None:
     alts = "|".join(re.escape(x) for x in sorted(labels, key=len, reverse=True))
-    m = re.search(r"(?m)^[ \t]*(?:" + alts + r")[ \t]*:[ \t]*(.*?)[ \t]*$", text)
+    m = re.search(r"(?im)^[ \t]*(?:" + alts + r")[ \t]*:[ \t]*(.*?)[ \t]*$", text)
     return m.group(1) if m and m.group(1) else None
 
 

@@ -135,3 +135,40 @@ def test_client_match_splits_a_frequent_key(spark, case):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "hashpartitioning(shared" in plan
+
+
+def test_display_headers_of_an_edited_ledger_are_known(spark):
+    from freightdesk.operators.ledger import conform_ledger
+    df = spark.createDataFrame([("a", "b", "c", "d", "e")],
+                               ["Loading Port", "UNIT PRICE", "Booking No.", "my notes", "Supplier Name"])
+    got = conform_ledger(df)
+    assert set(got.columns) == {"loading_port", "unit_price", "booking_no", "my notes", "supplier_name"}
+
+
+def test_ledger_without_booking_numbers_is_refused(spark, case):
+    from freightdesk.plans.reporting import UnusableLedger, check_ledger
+    with pytest.raises(UnusableLedger, match="booking_no"):
+        check_ledger(read_table(spark, case, "charge_ledger").drop("booking_no"))
+
+
+def test_lines_of_different_places_have_different_ids(spark):
+    from pyspark.sql import functions as F
+
+    from freightdesk.plans.intake import _line_id
+    grid = spark.range(40).select(F.col("id").alias("message_id"), F.explode(F.sequence(F.lit(0), F.lit(9)))
+                                  .alias("attachment_idx")).withColumn("line_idx", F.lit(3))
+    far = spark.createDataFrame([(1 << 50, 0, 0)], "message_id long, attachment_idx int, line_idx int")
+    ids = [r[0] for r in grid.unionByName(far).select(_line_id()).collect()]
+    assert len(set(ids)) == 401 and min(ids) == ids[-1] < 0
+
+
+def test_text_free_documents_are_not_sent_and_attempts_are_ordered(spark):
+    from freightdesk.plans.model_calls import call_model
+
+    def broken(text):
+        raise ValueError("no answer")
+
+    docs = spark.createDataFrame([(1, 0, "invoice"), (2, 0, None), (3, 0, "  ")],
+                                 "message_id long, attachment_idx int, full_text string")
+    rows = call_model(docs, broken, "m", dt.datetime(2026, 1, 1), max_attempts=3).collect()
+    assert {r.message_id for r in rows} == {1} and len({r.requested_at for r in rows}) == 3
