@@ -74,7 +74,9 @@ def test_model_calls_retry_and_never_stop(spark):
 
 def test_extract_with_model_job_stores_replies(spark, sf001):
     stored = jobs.extract_with_model(spark, sf001)
-    candidates = jobs.route_documents(spark, sf001).where("is_invoice")
+    candidates = jobs.route_documents(spark, sf001).where("is_invoice").join(
+        jobs.assemble_document_text(spark, sf001).where("full_text is not null"),
+        ["message_id", "attachment_idx"], "left_semi")
     assert stored.select("message_id", "attachment_idx").distinct().count() == candidates.count()
 
 
