@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .samples import labelled_sample
-from .words import lower_ascii, text_slices
+from .words import in_small_batches, lower_ascii, text_slices
 
 FEATURES = 1 << 12
 #: Labelled texts used for fitting: so many of each language, none longer than this.
@@ -47,7 +47,7 @@ def features(texts: pa.Array) -> np.ndarray:
     Bytes that are not letters count as one blank, so word starts and ends show.
     """
     rows = []
-    for _, _, data, bounds in text_slices(texts, 1 << 20):
+    for _, _, data, bounds in text_slices(texts):
         data = lower_ascii(data)
         data = np.where(_NOT_LETTER[data], 32, data).astype(np.uint32)
         pairs = data[:-1] * 257 + data[1:]
@@ -159,6 +159,6 @@ def identify_languages(docs: DataFrame, model: Languages) -> DataFrame:
             yield pd.DataFrame({"lang": langs, "score": scores})
 
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    return (docs.withColumn("found", predict("text"))
+    return (in_small_batches(docs).withColumn("found", predict("text"))
             .withColumn("lang_pred", F.when(lettered, F.col("found.lang")).otherwise(UNKNOWN))
             .withColumn("score", F.when(lettered, F.col("found.score")).otherwise(0.0)).drop("found"))

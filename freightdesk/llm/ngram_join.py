@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 
 from ..operators.graph import components
 from ..session import cut_lineage
-from .words import lower_ascii, mix, shingles, span_hashes, text_slices, word_spans
+from .words import in_small_batches, lower_ascii, mix, shingles, span_hashes, text_slices, word_spans
 
 #: Shingles of one block of texts compared at a time (8 bytes each).
 BLOCK_SHINGLES = 2_000_000
@@ -188,8 +188,8 @@ def shingle_sets(docs: DataFrame, width: int, rule: Threshold) -> DataFrame:
                 "set_id": pa.array(ids, pa.int64()), "n_shingles": pa.array(sizes, pa.int64()),
                 "keys": pa.ListArray.from_arrays(bounds, flat)})
 
-    return docs.mapInArrow(describe, "doc_id long, row_key long, set_id long, n_shingles long, "
-                                     "keys array<long>")
+    return in_small_batches(docs).mapInArrow(
+        describe, "doc_id long, row_key long, set_id long, n_shingles long, keys array<long>")
 
 
 def _star(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

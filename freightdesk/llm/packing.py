@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ..session import cut_lineage
 from .spaced_words import SpacedWords
+from .words import in_small_batches
 
 END_OF_TEXT = 1
 
@@ -58,7 +59,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int) -> DataFrame:
                         out[name].append(value)
             yield pa.record_batch([pa.array(v, pa.int64()) for v in out.values()], names=list(names))
 
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return (in_small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
             .mapInArrow(cut, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long")
             .select("*", F.spark_partition_id().alias("part"),
                     F.monotonically_increasing_id().alias("place")))

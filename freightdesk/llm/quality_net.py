@@ -19,9 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .samples import labelled_sample
-from .words import span_hashes, text_slices, word_spans
+from .words import in_small_batches, span_hashes, text_slices, word_spans
 
 WIDTH, STRIDE, DEPTH, FILTERS = 16, 8, 6, 16
+#: Chunks filtered at a time.
+BLOCK_CHUNKS = 1 << 14
 #: Labelled texts used for fitting: so many of each label, none longer than this.
 FIT_TEXTS, FIT_CHARS = 600, 20_000
 
@@ -79,8 +81,8 @@ def _windows(net: Net, laid: np.ndarray, marks: np.ndarray, first: np.ndarray) -
 def _pooled(net: Net, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     laid, marks = _inputs(data, bounds)
     first, heads = _chunks(data, bounds)
-    answers = np.concatenate([_windows(net, laid, marks, first[i:i + 65536]) @ net.filters
-                              for i in range(0, len(first), 65536)])
+    answers = np.concatenate([_windows(net, laid, marks, first[i:i + BLOCK_CHUNKS]) @ net.filters
+                              for i in range(0, len(first), BLOCK_CHUNKS)])
     return np.maximum(np.maximum.reduceat(answers, heads, axis=0) + net.bias, 0)
 
 
@@ -89,7 +91,7 @@ def probabilities(net: Net, texts: pa.Array) -> np.ndarray:
     if net.constant is not None:
         return np.full(len(texts), net.constant)
     found = [_pooled(net, data, bounds) @ net.out + net.out_bias
-             for _, _, data, bounds in text_slices(texts, 1 << 20)]
+             for _, _, data, bounds in text_slices(texts)]
     return 1 / (1 + np.exp(-np.clip(np.concatenate(found), -30, 30))) if found else np.zeros(0)
 
 
@@ -161,7 +163,7 @@ def score_quality(docs: DataFrame, net: Net, cutoff: float = 0.3) -> DataFrame:
         for part in parts:
             yield pd.Series(probabilities(held.value, pa.array(part, pa.large_string())))
 
-    return (docs.withColumn("score", score("text"))
+    return (in_small_batches(docs).withColumn("score", score("text"))
             .withColumn("predicted", (F.col("score") >= cutoff).cast("int")))
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
-from .words import span_hashes, text_slices, windows, word_spans
+from .words import in_small_batches, span_hashes, text_slices, windows, word_spans
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_caps",
             "n_letters", "n_marks")
@@ -98,7 +98,7 @@ def with_measures(docs: DataFrame) -> DataFrame:
         for part in parts:
             yield pd.DataFrame(measure(pa.array(part, pa.large_string())), columns=list(MEASURES))
 
-    return docs.withColumn("measures", measures("text"))
+    return in_small_batches(docs).withColumn("measures", measures("text"))
 
 
 def measured_table(docs: DataFrame, stratum: str = "lang") -> DataFrame:

@@ -1,6 +1,6 @@
 """Words of whole texts as numpy arrays, for operators that count or compare words.
 
-Texts come as Arrow string columns. They are handled in slices of about a megabyte, so
+Texts come as Arrow string columns. They are handled in slices of a quarter megabyte, so
 memory follows the slice (or the one longest text), not the batch. A word is a run of
 bytes other than ASCII white space; since every byte of a multi-byte UTF-8 character is
 above 0x7F, words never split a character.
@@ -12,8 +12,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
+#: Most rows and bytes that Spark sends to a Python worker at once.
+BATCH_ROWS, BATCH_BYTES = "1000", "4m"
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -26,6 +29,18 @@ _MIX = np.uint64(0xD6E8FEB86659FD93)
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, with its session set to send rows to Python in batches of a few megabytes.
+
+    Spark's default of 10,000 rows is tens of megabytes of text, held several times over by
+    every task. The setting stays, since Spark reads it when a result is computed.
+    """
+    conf = docs.sparkSession.conf
+    conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return docs
+
+
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES
                 ) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """(first row, end row, bytes, bounds) for runs of texts of about ``limit`` bytes.
