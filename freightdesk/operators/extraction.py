@@ -159,8 +159,23 @@ def extraction_failures(routes: DataFrame, replies: DataFrame, lines: DataFrame)
 
 # ---------------------------------------------------------------- label extraction
 
-# Labels per header field, SRTS layout first, then the generic layout's additions. They are
-# found in any case.
+# Labels per header field on SRTS invoices, which have one layout. Labels are found in any case.
+SRTS_LABELS = {
+    "invoice_no": ("INVOICE NO",),
+    "original_file_no": ("FILE NO.",),
+    "invoice_date": ("DATE",),
+    "carrier": ("Carrier",),
+    "loading_port": ("Loading port",),
+    "destination": ("Destination", "Discharge port"),
+    "vessel_voyage": ("Vessel", "Vessel / Voyage"),
+    "etd": ("ETD",),
+    "eta": ("ETA Date",),
+    "obl": ("OBL",),
+    "hbl": ("HBL",),
+    "receipt": ("Receipt",),
+    "due_date": ("Due Date", "Payment Due Date", "Due"),
+}
+# Labels per header field on invoices of any other supplier.
 HEADER_LABELS = {
     "invoice_no": ("INVOICE NO", "Invoice Number", "Invoice #"),
     "original_file_no": ("FILE NO.", "File Number", "File #", "Reference No"),
@@ -239,12 +254,13 @@ def split_charge_lines(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
 def label_lines(docs: DataFrame, tags: DataFrame) -> DataFrame:
     """Charge lines read from labelled invoice text, in the stored-reply line layout.
 
-    Header fields repeat on every line. SRTS mail uses the SRTS line layout and its
-    fixed supplier and currency; other mail also reads pipe-separated charge tables and
-    the issuer line.
+    Header fields repeat on every line. SRTS mail uses the SRTS labels and line layout and
+    its fixed supplier and currency; other mail uses the wider set of labels and also reads
+    pipe-separated charge tables and the issuer line.
     """
     text = F.col("full_text")
-    header = {name: _field(text, labels) for name, labels in HEADER_LABELS.items()}
+    header = {name: F.when(F.col("supplier_type") == rules.SRTS, _field(text, SRTS_LABELS[name]))
+              .otherwise(_field(text, labels)) for name, labels in HEADER_LABELS.items()}
     issuer = _field(text, ISSUER_LABELS)
     rows = F.filter(F.transform(F.split(text, "\n"), lambda s, i: F.struct(i.alias("pos"), s.alias("row"))),
                     lambda s: s.row.rlike(PIPE_LINE))

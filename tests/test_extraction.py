@@ -8,6 +8,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from freightdesk.functions import parse_lenient
+from freightdesk.operators.extraction import label_lines
 from freightdesk.plans import jobs, model_calls
 
 FIELDS = ("invoice_no", "original_file_no", "hbl", "obl", "item", "quantity", "amount",
@@ -35,6 +36,16 @@ def test_label_extraction_agrees_with_stored_replies(spark, sf001):
     assert etd.count() >= 0.97 * n
 
 
+def test_each_supplier_type_has_its_own_labels(spark):
+    # A made-up invoice with a label of the SRTS layout and one that only other suppliers use.
+    text = "Invoice #: X9\nInvoice No: S1\nOrigin: Genoa\nFREIGHT 2 X USD 10.00/40HQ 20.00"
+    docs = spark.createDataFrame([(1, 0, text), (2, 0, text)],
+                                 "message_id long, attachment_idx int, full_text string")
+    tags = spark.createDataFrame([(1, "SRTS"), (2, "OTHER")], "message_id long, supplier_type string")
+    got = {r.message_id: (r.invoice_no, r.loading_port) for r in label_lines(docs, tags).collect()}
+    assert got == {1: ("S1", None), 2: ("X9", "Genoa")}
+
+
 def test_split_charge_round_trip(spark):
     # Made-up SRTS-style charge lines rendered from known values, then read back.
     lines = [("OCEAN FREIGHT", "4", "2,337.250", "40GP", "9,349.00"),
