@@ -3,13 +3,15 @@
 A page streams through the standard library's HTML parser. Its events become lines, one per
 block of text. Long lines with few tags are content, short lines full of links are not, so
 each line gets the ratio of its characters to its tags. A Gaussian kernel smooths the ratios,
-which keeps a short paragraph between long ones; lines above the threshold form clusters, and
-the heaviest cluster shows which part of the page holds the article. That part is returned
-whole, without blocks whose element or class says that they are menus, adverts or the like.
+which keeps an isolated notice apart from running text. The smallest element that holds all
+lines above the threshold is the article's, or the ``article`` or ``main`` element around it.
+It is returned whole, without blocks whose element or class says that they are menus, adverts
+or the like.
 """
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
@@ -44,7 +46,7 @@ class _Lines(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
+        self.lines: list[tuple[str, int, tuple[tuple[str, int], ...]]] = []
         self.open: list[tuple[str, int, bool]] = []  # tag, number, skipped
         self.text: list[str] = []
         self.tags, self.count = 0, 0
@@ -52,7 +54,7 @@ class _Lines(HTMLParser):
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.lines.append((text, self.tags, tuple(n for tag, n, _ in self.open if tag in HOLDERS)))
+            self.lines.append((text, self.tags, tuple((tag, n) for tag, n, _ in self.open if tag in HOLDERS)))
         self.text, self.tags = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -99,6 +101,14 @@ def _smooth(ratios: np.ndarray, sigma: float) -> np.ndarray:
     return np.convolve(ratios, kernel)[reach:reach + len(ratios)] / weight
 
 
+def _content(lines: list[tuple]) -> np.ndarray:
+    """Which lines are running text: long for their tags, and among others that are."""
+    ratios = np.array([len(line[0]) / max(1, line[1]) for line in lines])
+    smooth, least = _smooth(ratios, SIGMA), ratios.mean() / 2
+    found = (ratios >= least) & (smooth >= least)
+    return found if found.any() else smooth >= smooth.max()
+
+
 def main_text(html: str | None) -> str:
     """The article's text: its blocks in page order, joined by one space; empty if none."""
     parser = _Lines()
@@ -108,18 +118,10 @@ def main_text(html: str | None) -> str:
     lines = parser.lines
     if not lines:
         return ""
-    ratios = _smooth(np.array([len(text) / max(1, tags) for text, tags, _ in lines]), SIGMA)
-    content = ratios >= min(ratios.mean(), ratios.max())
-    ends = np.flatnonzero(np.diff(np.concatenate(([0], content.astype(np.int8), [0]))))
-    sizes = np.array([len(text) for text, _, _ in lines])
-    first, last = max(ends.reshape(-1, 2), key=lambda r: sizes[r[0]:r[1]].sum())
-    # The innermost element that holds at least half of the cluster's text is the article's.
-    held: dict[int, int] = {}
-    for text, _, holders in lines[first:last]:
-        for n in holders:
-            held[n] = held.get(n, 0) + len(text)
-    half = sizes[first:last].sum() / 2
-    holder = max((n for n, size in held.items() if size >= half), default=None)
+    content = [holders for (_, _, holders), long in zip(lines, _content(lines), strict=True) if long]
+    # Chains of elements, outermost first: what all have in common ends with the smallest one.
+    shared = os.path.commonprefix(content)
+    holder = next((e for tag in ("article", "main") for e in shared if e[0] == tag), shared[-1] if shared else None)
     return " ".join(text for text, _, holders in lines if holder is None or holder in holders)
 
 

@@ -185,6 +185,18 @@ def test_main_text():
     assert html_text.main_text(None) == html_text.main_text("<script>x</script>") == ""
 
 
+@pytest.mark.parametrize("page", [
+    "<article><h1>{0}</h1><section><p>{1}</p><p>{2}</p></section><section><p>{3}</p></section></article>",
+    "<article><div><h1>{0}</h1></div><div><div><p>{1}</p></div><div><p>{2}</p></div></div><div>{3}</div></article>",
+    "<div><h1>{0}</h1><div><p>{1}</p><p>{2}</p></div><div><p>{3}</p></div></div>",
+    "<main><h1>{0}</h1><div>{1}</div><ul><li>{2}</li></ul><div><div>{3}</div></div></main>"])
+def test_main_text_of_several_parts(page):
+    parts = ["A title", "The first part is the longest. " * 20, "Then a short one.", "The last part ends it. " * 15]
+    links = "<div><ul>" + "<li><a href='/'>Link</a></li>" * 9 + "</ul></div>"
+    html = f"<html><body>{links}{page.format(*parts)}{links}</body></html>"
+    assert html_text.main_text(html) == " ".join(" ".join(parts).split())
+
+
 def test_archives_round_trip(spark, tmp_path):
     html = [(1, "u", "<p>é</p>"), (2, None, None), (3, "v", "<p>é</p>"), (4, "w", ""), (5, "x", "y" * 3_000_000)]
     pages = warc.with_first_copies(spark.createDataFrame(html, "page_id long, url string, html string"))
