@@ -6,7 +6,8 @@ each line gets the ratio of its characters to its tags. A Gaussian kernel smooth
 which keeps an isolated notice apart from running text. The smallest element that holds all
 lines above the threshold is the article's, or the ``article`` or ``main`` element around it.
 It is returned whole, without blocks whose element or class says that they are menus, adverts
-or the like.
+or the like. Such a class word can also describe the layout of what surrounds the article
+("with-sidebar"), so elements that hold the article are never left out for it.
 """
 
 from __future__ import annotations
@@ -37,24 +38,29 @@ AROUND = frozenset("ad ads advert adverts advertisement advertising banner bread
                    "complementary contentinfo cookie cookies disqus footer header masthead menu modal nav navbar "
                    "navigation newsletter notice notices popup promo related replies share sharing sidebar "
                    "signup social sponsor sponsored subscribe toolbar widget".split())
+#: Elements that are never left out for such a word.
+KEPT = frozenset("html body main article".split())
 _MARKS = re.compile(r"[a-z]+")
 SIGMA = 1.5
 
 
 class _Lines(HTMLParser):
-    """Blocks of text, each with its number of tags and the elements that it lies in."""
+    """Blocks of text: each with its number of tags, the elements that can hold an article
+    around it, and the names of the elements around it that are marked by a word of AROUND.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, tuple[tuple[str, int], ...]]] = []
-        self.open: list[tuple[str, int, bool]] = []  # tag, number, skipped
+        self.lines: list[tuple[str, int, tuple[tuple[str, int], ...], tuple[str, ...]]] = []
+        self.open: list[tuple[str, int, bool, str]] = []  # tag, number, skipped, names if marked
         self.text: list[str] = []
         self.tags, self.count = 0, 0
 
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.lines.append((text, self.tags, tuple((tag, n) for tag, n, _ in self.open if tag in HOLDERS)))
+            self.lines.append((text, self.tags, tuple((tag, n) for tag, n, _, _ in self.open if tag in HOLDERS),
+                               tuple(marked for _, _, _, marked in self.open if marked)))
         self.text, self.tags = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -67,10 +73,11 @@ class _Lines(HTMLParser):
             self.open.pop()  # a paragraph ends where the next one starts
         self.count += 1
         skipped = bool(self.open) and self.open[-1][2] or tag in SKIPPED
-        if not skipped and attrs and tag not in ("html", "body"):
+        marked = ""
+        if not skipped and attrs and tag not in KEPT:
             named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
-            skipped = not AROUND.isdisjoint(_MARKS.findall(named))
-        self.open.append((tag, self.count, skipped))
+            marked = "" if AROUND.isdisjoint(_MARKS.findall(named)) else named
+        self.open.append((tag, self.count, skipped, marked))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -109,20 +116,42 @@ def _content(lines: list[tuple]) -> np.ndarray:
     return found if found.any() else smooth >= smooth.max()
 
 
+def _around_article(lines: list[tuple]) -> tuple[str, ...]:
+    """The names of the marked elements that hold the article; none if it lies outside of them.
+
+    An ``article`` or ``main`` outside of them is the article. Else most of the running text
+    decides. Comments can be longer than an article, so elements with such a word as a name
+    ("comments") give way to other running text, and those without any other name to any text.
+    """
+    sizes: dict[tuple[str, ...], int] = {}
+    for (text, _, holders, marked), long in zip(lines, _content(lines), strict=True):
+        if not marked and any(tag in ("article", "main") for tag, _ in holders):
+            return ()
+        sizes[marked] = sizes.get(marked, 0) + len(text) * bool(long)
+
+    def rank(marked: tuple[str, ...]) -> tuple[bool, bool, int]:
+        named = [names.split() for names in marked if not AROUND.isdisjoint(names.split())]
+        other = all(any(AROUND.isdisjoint(_MARKS.findall(name)) for name in names) for names in named)
+        return other, not named and sizes[marked] > 0, sizes[marked]
+
+    return max(sizes, key=rank)
+
+
 def main_text(html: str | None) -> str:
     """The article's text: its blocks in page order, joined by one space; empty if none."""
     parser = _Lines()
     parser.feed(html or "")
     parser.close()
     parser.end_line()
-    lines = parser.lines
-    if not lines:
+    if not parser.lines:
         return ""
-    content = [holders for (_, _, holders), long in zip(lines, _content(lines), strict=True) if long]
+    around = _around_article(parser.lines)
+    lines = [line for line in parser.lines if line[3] == around[:len(line[3])]]
+    content = [holders for (_, _, holders, _), long in zip(lines, _content(lines), strict=True) if long]
     # Chains of elements, outermost first: what all have in common ends with the smallest one.
     shared = os.path.commonprefix(content)
     holder = next((e for tag in ("article", "main") for e in shared if e[0] == tag), shared[-1] if shared else None)
-    return " ".join(text for text, _, holders in lines if holder is None or holder in holders)
+    return " ".join(text for text, _, holders, _ in lines if holder is None or holder in holders)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

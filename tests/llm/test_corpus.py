@@ -197,6 +197,26 @@ def test_main_text_of_several_parts(page):
     assert html_text.main_text(html) == " ".join(" ".join(parts).split())
 
 
+@pytest.mark.parametrize("page", [
+    "<main class='content with-sidebar'>{0}{1}</main>",
+    "<div class='page no-sidebar'>{0}{1}</div><div>(c) Example</div>",
+    "<div id='header-fixed'><div class='no-ads'><article class='post comments-open'>{0}</article>{1}</div></div>",
+    "<div class='post'><div class='has-banner'>{0}</div></div>{1}",
+    "<div class='post'>{0}</div>{1}"])
+def test_main_text_within_layout_classes(page):
+    article = "<h1>A title</h1><p>" + "The first part of the text. " * 9 + "</p><p>And the last part of it.</p>"
+    # A sidebar, and comments that are longer than the article.
+    others = "<div class='sidebar'>Other news</div><div id='comments'><p>" + "I don't agree. " * 50 + "</p></div>"
+    assert html_text.main_text(f"<html><body>{page.format(article, others)}</body></html>") == (
+        "A title " + "The first part of the text. " * 9 + "And the last part of it.")
+
+
+def test_main_text_leaves_out_adverts_longer_than_it():
+    advert = "<div class='ad'>An advert that is a good deal longer than the text.</div>"
+    assert html_text.main_text(f"{advert}<article><h1>Short</h1></article>") == "Short"
+    assert html_text.main_text(f"{advert}<p>Short</p>") == "Short"
+
+
 def test_archives_round_trip(spark, tmp_path):
     html = [(1, "u", "<p>é</p>"), (2, None, None), (3, "v", "<p>é</p>"), (4, "w", ""), (5, "x", "y" * 3_000_000)]
     pages = warc.with_first_copies(spark.createDataFrame(html, "page_id long, url string, html string"))
