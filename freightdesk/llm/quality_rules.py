@@ -6,7 +6,9 @@ with a cutoff, and the cutoffs are learned per stratum from labelled texts: goin
 mildest cutoff to stricter ones, a cutoff is safe while the exact binomial (Clopper-Pearson)
 upper bound on its rate of rejected good texts stays under the allowed rate. The first cutoff
 that isn't safe ends the walk, so the walk needs no correction of its own; the error is split
-evenly over all strata and rules (Bonferroni), so all bounds hold at once.
+evenly over all strata and rules (Bonferroni), so all bounds hold at once. A stratum is judged
+by its own labelled texts only. Where they are too few to prove a cutoff safe, only the fixed
+rules hold.
 """
 
 from __future__ import annotations
@@ -36,8 +38,6 @@ RULES = {
 GRID = tuple(range(100, 0, -1))
 #: Largest rate of good texts that a rule may reject, and the chance that any bound fails.
 REJECTED, ERROR = 0.05, 0.05
-#: Strata with fewer good labelled texts than this are judged together.
-STRATUM_TEXTS = 150
 
 _SYMBOL, _MARK, _CAPITAL, _LETTER = (np.zeros(256, bool) for _ in range(4))
 _SYMBOL[list(b"#*$%&|<>")] = True
@@ -156,7 +156,7 @@ def learn_cutoffs(measured: DataFrame, labels: DataFrame, stratum: str = "lang")
     """Cutoff of each rule per stratum, from all labelled texts that pass the fixed rules.
 
     ``measured`` has doc_id, measures and the stratum; ``labels`` has doc_id and quality (1 is
-    good). The stratum "" holds small strata and texts without one.
+    good). The stratum "" holds texts without one. Rules without a safe cutoff are left out.
     """
     marked = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     rows = (measured.where(~base_failed()).join(marked, "doc_id")
@@ -164,17 +164,9 @@ def learn_cutoffs(measured: DataFrame, labels: DataFrame, stratum: str = "lang")
                     F.explode(F.create_map(*[x for rule in RULES for x in (F.lit(rule), F.ceil(share(rule)))]))
                     .alias("rule", "share"))
             .groupBy("stratum", "quality", "rule", "share").count().collect())
-    size: dict[str, int] = {}
-    for r in rows:
-        if r["quality"] == 1 and r["rule"] == next(iter(RULES)):
-            size[r["stratum"]] = size.get(r["stratum"], 0) + r["count"]
     counts: dict[tuple[str, str, int], dict[int, int]] = {}
     for r in rows:
-        # The stratum "" is judged on all texts: its few own ones come from anywhere.
-        for name in {"", r["stratum"]}:
-            if name == "" or size.get(name, 0) >= STRATUM_TEXTS:
-                of = counts.setdefault((name, r["rule"], r["quality"]), {})
-                of[r["share"]] = of.get(r["share"], 0) + r["count"]
+        counts.setdefault((r["stratum"], r["rule"], r["quality"]), {})[r["share"]] = r["count"]
     strata = sorted({name for name, _, _ in counts})
     error = ERROR / max(1, len(strata) * len(RULES))
     found = {name: {rule: safe_cutoff(counts.get((name, rule, 1), {}), counts.get((name, rule, 0), {}), error)
@@ -186,14 +178,13 @@ def passes(cutoffs: dict[str, dict[str, int]], stratum: str = "lang") -> Column:
     """Whether a measured text passes the fixed rules and its stratum's learned ones."""
     def within(name: str) -> Column:
         ok = F.lit(True)
-        for rule, cutoff in cutoffs.get(name, {}).items():
+        for rule, cutoff in cutoffs[name].items():
             ok = ok & (share(rule) <= cutoff)
         return ok
 
-    learned = within("")
+    learned, name_of = F.lit(True), F.coalesce(F.col(stratum), F.lit(""))
     for name in cutoffs:
-        if name:
-            learned = F.when(F.col(stratum) == name, within(name)).otherwise(learned)
+        learned = F.when(name_of == name, within(name)).otherwise(learned)
     return ~base_failed() & learned
 
 

@@ -135,6 +135,18 @@ def test_binomial_bound_and_cutoffs():
     assert quality_rules.safe_cutoff({50: 500}, {40: 50}, 0.001) is None  # would reject good texts
 
 
+def test_each_language_has_its_own_cutoffs(spark):
+    r = random.Random(4)
+    text = lambda capitals: " ".join(w.upper() if i < capitals else w for i, w in enumerate(r.choices(WORDS, k=60)))
+    # German texts and those without a language have more capitals than bad English ones.
+    kinds = [("en", 1, 2, 400), ("en", 0, 30, 60), ("de", 1, 40, 3), ("de", None, 40, 20), (None, None, 40, 5)]
+    rows = [(lang, quality, text(capitals)) for lang, quality, capitals, n in kinds for _ in range(n)]
+    texts = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)],
+                                  "doc_id long, lang string, quality int, text string")
+    kept = quality_rules.rule_abiding(texts.drop("quality"), texts.select("doc_id", "quality")).collect()
+    assert Counter(x.lang for x in kept) == {"en": 400, "de": 23, None: 5}
+
+
 def test_classifiers_learn(spark):
     r = random.Random(2)
     clean = [" ".join(r.choices(WORDS, k=60)) for _ in range(80)]
