@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
+
 #: The most common words of English, German, French and Spanish, in lower case.
 ANCHORS = (
     "a", "an", "and", "are", "as", "at", "by", "for", "from", "in", "is", "it", "of", "on", "or", "that", "the",
@@ -92,20 +94,30 @@ def next_texts(docs: DataFrame, per_bucket: int = 4000) -> DataFrame:
             .select("doc_id", "text", "next_text"))
 
 
-def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
-    """(doc_a, doc_b, likeness) for fingerprints that are at least ``least`` alike.
+def near_duplicates(docs: DataFrame, least: float = 0.8) -> tuple[DataFrame, DataFrame]:
+    """Pairs of fingerprints that are at least ``least`` alike, and which rows have each.
 
-    Equal fingerprints are compared once, through the smallest doc_id that has them. Only
-    the rarest signatures of a set open a comparison, within reach of its size class.
+    The second table has (doc_id, representative) for every row of ``docs``: the smallest doc_id
+    with an equal fingerprint, which is null if none of them has an id. The first has
+    (doc_a, doc_b, likeness) for different fingerprints, named by their representatives. So
+    thousands of exact copies cost a row each, and are compared with others once. Only the first
+    signatures of a set open a comparison, within reach of its size class.
     """
-    sets = (docs.select("doc_id", signatures(F.col("text")).alias("found"))
-            .groupBy("found").agg(F.min("doc_id").alias("doc_id")).where("doc_id is not null"))
-    step = F.log(F.lit(1 / least)) if least < 1 else F.lit(1e-9)
-    band = F.floor(F.log(F.size("found").cast("double")) / step)
-    first = F.size("found") - F.ceil(F.size("found") * least).cast("int") + 1
+    found = signatures(F.col("text"))
+    rows = cut_lineage(docs.select("doc_id", found.alias("found"))
+                       .withColumn("digest", F.sha2(fingerprint(F.col("found")), 256)), "signatures")
+    sets = rows.groupBy("digest").agg(F.min("doc_id").alias("representative"))
+    # The key is computed anew on both sides, so that a join on a hot digest can be split.
+    key = F.concat("digest", F.lit("|")).alias("key")
+    members = rows.select("doc_id", key).join(sets.select("representative", key), "key").drop("key")
+    sets = (rows.where("doc_id is not null").groupBy("digest")
+            .agg(F.min_by("found", "doc_id").alias("found"), F.min("doc_id").alias("doc_id")))
+    near = least - 1e-9  # no pair is lost to rounding
+    band = F.floor(F.log(F.size("found").cast("double")) / F.log(F.lit(1 / near)))
+    first = F.size("found") - F.ceil(F.size("found") * near).cast("int") + 1
     keyed = sets.withColumn("band", band).withColumn("key", F.explode(F.slice("found", 1, first)))
     a = keyed.withColumn("band", F.explode(F.array(F.col("band") - 1, "band", F.col("band") + 1))).alias("a")
     pairs = (a.join(keyed.alias("b"), ["band", "key"]).where("a.doc_id < b.doc_id")
              .select(F.col("a.doc_id").alias("doc_a"), F.col("b.doc_id").alias("doc_b"),
-                     likeness(F.col("a.found"), F.col("b.found"), least).alias("likeness")))
-    return pairs.where(F.col("likeness") >= least).distinct()
+                     likeness(F.col("a.found"), F.col("b.found"), near).alias("likeness")))
+    return pairs.where(F.col("likeness") >= least).distinct(), members

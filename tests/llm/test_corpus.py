@@ -172,8 +172,30 @@ def test_next_texts_and_fingerprints(docs):
     got = spot_signatures.next_texts(docs, per_bucket=20).collect()
     assert {(r.doc_id if r.doc_id is not None else -2**63, r.text): r.next_text for r in got} == following
     assert len(got) == len(rows)
-    pairs = {(r.doc_a, r.doc_b) for r in spot_signatures.near_duplicates(docs).collect()}
-    assert all(a < b for a, b in pairs)
+
+
+@pytest.mark.parametrize("least", [0.8, 0.55])
+def test_near_duplicates_and_their_copies(spark, least):
+    r, texts = random.Random(5), []
+    for i in range(150):
+        chains = [f"the w{r.randrange(10**6)}" for _ in range(r.choice((1, 4, 5, 20, 31)))]
+        if i % 5:
+            chains = r.choice(texts).split(", ")
+            for _ in range(r.choice((0, 0, 1, 2, 4))):
+                chains[r.randrange(len(chains))] = f"the w{r.randrange(10**6)}"
+            chains = chains[r.choice((0, 0, 1)):] or chains
+        texts.append(", ".join(chains))
+    rows = [*enumerate(texts), *((1000 + i, texts[7]) for i in range(300)), (None, texts[7]), (None, "no id"), (3, "x")]
+    sets = [(doc, frozenset(text.split(", "))) for doc, text in rows]
+    smallest = {s: min((doc for doc, t in sets if s == t and doc is not None), default=None) for _, s in sets}
+    pairs, members = spot_signatures.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), least)
+    assert Counter(map(tuple, members.collect())) == Counter((doc, smallest[s]) for doc, s in sets)
+    named = [(doc, s) for s, doc in smallest.items() if doc is not None]
+    want = {(a, b): len(s & t) / len(s | t) for a, s in named for b, t in named
+            if a < b and len(s & t) / len(s | t) >= least}
+    got = pairs.collect()
+    assert {(x.doc_a, x.doc_b): x.likeness for x in got} == pytest.approx(want)
+    assert len(got) == len(want) > 20
 
 
 def test_urls(spark):
