@@ -288,6 +288,22 @@ def exact_links(docs: DataFrame, sets: DataFrame, families: DataFrame, width: in
     return texts.groupBy("root", "low", "high").applyInArrow(compare, "u long, v long")
 
 
+def linked_sets(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The shingle set of every row of ``docs`` (doc_id, text, row_key), and (set_id, least, root).
+
+    ``root`` is one set of the group that links lead to, ``least`` the smallest doc_id with the
+    set. Rows may share a ``row_key``. Sets without shingles are in no group.
+    """
+    rule = Threshold(percent)
+    sets = cut_lineage(shingle_sets(docs, width, rule), "shingle-sets")
+    families = components(candidate_links(sets))
+    links = components(exact_links(docs, sets, families, width, rule))
+    least = sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("least"))
+    roots = least.join(links.select(F.col("node").alias("set_id"), "root"), "set_id", "left")
+    return sets, cut_lineage(roots.select("set_id", "least", F.coalesce("root", "set_id").alias("root")),
+                             "set-roots")
+
+
 def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles and component_id for every row of ``docs`` (doc_id, text).
 
@@ -296,16 +312,9 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     their component is their own doc_id. Rows with equal texts share a component even if
     their doc_id is null or repeated; a component whose ids are all null has a null id.
     """
-    rule = Threshold(percent)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
                        F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("row_key"))
-    sets = cut_lineage(shingle_sets(docs, width, rule), "shingle-sets")
-    families = components(candidate_links(sets))
-    links = components(exact_links(docs, sets, families, width, rule))
-    least = sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("least"))
-    roots = least.join(links.select(F.col("node").alias("set_id"), "root"), "set_id", "left")
-    roots = cut_lineage(roots.select("set_id", "least", F.coalesce("root", "set_id").alias("root")),
-                        "set-roots")
+    sets, roots = linked_sets(docs, width, percent)
     lowest = roots.groupBy("root").agg(F.min("least").alias("component_id"))
     of_set = cut_lineage(roots.join(lowest, "root").select("set_id", "component_id"), "set-components")
     blank = sets.where("n_shingles = 0").select("doc_id", "n_shingles",
@@ -315,11 +324,18 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
 
 
 def one_per_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` without near copies: of each group the smallest doc_id stays.
+    """The rows of ``docs`` without near copies: of each group the row with the smallest doc_id.
 
-    Of rows that repeat a doc_id one stays, and rows without a doc_id all stay.
+    Groups are made of rows, not ids: rows that share a doc_id but hold unrelated texts all stay,
+    and a group without any doc_id keeps one row. Null and blank texts are copies of nothing.
     """
-    found = similar_texts(docs, width, percent)
-    kept = found.where("doc_id = component_id").select("doc_id").distinct()
-    return (docs.join(kept, "doc_id", "left_semi")
-            .dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null")))
+    row_key = F.xxhash64(F.col("doc_id").cast("long"), "text")
+    sets, roots = linked_sets(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
+                                          row_key.alias("row_key")), width, percent)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("first")
+    kept = (sets.where("n_shingles > 0").groupBy("set_id").agg(first).join(roots, "set_id")
+            .groupBy("root").agg(F.min("first").alias("first")).select("first.row_key"))
+    filled = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    rows = docs.where(filled).select(F.struct("*").alias("row"), row_key.alias("row_key"))
+    return (rows.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select("row.*")
+            .unionByName(docs.where(~filled)))

@@ -73,6 +73,16 @@ def test_join_finds_every_link(docs, width, percent):
     assert Counter(map(tuple, ngram_join.similar_texts(docs, width, percent).collect())) == want
 
 
+def test_one_row_of_each_group_stays(spark):
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(60)) for x in "abcd")
+    rows = [(1, a, "x"), (1, b, "x"), (2, b, "y"), (3, a + " more", "y"), (None, c, "z"), (None, c, "z"), (None, a, "z"),
+            (4, d, "x"), (4, d, "y"), (5, None, "x"), (5, " ", "x"), (None, "", "x")]
+    kept = ngram_join.one_per_group(spark.createDataFrame(rows, "doc_id long, text string, row_key string"))
+    assert kept.columns == ["doc_id", "text", "row_key"]
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter(
+        [(1, a), (1, b), (None, c), (4, d), (5, None), (5, " "), (None, "")])
+
+
 def test_join_of_no_rows(docs):
     assert ngram_join.similar_texts(docs.where("false")).count() == 0
 
