@@ -47,15 +47,20 @@ def _headers(first: str, fields: dict[str, object]) -> bytes:
     return _LINE.join(line.encode() for line in lines) + 2 * _LINE
 
 
-def record_bytes(page_id: int, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
-    """One record; with ``refers_to`` a revisit, which leaves the payload out."""
+def record_bytes(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None,
+                 place: str = "") -> bytes:
+    """One record; with ``refers_to`` a revisit, which leaves the payload out.
+
+    Without a ``page_id`` the record's id is made from its ``place``: the file and its number there.
+    """
     http = _headers("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8",
                                         "Content-Length": len(payload)})
     block = http if refers_to is not None else http + payload
     revisit = refers_to is not None
     return _headers("WARC/1.1", {
         "WARC-Type": "revisit" if revisit else "response",
-        "WARC-Record-ID": f"<urn:page:{page_id}>",
+        "WARC-Record-ID": f"<urn:page:{page_id}>" if page_id is not None else
+        f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, place)}>",
         "WARC-Target-URI": url,
         "WARC-Payload-Digest": f"sha1:{payload_digest(payload)}",
         "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest" if revisit else None,
@@ -94,7 +99,8 @@ def parse_record(raw: bytes, where: str) -> dict:
     revisit = fields["warc-type"] == "revisit"
     if not revisit and (len(payload) != size or payload_digest(payload) != digest):
         raise BadArchive(f"{where}: the payload doesn't match its length or digest")
-    page = lambda name: int(fields[name].removeprefix("<urn:page:").removesuffix(">"))
+    page = lambda name: None if fields[name].startswith("<urn:uuid:") else int(
+        fields[name].removeprefix("<urn:page:").removesuffix(">"))
     return {"page_id": page("warc-record-id"), "url": fields.get("warc-target-uri"),
             "payload": None if revisit else payload, "payload_bytes": size, "payload_digest": digest,
             "record_type": fields["warc-type"], "refers_to": page("warc-refers-to") if revisit else None}
@@ -145,25 +151,28 @@ def with_first_copies(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     """``pages`` with ``refers_to``: the smallest page_id with an equal payload, or null.
 
     Null for that page itself, for payloads under ``least_bytes`` and for rows without an id.
-    Only digests travel to find copies, and only repeated ones come back.
+    Only digests travel to find copies, and only repeated ones come back. Rows may share an id:
+    each is a copy by its own payload.
     """
-    digests = pages.select("page_id", F.sha1(F.coalesce("html", F.lit("")).cast("binary")).alias("digest"),
+    digest = F.sha1(F.coalesce("html", F.lit("")).cast("binary"))
+    digests = pages.select("page_id", digest.alias("digest"),
                            F.octet_length(F.coalesce("html", F.lit(""))).alias("size"))
     digests = digests.where((F.col("size") >= least_bytes) & F.col("page_id").isNotNull())
     first = (digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n"))
              .where("n > 1"))
     # The key is computed anew on both sides, so that a join on a hot digest can be split.
     key = F.concat("digest", F.lit("|")).alias("key")
-    copies = (digests.select("page_id", key).join(first.select(key, "refers_to"), "key")
-              .where("page_id > refers_to").groupBy("page_id").agg(F.min("refers_to").alias("refers_to")))
-    return pages.drop("refers_to").join(copies, "page_id", "left")
+    copies = (digests.select("page_id", "digest", key).join(first.select(key, "refers_to"), "key")
+              .where("page_id > refers_to").groupBy("page_id", "digest").agg(F.min("refers_to").alias("refers_to")))
+    rows = pages.drop("refers_to").select(F.struct("*").alias("row"), "page_id", digest.alias("digest"))
+    return rows.join(copies, ["page_id", "digest"], "left").select("row.*", "refers_to")
 
 
 def write_archives(pages: DataFrame, folder: str, dictionary: bytes = b"") -> DataFrame:
     """Write page_id, url, html and refers_to as records, a file per task; returns (path, records).
 
     ``folder`` is a URI or path that all executors reach. A null html is an empty payload.
-    Rows without a page_id can't be told apart and are refused.
+    A row without a page_id becomes a record with an id of its own, and is read back without one.
     """
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import zstandard
@@ -177,9 +186,8 @@ def write_archives(pages: DataFrame, folder: str, dictionary: bytes = b"") -> Da
             out.write(struct.pack("<II", DICTIONARY_FRAME, len(dictionary)) + dictionary)
             for batch in batches:
                 for page, url, html, refers_to in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                    if page is None:
-                        raise ValueError("a page without page_id can't be archived")
-                    out.write(packer.compress(record_bytes(page, url, (html or "").encode(), refers_to)))
+                    out.write(packer.compress(record_bytes(page, url, (html or "").encode(), refers_to,
+                                                         f"{part}/{count}")))
                     count += 1
         files.move(made, part)
         yield pa.record_batch({"path": [part], "records": pa.array([count], pa.int64())})

@@ -270,6 +270,14 @@ def test_archives_round_trip(spark, tmp_path):
         1: ("response", None, 9), 2: ("response", None, 0), 3: ("revisit", 1, 9), 4: ("revisit", 2, 0),
         5: ("response", None, 3_000_000)}
     assert bytes(back[1].payload).decode() == "<p>é</p>" and back[1].url == "u"
+    # Rows that share an id, and rows without one.
+    html = [(3, "a"), (7, "a"), (7, "b"), (7, "b"), (None, "a"), (None, "c"), (None, None)]
+    pages = warc.with_first_copies(spark.createDataFrame(html, "page_id long, html string").selectExpr("*", "'u' url"))
+    back = warc.read_archives(warc.write_archives(pages.select("page_id", "url", "html", "refers_to"),
+                                                  str(tmp_path / "ids")), str(tmp_path / "ids")).collect()
+    assert Counter((r.page_id, r.refers_to, r.payload and bytes(r.payload)) for r in back) == Counter(
+        [(3, None, b"a"), (7, 3, None), (7, None, b"b"), (7, None, b"b"), (None, None, b"a"), (None, None, b"c"),
+         (None, None, b"")])
     whole = open(files.first().path, "rb").read()
     with pytest.raises(warc.BadArchive):
         list(warc.read_archive(io.BytesIO(whole[:-9]), "cut"))
