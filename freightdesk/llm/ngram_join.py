@@ -1,4 +1,4 @@
-"""Similarity join on word n-grams: which texts share most of their shingles, exactly.
+"""Similarity join on word n-grams: which texts share most of their shingles.
 
 A text's set holds its distinct runs of ``width`` words. Two texts link when the Jaccard
 similarity of their sets reaches a threshold. The join is size-aware:
@@ -19,10 +19,10 @@ blocks of bounded size. Equal sets are one node from the start, so thousands of
 copies cost one row each.
 
 Below ``SEGMENTS_FROM`` percent a pair may differ in so many shingles that segments would hold
-too few to tell texts apart. There the lists of large sets are keyed by drawn subsets: each of
-``DRAWS`` keys takes ``DRAWN`` of the set's ``MINIMA`` minima under random orders. A pair at
-exactly 80 percent then has no key in common with a chance of about 1 in 100,000, a closer
-pair far more rarely.
+too few to tell texts apart. From there on the join is exact; below, the lists of large sets are keyed by drawn subsets: each of
+``DRAWS`` keys takes ``DRAWN`` of the set's ``MINIMA`` minima under random orders. By the binomial
+sum over the minima that agree, a pair at exactly 80 percent then has no key in common with a
+chance of 1.2e-7 (1 in 8 million), a pair at 85 percent with 1.7e-10.
 """
 
 from __future__ import annotations
@@ -46,7 +46,7 @@ BLOCK_SHINGLES = 2_000_000
 #: Size classes grow by this factor; both sets of a pair use the segments of the larger's class.
 CLASS_GROWTH = 1.5
 SEGMENTS_FROM = 88
-MINIMA, DRAWN, DRAWS = 64, 6, 72
+MINIMA, DRAWN, DRAWS = 128, 6, 108
 _random = np.random.default_rng(977)
 _ORDERS = _random.integers(1, 2**63, MINIMA, dtype=np.uint64) * 2 + 1
 _SUBSETS = np.stack([_random.choice(MINIMA, DRAWN, replace=False) for _ in range(DRAWS)])

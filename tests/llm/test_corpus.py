@@ -6,6 +6,7 @@ All texts and pages are made up for the tests.
 from __future__ import annotations
 
 import io
+import math
 import os
 import random
 import re
@@ -73,6 +74,13 @@ def test_join_finds_every_link(docs, width, percent):
     assert Counter(map(tuple, ngram_join.similar_texts(docs, width, percent).collect())) == want
 
 
+def test_drawn_keys_rarely_miss_a_link():
+    minima, drawn = ngram_join.MINIMA, ngram_join.DRAWN
+    missed = sum(math.comb(minima, n) * 0.8**n * 0.2**(minima - n)
+                 * (1 - math.comb(n, drawn) / math.comb(minima, drawn))**ngram_join.DRAWS for n in range(minima + 1))
+    assert missed == pytest.approx(1.2e-7, rel=0.05)
+
+
 def test_one_row_of_each_group_stays(spark):
     a, b, c, d = (" ".join(f"{x}{i}" for i in range(60)) for x in "abcd")
     rows = [(1, a, "x"), (1, b, "x"), (2, b, "y"), (3, a + " more", "y"), (None, c, "z"), (None, c, "z"), (None, a, "z"),
