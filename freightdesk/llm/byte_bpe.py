@@ -12,6 +12,7 @@ Decoding looks every id up in the table of token bytes, whose size is the vocabu
 from __future__ import annotations
 
 import base64
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -26,6 +27,10 @@ from .words import span_hashes, text_slices
 
 #: Splits a text into the runs that are merged separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space as the split pattern knows it, and what it never merges across: a run of white
+#: space without its last character (whole at the end of a text), and a word with that character.
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_PIECE = re.compile(f"[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]?[^{_SPACE}]+")
 BLOCK_BYTES = 8 << 20
 _BUCKETS_PER_TASK = 8
 
@@ -64,17 +69,27 @@ def decode(ids: np.ndarray, path: str) -> bytes:
     return _gather(flat, heads[ids], sizes[ids]).tobytes()
 
 
+def _pieces(text: bytes) -> np.ndarray:
+    """Where the words of a text with any white space begin, but for the first; and its end."""
+    sizes = [len(piece.encode()) for piece in _PIECE.findall(text.decode())]
+    return np.cumsum(sizes, dtype=np.int64)
+
+
 def _words(texts: pa.Array) -> Iterator[tuple[int, int, list[bytes], np.ndarray, np.ndarray]]:
     """Per block: first row, checksum, distinct words, and numbers and bounds of each text's words.
 
-    A text in which words can't be told apart safely (runs of white space) is one word.
+    Where white space comes in runs, all of a run but its last character is a word of its own.
     """
     for row, _, data, bounds in text_slices(texts, BLOCK_BYTES):
         raw, cuts = data.tobytes(), bounds.tolist()
         usual = np.array([is_usual(raw[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)])
         starts, ends, first = spaced_words(data, bounds)
         inside = np.repeat(usual, np.diff(first))
-        starts, ends = starts[inside], ends[inside]
+        others = [_pieces(raw[cuts[i]:cuts[i + 1]]) + cuts[i] for i in np.flatnonzero(~usual)]
+        starts = np.concatenate([starts[inside], *(x[:-1] for x in others)])
+        ends = np.concatenate([ends[inside], *(x[1:] for x in others)])
+        order = np.argsort(starts, kind="stable")
+        starts, ends = starts[order], ends[order]
         # What stands before a text's first white space is a word too.
         filled = bounds[:-1] < bounds[1:]
         heads = bounds[:-1][filled]

@@ -19,7 +19,8 @@ blocks of bounded size. Equal sets are one node from the start, so thousands of
 copies cost one row each.
 
 Below ``SEGMENTS_FROM`` percent a pair may differ in so many shingles that segments would hold
-too few to tell texts apart. From there on the join is exact; below, the lists of large sets are keyed by drawn subsets: each of
+too few to tell texts apart. From there on the join is exact; below, the
+lists of large sets are keyed by drawn subsets: each of
 ``DRAWS`` keys takes ``DRAWN`` of the set's ``MINIMA`` minima under random orders. By the binomial
 sum over the minima that agree, a pair at exactly 80 percent then has no key in common with a
 chance of 1.2e-7 (1 in 8 million), a pair at 85 percent with 1.7e-10.

@@ -83,8 +83,8 @@ def test_drawn_keys_rarely_miss_a_link():
 
 def test_one_row_of_each_group_stays(spark):
     a, b, c, d = (" ".join(f"{x}{i}" for i in range(60)) for x in "abcd")
-    rows = [(1, a, "x"), (1, b, "x"), (2, b, "y"), (3, a + " more", "y"), (None, c, "z"), (None, c, "z"), (None, a, "z"),
-            (4, d, "x"), (4, d, "y"), (5, None, "x"), (5, " ", "x"), (None, "", "x")]
+    rows = [(1, a, "x"), (1, b, "x"), (2, b, "y"), (3, a + " more", "y"), (None, c, "z"), (None, c, "z"),
+            (None, a, "z"), (4, d, "x"), (4, d, "y"), (5, None, "x"), (5, " ", "x"), (None, "", "x")]
     kept = ngram_join.one_per_group(spark.createDataFrame(rows, "doc_id long, text string, row_key string"))
     assert kept.columns == ["doc_id", "text", "row_key"]
     assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter(
@@ -122,6 +122,22 @@ def test_tokens_and_packing(spark, docs):
     assert packing.pack_documents(docs.where("false"), f"{folder}/byte_bpe_50k.json", 64).count() == 0
 
 
+def test_words_of_texts_with_any_white_space():
+    import pyarrow as pa
+    encoding = byte_bpe._encoding(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
+    r = random.Random(6)
+    parts = [*" \n\t\r\v\f\x1c\x85\xa0\u2003\u2028\u3000", "  ", "\n\n", " ", "\n", *WORDS[:9],
+             "it's", "'s", "é漢", "12", "?!", "\u200b"]
+    texts = ["".join(r.choices(parts, k=r.randrange(40))) for _ in range(3000)] + ["one two", "", " ", "a\n\nb  "]
+    for _, _, words, numbers, bounds in byte_bpe._words(pa.array(texts, pa.large_string())):
+        ids = [encoding.encode_ordinary(w.decode()) for w in words]
+        for text, a, b in zip(texts, bounds[:-1], bounds[1:], strict=True):
+            assert [i for n in numbers[a:b] for i in ids[n]] == encoding.encode_ordinary(text)
+    # Only distinct words are kept, whatever stands between them.
+    (_, _, words, _, _), = byte_bpe._words(pa.array(["the cargo\n\nof  the\tvessel \n" * 500], pa.large_string()))
+    assert len(words) < 12
+
+
 def test_packing_wastes_little():
     r = random.Random(1)
     counts = Counter(r.randint(1, 2048) for _ in range(20_000))
