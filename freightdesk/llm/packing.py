@@ -10,10 +10,8 @@ pieces of its length, so nothing but the histogram is ever gathered in one place
 
 from __future__ import annotations
 
-import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,24 +19,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
-from .spaced_words import SpacedWords
+from .spaced_words import tokenizer_words
 from .words import in_small_batches
 
 END_OF_TEXT = 1
 
 
-@lru_cache(maxsize=2)
-def _encoder(path: str) -> SpacedWords:
-    """Ids by the tokenizers library; words seen before in the task aren't encoded again."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    from tokenizers import Tokenizer
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-    pieces = [tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())]
-    return SpacedWords(lambda text: tokenizer.encode(text, add_special_tokens=False).ids,
-                       np.array([p[:1] in ("Ġ", "Ċ") for p in pieces]))
-
-
 def token_pieces(docs: DataFrame, tokenizer: str, length: int) -> DataFrame:
     """(doc_id, start, length, ids_crc32, doc_tokens, part, place) for pieces of each document.
 
@@ -46,7 +32,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int) -> DataFrame:
     number the pieces within a task. A null text is empty.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, names = _encoder(tokenizer), ("doc_id", "start", "length", "ids_crc32", "doc_tokens")
+        encoder, names = tokenizer_words(tokenizer), ("doc_id", "start", "length", "ids_crc32", "doc_tokens")
         for batch in batches:
             out: dict[str, list] = {name: [] for name in names}
             for doc, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text")),

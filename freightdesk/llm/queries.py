@@ -1,7 +1,7 @@
 """One function per operator that applies it to a folder's whole tables.
 
-Each takes a session and the folder that holds ``documents``, ``labels`` and ``pages`` as
-Parquet, and returns a DataFrame.
+Each takes a session and the folder that holds ``documents``, ``labels``, ``pages`` and
+``embeddings`` as Parquet, and returns a DataFrame.
 """
 
 from __future__ import annotations
@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from ..session import scratch_path
 from . import (
+    bin_slack,
     byte_bpe,
+    centroids,
     html_text,
     language_id,
     ngram_join,
@@ -21,6 +23,7 @@ from . import (
     quality_net,
     quality_rules,
     spot_signatures,
+    token_alignment,
     url_filters,
     warc,
 )
@@ -124,3 +127,26 @@ def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
     net = quality_net.fit_quality(docs.where(~held_out), _table(spark, folder, "labels"))
     return quality_net.score_quality(docs.withColumn("held_out", held_out), net) \
         .select("doc_id", "held_out", "score", "predicted")
+
+
+def tightly_packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in as few sequences of at most 1024 tokens as can be, a row per piece."""
+    return bin_slack.pack_tightly(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"),
+                                  length=1024, end_id=2)
+
+
+def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers meet in every document, with a digest of the groups."""
+    aligned = token_alignment.align_tokens(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"),
+                                           _tokenizer("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_groups") == 0, "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    return token_alignment.with_link_counts(aligned.withColumn("groups_sha256", digest).drop("groups"))
+
+
+def clustered_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight clusters of all usable vectors after ten rounds, with how tight they are."""
+    vectors = centroids.whole_vectors(_table(spark, folder, "embeddings"), "embedding", size=64, scale=1024)
+    order = F.sha2(F.concat(F.lit("3:"), F.col("vec_id").cast("string")).cast("binary"), 256)
+    start = centroids.first_centroids(vectors, "embedding", order, k=8)
+    found, ends = centroids.cluster_vectors(vectors, "vec_id", "embedding", start, rounds=10)
+    return centroids.with_inertia(found, ends)

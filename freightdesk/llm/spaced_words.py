@@ -9,8 +9,10 @@ white space, tabs, Unicode spaces) are encoded as they are.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,11 @@ def is_usual(text: bytes) -> bool:
     return not _UNUSUAL.search(text)
 
 
+def is_usual_after_space(text: bytes) -> bool:
+    """Whether a text that a space was put before can be put together from its spaced words."""
+    return len(text) > 1 and is_usual(text[1:])
+
+
 def spaced_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of every spaced word, and for each text (and the end) its first one."""
     starts = np.flatnonzero((data == 0x20) | (data == 0x0A))
@@ -39,9 +46,11 @@ def spaced_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
 class SpacedWords:
     """Encodes texts, remembering the ids of up to ``most`` words."""
 
-    def __init__(self, encode: Callable[[str], list[int]], opens: np.ndarray, most: int = 1_000_000):
+    def __init__(self, encode: Callable[[str], list[int]], opens: np.ndarray, most: int = 1_000_000,
+                 usual: Callable[[bytes], bool] = is_usual):
         #: opens: for each id, whether its bytes begin with a space or line break.
-        self.encode_text, self.opens, self.most = encode, opens, most
+        #: usual: whether a text can be put together from its spaced words.
+        self.encode_text, self.opens, self.most, self.usual = encode, opens, most, usual
         self.clear()
 
     def clear(self) -> None:
@@ -82,7 +91,7 @@ class SpacedWords:
         """The ids of each text; a null text has none."""
         for _, _, data, bounds in text_slices(texts, 4 << 20):  # fewer, larger lists of new words
             raw, cuts = data.tobytes(), bounds.tolist()
-            usual = np.array([is_usual(raw[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)])
+            usual = np.array([self.usual(raw[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)])
             starts, ends, first = spaced_words(data, bounds)
             chosen = np.repeat(usual, np.diff(first))
             starts, ends = starts[chosen], ends[chosen]
@@ -98,3 +107,19 @@ class SpacedWords:
                 lead = b if not usual[row] or mine.start == mine.stop else int(starts[mine.start])
                 alone = np.array(self.encode_text(raw[a:lead].decode()) if lead > a else [], np.uint32)
                 yield np.concatenate((alone, flat[sums[mine.start]:sums[mine.stop]])) if usual[row] else alone
+
+
+@lru_cache(maxsize=4)
+def tokenizer_words(path: str, led_by_space: bool = False) -> SpacedWords:
+    """Ids by the tokenizers library; words seen before in the task aren't encoded again.
+
+    ``led_by_space`` is for texts that a space was put before.
+    """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+    pieces = [tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())]
+    return SpacedWords(lambda text: tokenizer.encode(text, add_special_tokens=False).ids,
+                       np.array([p[:1] in ("Ġ", "Ċ") for p in pieces]),
+                       usual=is_usual_after_space if led_by_space else is_usual)
