@@ -3,12 +3,14 @@ All files, names and codes here are made up for the tests."""
 
 from __future__ import annotations
 
+import csv
 import os
 from decimal import Decimal
 
 from freightdesk.operators import documents, matching, ports
 from freightdesk.plans import enrich
 from freightdesk.sources.pdf import payload_decoder
+from freightdesk.sources import sheets
 from freightdesk.sources.sheets import read_csv_sheets, read_port_json
 from freightdesk.sources.tables import read_table
 
@@ -54,6 +56,43 @@ def test_csv_sheets_round_trip(spark):
         ("A, B", "Acme Trading", "Jan-row2"), ("BK2", None, "Jan-row3")}
 
 
+def test_sheet_files_come_back_unchanged(spark):
+    root = folder()
+    values = ["007", " outer ", 'say "x", ok', "two\r\nlines\nthree", "漢字", "x" * 200_000, " \t", "", '"']
+    headers = ["No", "", "Ref", "Ref", " Ref ", "a;b", "h", "i", "j"]
+    place = os.path.join(root, "one", "workbook=a%2Fb.xlsx", "sheet_idx=12", "sheet=__HIVE_DEFAULT_PARTITION__")
+    os.makedirs(place)
+    with open(os.path.join(place, "part-0.txt"), "w", encoding="utf-8", newline="") as file:
+        out = csv.writer(file, delimiter=";", lineterminator="\n")
+        out.writerow(headers)
+        file.write("\n\n")
+        out.writerows([values, values])
+    os.makedirs(os.path.join(root, "two", "book"))
+    for name, text in (("0_empty.csv", ""), ("1_header.csv", "A;B\n"), ("_SUCCESS", "A\n1\n"), ("notes.md", "A\n1\n")):
+        with open(os.path.join(root, "two", "book", name), "w") as file:
+            file.write(text)
+    one, two = os.path.join(root, "one"), os.path.join(root, "two")
+    got = sorted(map(tuple, sheets.load_sheet_files(spark, {"x": one, "y": two}, ";").collect()))
+    assert got == sorted(("x", "a/b.xlsx", 12, "", row, c, headers[c], value) for row in (4, 5)
+                         for c, value in enumerate(values) if value.strip())
+    with pytest.raises(sheets.NoSheets):
+        sheets.load_sheet_files(spark, {"y": two}, ";")
+
+
+def test_sheets_are_read_in_blocks(monkeypatch):
+    root = folder()
+    for name, rows in (("a.csv", 3), ("b.csv", 50), ("c.csv", 1), ("d.csv", 1)):
+        with open(os.path.join(root, name), "w") as file:
+            file.write("h,i\n" + "1,2\n" * rows)
+    monkeypatch.setattr(sheets, "BLOCK_CELLS", 7)
+    monkeypatch.setattr(sheets, "TASK_BYTES", 40)
+    reader = sheets.SheetReader(root, ",")
+    tasks = reader.partitions()
+    assert [[os.path.basename(p)[0] for p in t.paths] for t in tasks] == [["a"], ["b"], ["c", "d"]]
+    blocks = [b for t in tasks for b in reader.read(t)]
+    assert max(b.num_rows for b in blocks) == 7 and sum(b.num_rows for b in blocks) == 110
+
+
 def test_port_json_with_byte_order_mark(spark):
     path = os.path.join(folder(), "ports.json")
     with open(path, "w", encoding="utf-8-sig") as f:
