@@ -15,8 +15,9 @@ from pyspark.sql import types as T
 
 from .. import rules
 
-# Leading and trailing Unicode white space (Java regex with Unicode classes).
-_OUTER_WS = r"(?U)^\s+|\s+$"
+#: Every character that Unicode counts as white space.
+WHITE_SPACE = ("\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+               "\u2028\u2029\u202f\u205f\u3000")
 
 
 def col(c: Column | str) -> Column:
@@ -25,7 +26,7 @@ def col(c: Column | str) -> Column:
 
 def strip_ws(c: Column | str) -> Column:
     """Remove leading and trailing Unicode white space, including U+00A0 and U+3000."""
-    return F.regexp_replace(col(c), _OUTER_WS, "")
+    return F.btrim(col(c), F.lit(WHITE_SPACE))
 
 
 def clean_text(c: Column | str) -> Column:

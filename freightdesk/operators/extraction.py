@@ -203,15 +203,34 @@ SRTS_LINE = (r"^(.*?)\s+(\d+(?:\.\d+)?)\s+X USD\s+([0-9][0-9,]*(?:\.[0-9]+)?)"
 PIPE_LINE = r"^([^|]*)\|([^|]*)\|([^|]*)\|([^|]*)\|([^|]*)\|([^|]*)$"
 
 
-def _label_regex(labels: tuple[str, ...]) -> str:
-    import re
-    alts = "|".join(re.escape(x) for x in sorted(labels, key=len, reverse=True))
-    return r"(?im)^[ \t]*(?:" + alts + r")[ \t]*:[ \t]*(.*?)[ \t]*$"
+def _lines(text: Column) -> Column:
+    """The lines of a text, which any line break of Unicode ends."""
+    return F.split(text, r"\r\n|[\n\r\x{85}\x{2028}\x{2029}]")
 
 
-def _field(text: Column, labels) -> Column:
-    v = F.regexp_extract(text, _label_regex(labels), 1)
-    return F.when(v != "", v)
+def _labelled(text: Column, labels: dict[str, tuple[str, ...]]) -> Column:
+    """(field, value) of the lines 'label: value' in text order, for the labels of each field."""
+    fields = F.create_map(*[F.lit(x) for field, names in labels.items() for name in names
+                            for x in (name.lower(), field)])
+    pairs = F.transform(F.filter(_lines(text), lambda line: line.contains(":")), lambda line: F.struct(
+        F.try_element_at(fields, F.lower(F.btrim(F.substring_index(line, ":", 1), F.lit(" \t")))).alias("field"),
+        F.btrim(F.substring(line, F.instr(line, ":") + 1, F.length(line)), F.lit(" \t")).alias("value")))
+    return F.filter(pairs, lambda pair: pair.field.isNotNull())
+
+
+def _field(pairs: Column, name: str) -> Column:
+    """The value of the field's first line, NULL if there is none or it is empty."""
+    value = F.get(F.filter(pairs, lambda pair: pair.field == name), 0).value
+    return F.when(value != "", value)
+
+
+def _last_word(text: Column) -> Column:
+    """What follows the last white space."""
+    return F.element_at(F.split(text, r"\s"), -1)
+
+
+def _without_end(text: Column, end: Column) -> Column:
+    return strip_ws(F.left(text, F.length(text) - F.length(end)))
 
 
 def split_charge_lines(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -227,25 +246,20 @@ def split_charge_lines(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
          .select(*DOC_KEY, "line_no", "at.text_line", "at.line"))
     left = F.substring_index(F.col("line"), " X USD ", 1)
     right = F.expr("substring(line, length(substring_index(line, ' X USD ', 1)) + 8)")
-    left_s = strip_ws(left)
-    qty = F.regexp_extract(left_s, r"(\S+)$", 1)
-    item = strip_ws(F.regexp_replace(left_s, r"\S+$", ""))
-    right_s = strip_ws(right)
-    unit = F.regexp_extract(right_s, r"^([0-9,.]+)", 1)
-    after = F.expr("substring(__r, length(regexp_extract(__r, '^([0-9,.]+)', 1)) + 1)")
-    final = F.regexp_extract(right_s, r"(\S+)$", 1)
-    staged = c.select(*DOC_KEY, "line_no", *keep, left_s.alias("__l"), right_s.alias("__r"),
-                      qty.alias("__q"), item.alias("item"), unit.alias("__u"),
-                      final.alias("__a"))
-    ctype = F.when(F.col("__rest").startswith("/"), strip_ws(F.regexp_replace(
-        F.expr("substring(__rest, 2)"), r"\s+\S+$", "")))
+    parts = c.select(*DOC_KEY, "line_no", *keep, strip_ws(left).alias("__l"), strip_ws(right).alias("__r"))
+    parts = parts.select("*", _last_word(F.col("__l")).alias("__q"), _last_word(F.col("__r")).alias("__a"),
+                         F.regexp_extract("__r", "^([0-9,.]+)", 1).alias("__u"))
+    rest = F.substring("__r", F.length("__u") + 1, F.length("__r"))
+    # The amount ends the text behind the slash, unless nothing stands between them.
+    inside = F.substring("__r", F.length("__u") + 2, F.length("__r"))
+    container = F.when(F.length(inside) > F.length("__a"), _without_end(inside, F.col("__a"))).otherwise(inside)
     money = "decimal(18,4)"
-    out = staged.withColumn("__rest", after).select(
-        *DOC_KEY, F.col("line_no").cast("int"), *keep, "item",
+    out = parts.select(
+        *DOC_KEY, F.col("line_no").cast("int"), *keep, _without_end(F.col("__l"), F.col("__q")).alias("item"),
         F.when(F.col("__q").rlike(r"^\d+(\.\d+)?$"), F.col("__q").try_cast(money)).alias("quantity"),
         F.when(F.col("__u") != "", F.replace("__u", F.lit(","), F.lit("")).try_cast(money))
         .alias("unit_price"),
-        F.when(F.col("__rest").startswith("/"), ctype).alias("container_type"),
+        F.when(rest.startswith("/"), container).alias("container_type"),
         F.replace("__a", F.lit(","), F.lit("")).try_cast(money).alias("amount"))
     return out.where(F.col("quantity").isNotNull() & F.col("unit_price").isNotNull()
                      & F.col("amount").isNotNull())
@@ -259,14 +273,14 @@ def label_lines(docs: DataFrame, tags: DataFrame) -> DataFrame:
     pipe-separated charge tables and the issuer line.
     """
     text = F.col("full_text")
-    header = {name: F.when(F.col("supplier_type") == rules.SRTS, _field(text, SRTS_LABELS[name]))
-              .otherwise(_field(text, labels)) for name, labels in HEADER_LABELS.items()}
-    issuer = _field(text, ISSUER_LABELS)
+    labels = F.when(F.col("supplier_type") == rules.SRTS, _labelled(text, SRTS_LABELS)).otherwise(
+        _labelled(text, {**HEADER_LABELS, "issuer": ISSUER_LABELS}))
     rows = F.filter(F.transform(F.split(text, "\n"), lambda s, i: F.struct(i.alias("pos"), s.alias("row"))),
                     lambda s: s.row.rlike(PIPE_LINE))
-    d = docs.join(tags, "message_id", "left").select(
-        *DOC_KEY, "supplier_type", text, *[v.alias(k) for k, v in header.items()],
-        issuer.alias("issuer"), rows.alias("pipe_rows"))
+    read = docs.join(tags, "message_id", "left").select(
+        *DOC_KEY, "supplier_type", labels.alias("labels"), rows.alias("pipe_rows"))
+    d = read.select(*DOC_KEY, "supplier_type", "pipe_rows",
+                    *[_field(F.col("labels"), name).alias(name) for name in (*HEADER_LABELS, "issuer")])
     srts = (split_charge_lines(docs.select(*DOC_KEY, "full_text"), keep=("text_line",))
             .select(*DOC_KEY, F.col("text_line").alias("pos"), "item",
                     F.col("quantity").cast("string").alias("quantity"),
@@ -282,7 +296,7 @@ def label_lines(docs: DataFrame, tags: DataFrame) -> DataFrame:
                           "currency"))])
              .where(F.lower("item") != "item"))
     both = srts.unionByName(piped)
-    lines = both.join(d.drop("full_text", "pipe_rows"), list(DOC_KEY), "inner")
+    lines = both.join(d.drop("pipe_rows"), list(DOC_KEY), "inner")
     srts_mail = F.col("supplier_type") == rules.SRTS
     # Line order within one document: a window over that document's lines only.
     w = F.row_number().over(Window.partitionBy(*DOC_KEY).orderBy("pos")) - 1

@@ -231,7 +231,8 @@ def conform_ledger(df: DataFrame, variants: dict = HEADER_VARIANTS) -> DataFrame
     Besides the listed variants, a header counts as a ledger column if it has the same letters
     and digits in any case (``Loading Port``, ``UNIT PRICE``). The choice is by which column
     exists, not by which value is blank: a present but blank preferred column wins over a
-    filled variant.
+    filled variant. FILENO is the invoice's own number (``fileno``); it also stands in for the
+    forwarder's file number where a ledger has no column for that.
     """
     present = set(df.columns)
     squeezed = {_letters(f.name): f.name for f in CHARGE_LEDGER.fields if f.name not in variants}
@@ -239,7 +240,7 @@ def conform_ledger(df: DataFrame, variants: dict = HEADER_VARIANTS) -> DataFrame
     others = {c: squeezed.get(_letters(c), c) for c in df.columns if c not in listed}
     df = df.withColumnsRenamed({c: name for c, name in others.items() if name not in present})
     taken = set()
-    out = []
+    out = [F.col("FILENO").alias("fileno")] if "FILENO" in present else []
     for canonical, names in variants.items():
         chosen = next((n for n in names if n in present), None)
         if chosen:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from freightdesk.functions import strip_ws
 from freightdesk.operators import archive, extraction, reports
 from freightdesk.plans import enrich, jobs
 from freightdesk.sources.sheets import read_csv_sheets
@@ -57,6 +58,31 @@ def test_long_container_text_and_late_table_rows(spark):
     assert [r["item"] for r in lines] == ["FEE", "FREIGHT"]
 
 
+def test_odd_labels_and_charge_lines(spark):
+    text = ("invoice no :\tA 1 \r\nInvoice Number: B2\nDATE\u2028Port of Loading:  \nPOL: Ningbo\n  Carrier\t: x: y\n"
+            "FEE 1.5 X USD 1,250.00/ 20.00\n 2 X USD 10 20\nA  B 3 X USD 7.5/40 HQ  high 22.5\nNONE X USD 5 5\n"
+            "C 1 X USD 5/40HQ\n")
+    docs = spark.createDataFrame([(1, 0, text)], f"{KEY}, full_text string")
+    got = extraction.split_charge_lines(docs).orderBy("line_no").collect()
+    assert [(r.line_no, r["item"], float(r.quantity), float(r.unit_price), r.container_type, float(r.amount))
+            for r in got] == [(0, "FEE", 1.5, 1250, "", 20), (1, "", 2, 10, None, 20), (2, "A  B", 3, 7.5, "40 HQ  high", 22.5)]
+    tags = spark.createDataFrame([(1, "OTHER")], "message_id long, supplier_type string")
+    row = extraction.label_lines(docs, tags).first()
+    # The first label of a field counts, even without a value.
+    assert (row.invoice_no, row.loading_port, row.carrier, row.invoice_date) == ("A 1", None, "x: y", None)
+
+
+def test_time_follows_text_length(spark):
+    """Long runs of blanks and characters, where a search from every position would take hours."""
+    blanks = " " * (1 << 20)
+    text = f"DATE: a{blanks}b\nFREIGHT{blanks}a 2 X USD 10.00/4{blanks}0 20.00\n{blanks}x\n" + "y" * (1 << 20)
+    docs = spark.createDataFrame([(1, 0, text)], f"{KEY}, full_text string")
+    tags = spark.createDataFrame([(1, "OTHER")], "message_id long, supplier_type string")
+    row = extraction.label_lines(docs, tags).first()
+    assert (row["item"], row.container_type, row.invoice_date) == (f"FREIGHT{blanks}a", f"4{blanks}0", f"a{blanks}b")
+    assert spark.range(1).select(F.length(strip_ws(F.lit(f" x{blanks}x\u3000")))).first()[0] == len(blanks) + 2
+
+
 def test_booking_report_can_be_written_as_a_table(spark, sf001, tmp_path):
     report = jobs.booking_report(spark, sf001)
     report.write.parquet(str(tmp_path / "report"))

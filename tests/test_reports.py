@@ -7,8 +7,9 @@ import glob
 import os
 
 from freightdesk.operators import reports
+from freightdesk.operators.ledger import conform_ledger
 from freightdesk.plans import jobs
-from freightdesk.sources.tables import read_table
+from freightdesk.sources.tables import CHARGE_LEDGER, read_table
 
 from .builders import cells, folder, ledger_row, write
 
@@ -80,7 +81,6 @@ def test_generate_reports_writes_both(spark):
 
 
 def test_conform_header_variants(spark):
-    from freightdesk.operators.ledger import conform_ledger
     df = spark.createDataFrame([("F1", "B1", "2024-01-01", "Freight", "x")],
                                "`File No` string, `Booking No.` string, Date string, "
                                "Description string, other string")
@@ -88,3 +88,18 @@ def test_conform_header_variants(spark):
     assert set(got.columns) == {"file_no", "booking_no", "invoice_date", "item", "other"}
     r = got.first()
     assert (r.file_no, r.booking_no, r.invoice_date, r.item) == ("F1", "B1", "2024-01-01", "Freight")
+
+
+def test_all_headers_of_a_written_ledger_are_known(spark):
+    headers = ("NO", "File Name", "FILENO", "File No", "DATE", "Carrier", "Vessel/Voyage", "Loading Port",
+               "Loading Port Code", "Destination", "Destination Code", "ETD", "ETA", "Receipt", "OBL", "HBL", "MBL",
+               "Item", "Quantity", "Unit Price", "Container Type", "Amount", "Booking No", "Supplier Name", "Due Date",
+               "Currency")
+    written = spark.createDataFrame([headers], ", ".join(f"`{h}` string" for h in headers))
+    got = conform_ledger(written)
+    ours = {f.name for f in CHARGE_LEDGER.fields} - {"line_id", "run_id", "run_date"}
+    assert set(got.columns) == ours | {"NO"}
+    row = got.first()
+    assert (row.fileno, row.file_no, row.invoice_date, row.vessel_voyage) == ("FILENO", "File No", "DATE", "Vessel/Voyage")
+    alone = conform_ledger(written.drop("File No")).first()
+    assert (alone.fileno, alone.file_no) == ("FILENO", "FILENO")
