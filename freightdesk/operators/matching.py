@@ -13,9 +13,9 @@ subsets (bounded by the row's width), lines emit their key subsets (at most seve
 both meet in one equi-join on the subset, aggregated before the join. The first matching
 row is the minimum of the first rows of the single keys.
 
-Rate match. Lines are reduced to distinct (carrier, POL, POD, ETD) keys before the
-interval join with the rates, so a busy lane costs one probe per key and day, not per
-line; the first qualifying rate per key is a partial ``min`` aggregate.
+Rate match. Lines are reduced to distinct (carrier, POL, POD, ETD) keys, so a busy lane
+costs one probe per day, not per line. Validity periods are cut into blocks of days (see
+``periods``) that keep only their first rate; a departure date finds its blocks by equality.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 
 from .. import rules
 from ..functions import carrier_code, clean_text, container_type_rates, norm_key
+from ..session import cut_lineage
+from .periods import day_blocks, period_blocks
 
 BOOKING_ROW = ("workbook", "sheet_idx", "row_no")
 
@@ -172,18 +174,23 @@ def rate_keys(ledger: DataFrame, container=container_type_rates) -> DataFrame:
 
 def first_rates(keys: DataFrame, rates: DataFrame) -> DataFrame:
     """First qualifying rate row per distinct (carrier, POL, POD, ETD) key."""
+    lane = ["carrier_code", "pol_code", "pod_code"]
     probe = (keys.where(F.col("carrier_code").isNotNull() & F.col("pol_code").isNotNull()
                         & F.col("pod_code").isNotNull() & F.col("etd").isNotNull())
-             .select("carrier_code", "pol_code", "pod_code", "etd").distinct())
-    r = rates.alias("r")
-    cond = [probe["carrier_code"] == r["carrier_code"], probe["pol_code"] == r["pol_code"],
-            F.instr(r["pod"], probe["pod_code"]) > 0,
-            probe["etd"].between(r["effective"], r["expiry"])]
-    chosen = F.struct(r["workbook"], r["sheet_idx"], r["row_no"],
-                      r["price_20gp"], r["price_40gp"], r["price_40hq"])
-    return (probe.join(r, cond, "inner")
-            .groupBy(probe["carrier_code"], probe["pol_code"], probe["pod_code"], probe["etd"])
-            .agg(F.min(chosen).alias("rate")))
+             .select(*lane, "etd").distinct())
+    row = F.struct("workbook", "sheet_idx", "row_no", "price_20gp", "price_40gp", "price_40hq")
+    # Written once, since the ports are read before the periods.
+    periods = cut_lineage(rates.groupBy("carrier_code", "pol_code", "pod", "effective", "expiry")
+                          .agg(F.min(row).alias("rate")), "rate-periods")
+    # A rate may list several ports of discharge in one text, which is compared once per text.
+    texts = periods.select("carrier_code", "pol_code", "pod").distinct()
+    listed = (probe.select(*lane).distinct().join(texts, ["carrier_code", "pol_code"])
+              .where(F.instr("pod", F.col("pod_code")) > 0))
+    index = (periods.join(listed, ["carrier_code", "pol_code", "pod"])
+             .select(*lane, F.explode(period_blocks(F.col("effective"), F.col("expiry"))).alias("block"), "rate")
+             .groupBy(*lane, "block").agg(F.min("rate").alias("rate")))
+    return (probe.select("*", F.explode(day_blocks(F.col("etd"))).alias("block")).join(index, [*lane, "block"])
+            .groupBy(*lane, "etd").agg(F.min("rate").alias("rate")))
 
 
 def match_rates(ledger: DataFrame, rates: DataFrame, price_columns: dict,

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from .. import rules
 from ..functions import carrier_code, norm_key, strip_ws, with_dates, with_money
+from ..session import cut_lineage
+from .periods import day_blocks, period_blocks
 
 ROW_KEY = ("workbook", "sheet_idx", "row_no")
 
@@ -266,39 +268,36 @@ def rate_card_coverage(now: DataFrame, own: DataFrame, priced_now: DataFrame, pr
 def rate_card_overlaps(rates: DataFrame) -> DataFrame:
     """Rate rows whose validity overlaps another row of the same carrier and lane.
 
-    Two rows overlap when their closed validity ranges share a day. Rows are first reduced to distinct validity periods per lane, with their count and
-    earliest row, so the pairing runs over periods, not rows: a lane with many identical
-    rows costs no more than one with a few.
+    Two rows overlap when their closed validity ranges share a day. Rows are first reduced to the
+    distinct periods of a lane. A period overlaps those that begin within it after its first day,
+    and those that hold its first day. Both are counted over blocks of days (see ``periods``), so
+    no two periods are ever paired.
     """
-    order = F.struct(*ROW_KEY)
+    lane = ["cc", "pol", "pod"]
     # A row whose effective date is after its expiry has an empty validity range: it
     # intersects nothing (and can never price a line), so it takes no part.
-    lanes = (rates.where(F.col("carrier").isNotNull() & F.col("pol").isNotNull()
-                         & F.col("pod").isNotNull() & (F.col("effective") <= F.col("expiry")))
-             .select(*ROW_KEY, carrier_code("carrier").alias("cc"), "pol", "pod",
-                     "effective", "expiry", order.alias("ord")))
-    lane = ["cc", "pol", "pod"]
-    periods = (lanes.groupBy(*lane, "effective", "expiry")
+    rows = cut_lineage(rates.where(F.col("carrier").isNotNull() & F.col("pol").isNotNull()
+                                   & F.col("pod").isNotNull() & (F.col("effective") <= F.col("expiry")))
+                       .select(*ROW_KEY, carrier_code("carrier").alias("cc"), "pol", "pod", "effective", "expiry",
+                               F.struct(*ROW_KEY).alias("ord")), "rate-rows")
+    periods = (rows.groupBy(*lane, "effective", "expiry")
                .agg(F.count("*").alias("n"), F.min("ord").alias("first")))
-    a, b = periods.alias("a"), periods.alias("b")
-    cond = [F.col(f"a.{k}") == F.col(f"b.{k}") for k in lane]
-    cond += [F.col("a.effective") <= F.col("b.expiry"), F.col("b.effective") <= F.col("a.expiry")]
-    same = ((F.col("a.effective") == F.col("b.effective"))
-            & (F.col("a.expiry") == F.col("b.expiry")))
-    reach = (a.join(b, cond, "inner")
-             .groupBy(*[F.col(f"a.{k}").alias(k) for k in lane],
-                      F.col("a.effective").alias("effective"), F.col("a.expiry").alias("expiry"))
-             .agg(F.sum("b.n").alias("reach"),
-                  F.max(same.cast("int")).alias("self"),
-                  F.min(F.when(~same, F.col("b.first"))).alias("first_other"),
-                  F.min(F.when(same, F.col("b.first"))).alias("first_same")))
-    rows = lanes.join(reach, [*lane, "effective", "expiry"], "inner")
-    overlaps = F.col("reach") - F.col("self")
-    shadowed = ((F.col("first_other") < F.col("ord"))
-                | ((F.col("self") == 1) & (F.col("first_same") < F.col("ord"))))
-    return (rows.select(*ROW_KEY, overlaps.cast("bigint").alias("overlaps"),
-                        F.coalesce(shadowed, F.lit(False)).alias("shadowed"))
-            .where(F.col("overlaps") > 0))
+    first, last = F.col("effective"), F.col("expiry")
+
+    def places(beginning: Column, holding: Column) -> Column:
+        """Blocks of first days are even numbers, blocks of whole periods odd ones."""
+        return F.explode(F.concat(F.transform(beginning, lambda b: b * 2),
+                                  F.transform(holding, lambda b: b * 2 + 1))).alias("place")
+
+    held = (periods.select(*lane, places(day_blocks(first), period_blocks(first, last)), "n", "first")
+            .groupBy(*lane, "place").agg(F.sum("n").alias("n"), F.min("first").alias("first")))
+    asked = periods.select(*lane, "effective", "expiry",
+                           places(period_blocks(F.date_add(first, 1), last), day_blocks(first)))
+    reach = (asked.join(held, [*lane, "place"]).groupBy(*lane, "effective", "expiry")
+             .agg(F.sum("n").alias("n"), F.min("first").alias("first")))
+    # A row is among those its period overlaps.
+    return (rows.join(reach, [*lane, "effective", "expiry"]).where(F.col("n") > 1)
+            .select(*ROW_KEY, (F.col("n") - 1).alias("overlaps"), (F.col("first") < F.col("ord")).alias("shadowed")))
 
 
 def rates_for_matching(rates: DataFrame) -> DataFrame:
