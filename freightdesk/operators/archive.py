@@ -22,9 +22,9 @@ def pair_bills_of_lading(routes: DataFrame, headers: DataFrame) -> DataFrame:
     BL documents are those labelled BL, plus UNKNOWN ones that yielded no invoice.
     BLs in a message with no extracted invoice are not archived.
     """
-    unknown_bl = (routes.where(F.col("doc_type") == rules.UNKNOWN)
-                  .join(headers.select(*DOC_KEY), list(DOC_KEY), "left_anti"))
-    bls = routes.where(F.col("doc_type") == rules.BL).unionByName(unknown_bl).select(*DOC_KEY)
+    extracted = headers.select(*DOC_KEY, F.lit(True).alias("extracted"))
+    bls = (routes.where(F.col("doc_type").isin(rules.BL, rules.UNKNOWN)).join(extracted, list(DOC_KEY), "left")
+           .where((F.col("doc_type") == rules.BL) | F.col("extracted").isNull()).select(*DOC_KEY))
     first = headers.groupBy("message_id").agg(
         F.min(F.struct("attachment_idx", "hbl")).alias("f"))
     return bls.join(first, "message_id", "inner").select(

@@ -9,7 +9,7 @@ so the counts and the numbering read the same partitioning even after a retry.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
@@ -33,3 +33,20 @@ def with_ordinal(df: DataFrame, order: list[str], name: str = "ordinal",
     numbered = tagged.join(F.broadcast(offsets), "__part")
     return (numbered.withColumn(name, F.col("__offset") + F.col("__local") + 1)
             .drop("__part", "__local", "__offset"))
+
+
+def with_running_total(df: DataFrame, order: list[str], size: str, name: str = "before",
+                       partitions: int | None = None) -> DataFrame:
+    """``df`` plus the sum of ``size`` over all rows before it by ``order`` (keys must be unique)."""
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tagged = cut_lineage(df.repartitionByRange(n, *order).withColumn("__part", F.spark_partition_id()), "running-total")
+
+    def before(size: str, window) -> Column:
+        return F.coalesce(F.sum(size).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    # One row per partition, as in ``with_ordinal``.
+    offsets = (tagged.groupBy("__part").agg(F.sum(size).alias("__size"))
+               .select("__part", before("__size", Window.orderBy("__part")).alias("__offset")))
+    return (tagged.join(F.broadcast(offsets), "__part")
+            .withColumn(name, F.col("__offset") + before(size, Window.partitionBy("__part").orderBy(*order)))
+            .drop("__part", "__offset"))

@@ -14,6 +14,7 @@ from .. import rules
 from ..functions import as_date_text
 from ..functions.money import BLANK
 from .ledger import prepare_ledger
+from .ordering import with_running_total
 
 S = "string"
 
@@ -41,6 +42,10 @@ BILL_HEADERS = (
     "*UnitAmount", "*AccountCode", "*TaxType", "TaxAmount", "TrackingName1",
     "TrackingOption1", "TrackingName2", "TrackingOption2", "Currency",
 )
+# What makes lines one accounting bill.
+BILL_KEY = ("*ContactName", "*InvoiceNumber", "Currency")
+# Lines that one import file holds at most.
+MOST_IMPORT_LINES = 100_000
 
 
 def booking_report_rows(ledger: DataFrame, matched: DataFrame | None,
@@ -80,9 +85,10 @@ def booking_report(ledger: DataFrame, matched: DataFrame | None) -> DataFrame:
     return rows.toDF(*unique_names(BOOKING_REPORT_HEADERS))
 
 
-def accounting_bill_rows(ledger: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def accounting_bill_rows(ledger: DataFrame, keep: tuple[str, ...] = (), srts_days: int = rules.SRTS_DUE_DAYS,
+                         default_days: int = rules.DEFAULT_DUE_DAYS) -> DataFrame:
     """The 26 bill values per line, under internal names, in import order."""
-    t = prepare_ledger(ledger)
+    t = prepare_ledger(ledger, srts_days, default_days)
     unit = F.when(F.col("bill_unit_price") > 0, F.col("bill_unit_price"))
     # A quantity that nobody typed and no rule fills stays blank; 0 would void the bill.
     untyped = (F.col("quantity_status") == BLANK) & (F.col("bill_quantity") == 0)
@@ -96,13 +102,34 @@ def accounting_bill_rows(ledger: DataFrame, keep: tuple[str, ...] = ()) -> DataF
     return t.select("line_id", *keep, *[v.alias(f"b{i:02d}") for i, v in enumerate(values)])
 
 
-def accounting_bills(ledger: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def accounting_bills(ledger: DataFrame, keep: tuple[str, ...] = (), srts_days: int = rules.SRTS_DUE_DAYS,
+                     default_days: int = rules.DEFAULT_DUE_DAYS) -> DataFrame:
     """One row per ledger line under the 26 import headers (plus ``keep`` ledger columns
-    in front, e.g. ``run_id`` to write one import file per run)."""
-    rows = accounting_bill_rows(ledger, keep).drop("line_id")
+    in front, e.g. ``run_id`` to write import files per run).
+
+    ``srts_days`` and ``default_days`` are the payment terms, as in ``due_dates``.
+    """
+    rows = accounting_bill_rows(ledger, keep, srts_days, default_days).drop("line_id")
     return rows.toDF(*keep, *BILL_HEADERS)
 
 
+def with_import_file(bills: DataFrame, most_lines: int = MOST_IMPORT_LINES) -> DataFrame:
+    """``bills`` (with ``run_id``) plus ``file_no``, which deals each run's bills to import files.
+
+    A bill is what one contact invoices under one number and currency. It stays whole, and no file
+    has more than ``most_lines`` lines, apart from a single bill that does.
+    """
+    bill = F.to_json(F.struct("run_id", *[F.col(f"`{name}`") for name in BILL_KEY]))
+    keyed = bills.withColumn("__bill", bill)
+    sizes = with_running_total(keyed.groupBy("run_id", "__bill").agg(F.count("*").alias("__lines")),
+                               ["run_id", "__bill"], "__lines", "__before")
+    # Bills of up to half a file share the file that their first line falls into; others have their own.
+    half = max(1, most_lines // 2)
+    shared = F.floor(F.col("__before") / half) * 2
+    file_no = F.when(F.col("__lines") <= half, shared).otherwise(F.col("__before") * 2 + 1)
+    return keyed.join(sizes.select("__bill", file_no.cast("long").alias("file_no")), "__bill").drop("__bill")
+
+
 def booking_report_for_runs(ledger: DataFrame, matched: DataFrame | None) -> DataFrame:
     """The booking report with ``run_id`` in front, for one output file per run."""
     rows = booking_report_rows(ledger, matched, keep=("run_id",)).drop("line_id")
@@ -110,24 +137,24 @@ def booking_report_for_runs(ledger: DataFrame, matched: DataFrame | None) -> Dat
 
 
 def write_csv(df: DataFrame, path: str, byte_order_mark: bool = True,
-              per: str | None = None) -> str:
+              per: tuple[str, ...] = ()) -> str:
     """Write ``df`` as CSV import files with a header row; return the output folder.
 
-    With ``per`` (a column such as ``run_id``) every value gets its own single import
-    file, under ``per=value/``, and all values are written in parallel; the column
-    itself is not written. Without it the whole input becomes one file, written by one
-    task, which suits a ledger of one run. Empty strings stay empty, quotes are doubled,
+    With ``per`` (columns such as ``run_id``) every combination of their values gets its own single
+    file, under ``run_id=value/``, and all are written in parallel; the columns themselves are not
+    written. Without it the whole input becomes one file, written by one task, which suits a ledger
+    of one run. Empty strings stay empty, quotes are doubled,
     and the first header carries U+FEFF, which UTF-8 encodes as the byte-order mark.
     An existing ``path`` is refused rather than replaced.
     """
     names = list(df.columns)
-    first = 1 if per else 0
     if byte_order_mark:
+        first = next(i for i, name in enumerate(names) if name not in per)
         names[first] = "\ufeff" + names[first]
     out = df.toDF(*names)
-    writer = (out.repartition(per) if per else out.repartition(1)).write
+    writer = (out.repartition(*per) if per else out.repartition(1)).write
     if per:
-        writer = writer.partitionBy(per)
+        writer = writer.partitionBy(*per)
     (writer.mode("errorifexists")
      .option("header", True).option("escape", '"').option("quote", '"')
      .option("emptyValue", "").option("nullValue", "").option("encoding", "UTF-8")

@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from .. import rules
 from ..functions import clean_text, with_dates
 from ..operators import archive, documents, extraction, ports
+from ..operators.ordering import with_ordinal
 from ..session import cut_lineage
 
-# Bits of a line's id for its message, attachment and line.
-ID_BITS = (39, 10, 14)
+# A document's lines are numbered in a list, whose positions have 31 bits.
+LINE_BITS = 31
 
 
 @dataclass
@@ -30,9 +31,8 @@ class IntakeResult:
     summary: DataFrame
 
 
-def context_lines(mail: DataFrame, replies: DataFrame) -> DataFrame:
+def context_lines(mail: DataFrame, lines: DataFrame) -> DataFrame:
     """Parsed charge lines with supplier overrides and their message's context."""
-    lines = extraction.parsed_lines(replies, extra=True)
     ctx = documents.message_context(mail)
     j = lines.join(ctx, "message_id", "left")
     srts = F.col("supplier_type") == rules.SRTS
@@ -44,18 +44,16 @@ def context_lines(mail: DataFrame, replies: DataFrame) -> DataFrame:
         F.when(srts, F.lit(rules.SRTS_CURRENCY)).otherwise(F.col("currency")).alias("cur"))
 
 
-def _line_id():
-    """Message, attachment and line side by side in one number, so no two lines share it.
+def with_line_ids(lines: DataFrame, after: int = 0) -> DataFrame:
+    """``lines`` plus ``line_id``, which rises in order of arrival: message, attachment, line.
 
-    A position too large for its bits gets a hash below zero instead.
+    Documents are numbered without gaps, and a line's position follows its document's number, so
+    ids are exact for message ids of any size, and the same lines always get the same ids. All of
+    them are above ``after``, such as the largest id of the ledger so far.
     """
-    parts = [F.col(c).cast("long") for c in extraction.LINE_KEY]
-    fits = F.lit(True)
-    for part, bits in zip(parts, ID_BITS, strict=True):
-        fits = fits & part.between(0, (1 << bits) - 1)
-    message, attachment, line = parts
-    packed = F.shiftleft(message, ID_BITS[1] + ID_BITS[2]) + F.shiftleft(attachment, ID_BITS[2]) + line
-    return F.when(fits, packed).otherwise(F.xxhash64(*parts).bitwiseOR(F.lit(-(1 << 63))))
+    docs = with_ordinal(lines.select(*documents.DOC_KEY).distinct(), list(documents.DOC_KEY), "document_no")
+    line_id = F.lit(after) + F.shiftleft("document_no", LINE_BITS) + F.col("line_idx")
+    return lines.join(docs, list(documents.DOC_KEY)).withColumn("line_id", line_id).drop("document_no")
 
 
 def build_ledger(lines: DataFrame, dictionary: DataFrame, run_id: str | None = None,
@@ -64,8 +62,7 @@ def build_ledger(lines: DataFrame, dictionary: DataFrame, run_id: str | None = N
 
     FILENO is the invoice number, else the file number; currency defaults to USD; port
     codes come from the dictionary; dates are parsed leniently. Without a given run,
-    each line's run is its message's arrival day. ``line_id`` is made from the
-    line's position (message, attachment, line), so reruns give the same ids.
+    each line's run is its message's arrival day.
     """
     coded = ports.attach_port_codes(lines, dictionary)
     dated = with_dates(coded, {"d_invoice": "invoice_date", "d_etd": "etd", "d_eta": "eta"},
@@ -74,7 +71,7 @@ def build_ledger(lines: DataFrame, dictionary: DataFrame, run_id: str | None = N
     rid = F.lit(run_id) if run_id else F.concat(F.lit("run-"), F.date_format(day, "yyyyMMdd"))
     inv, fno = clean_text("invoice_no"), clean_text("original_file_no")
     out = dated.select(
-        _line_id().alias("line_id"), F.lit(rules.LEDGER_NO).alias("no"),
+        "line_id", F.lit(rules.LEDGER_NO).alias("no"),
         rid.alias("run_id"), day.alias("run_date"), "file_name",
         F.coalesce(inv, fno).alias("fileno"), fno.alias("file_no"),
         F.col("d_invoice").alias("invoice_date"), clean_text("carrier").alias("carrier"),
@@ -96,30 +93,33 @@ def build_ledger(lines: DataFrame, dictionary: DataFrame, run_id: str | None = N
     return out
 
 
-def build_ledger_from_replies(mail: DataFrame, replies: DataFrame, port_names: DataFrame,
-                              run_id: str | None = None, run_date: dt.date | None = None
-                              ) -> DataFrame:
-    lines = context_lines(mail, replies).join(
+def stored_lines(replies: DataFrame) -> DataFrame:
+    """Charge lines of the final replies, written once for all that read them."""
+    return cut_lineage(extraction.parsed_lines(replies, extra=True), "charge-lines")
+
+
+def build_ledger_from_lines(mail: DataFrame, lines: DataFrame, port_names: DataFrame, run_id: str | None = None,
+                            run_date: dt.date | None = None, after: int = 0) -> DataFrame:
+    """The ledger of charge lines as ``stored_lines`` returns them; ``after`` as in ``with_line_ids``."""
+    placed = context_lines(mail, with_line_ids(lines, after)).join(
         documents.messages(mail).select("message_id", "received_at"), "message_id", "left")
-    return build_ledger(lines, ports.load_port_dictionary(port_names), run_id, run_date)
+    return build_ledger(placed, ports.load_port_dictionary(port_names), run_id, run_date)
 
 
-def manifest(mail: DataFrame, replies: DataFrame) -> DataFrame:
+def manifest(mail: DataFrame, lines: DataFrame, routes: DataFrame) -> DataFrame:
     """Where each extracted invoice and paired BL would be filed."""
-    lines = extraction.parsed_lines(replies)
-    routes = documents.route_documents(mail)
-    headers = extraction.invoice_headers(lines)
+    headers = cut_lineage(extraction.invoice_headers(lines), "invoice-headers")
     pairs = archive.pair_bills_of_lading(routes, headers)
     names = documents.attachment_names(mail)
     return archive.suffix_duplicate_names(archive.archive_rows(headers, pairs, names))
 
 
-def run_summary(mail: DataFrame, replies: DataFrame, started_at: dt.datetime) -> DataFrame:
+def run_summary(mail: DataFrame, lines: DataFrame, routes: DataFrame, started_at: dt.datetime) -> DataFrame:
     """Start time, messages with documents, charge lines extracted, and status."""
-    valid = documents.messages_with_documents(mail).agg(F.count_if("valid").alias("messages"))
-    lines = extraction.parsed_lines(replies).agg(F.count("*").alias("charge_lines"))
+    valid = documents.messages_with_documents(mail, routes).agg(F.count_if("valid").alias("messages"))
+    counted = lines.agg(F.count("*").alias("charge_lines"))
     row = valid.select(F.lit(1).alias("k"), "messages").join(
-        lines.select(F.lit(1).alias("k"), "charge_lines"), "k")
+        counted.select(F.lit(1).alias("k"), "charge_lines"), "k")
     return row.select(F.lit(started_at).cast("timestamp_ntz").alias("started_at"),
                       F.col("messages").cast("bigint"), F.col("charge_lines").cast("bigint"),
                       F.when(F.col("charge_lines") > 0, F.lit("success"))
@@ -129,16 +129,22 @@ def run_summary(mail: DataFrame, replies: DataFrame, started_at: dt.datetime) ->
 def mail_to_ledger(mail: DataFrame, replies: DataFrame, port_names: DataFrame,
                    started_at: dt.datetime, run_id: str | None = None,
                    run_date: dt.date | None = None, booking_cells: DataFrame | None = None,
-                   rate_cells: DataFrame | None = None) -> IntakeResult:
-    """The whole intake run; client and rate enrichment are applied when given."""
+                   rate_cells: DataFrame | None = None, after: int = 0) -> IntakeResult:
+    """The whole intake run; client and rate enrichment are applied when given.
+
+    Attachments are decoded and replies parsed once; all outputs read the stored results. ``after``
+    is the largest line id so far (see ``with_line_ids``).
+    """
     from .enrich import enrich
-    ledger = build_ledger_from_replies(mail, replies, port_names, run_id, run_date)
+    lines = stored_lines(replies)
+    routes = cut_lineage(documents.route_documents(mail), "document-routes")
+    ledger = build_ledger_from_lines(mail, lines, port_names, run_id, run_date, after)
     if booking_cells is not None or rate_cells is not None:
         # Both matches read the new ledger twice; materialising it once in the shared
-        # checkpoint folder keeps reply parsing and body decoding from running four
-        # times, and a lost executor restarts from the stored ledger.
+        # checkpoint folder keeps body decoding from running four times, and a lost
+        # executor restarts from the stored ledger.
         ledger = enrich(cut_lineage(ledger), booking_cells, rate_cells, keep_all=True)
-    return IntakeResult(ledger, manifest(mail, replies), run_summary(mail, replies, started_at))
+    return IntakeResult(ledger, manifest(mail, lines, routes), run_summary(mail, lines, routes, started_at))
 
 
 def write_run(run: IntakeResult, path: str) -> IntakeResult:

@@ -42,7 +42,8 @@ def _ledger(spark, d):
 
 
 def _mail(spark, d):
-    return _t(spark, d, "mail_messages")
+    # Mail lands in many files, written by others.
+    return read_table(spark, d, "mail_messages", every_file=True)
 
 
 def _replies(spark, d):
@@ -302,11 +303,11 @@ def accounting_bills(spark: SparkSession, d: str) -> DataFrame:
 
 
 def write_bill_csv(spark: SparkSession, d: str) -> DataFrame:
-    """Write the bills as one CSV import file per run and read the files back."""
-    bills = reports.accounting_bills(_ledger(spark, d), keep=("run_id",))
-    path = reports.write_csv(bills, scratch_path(spark, "bills"), per="run_id")
+    """Write the bills as CSV import files, one or more per run, and read the files back."""
+    bills = reports.with_import_file(reports.accounting_bills(_ledger(spark, d), keep=("run_id",)))
+    path = reports.write_csv(bills, scratch_path(spark, "bills"), per=("run_id", "file_no"))
     return (spark.read.option("header", True).option("encoding", "UTF-8")
-            .option("multiLine", True).option("escape", '"').csv(path).drop("run_id"))
+            .option("multiLine", True).option("escape", '"').csv(path).drop("run_id", "file_no"))
 
 
 def generate_reports(spark: SparkSession, d: str) -> DataFrame:
@@ -439,8 +440,8 @@ def extract_with_model(spark: SparkSession, d: str) -> DataFrame:
 
 
 def build_ledger_from_replies(spark: SparkSession, d: str) -> DataFrame:
-    return intake.build_ledger_from_replies(_mail(spark, d), _replies(spark, d),
-                                            _t(spark, d, "port_names"))
+    return intake.build_ledger_from_lines(_mail(spark, d), intake.stored_lines(_replies(spark, d)),
+                                          _t(spark, d, "port_names"))
 
 
 def mail_to_ledger(spark: SparkSession, d: str) -> DataFrame:
@@ -452,7 +453,8 @@ def mail_to_ledger(spark: SparkSession, d: str) -> DataFrame:
 
 
 def run_summary(spark: SparkSession, d: str) -> DataFrame:
-    return intake.run_summary(_mail(spark, d), _replies(spark, d), DEFAULT_STARTED_AT)
+    mail = _mail(spark, d)
+    return intake.run_summary(mail, _lines(spark, d), documents.route_documents(mail), DEFAULT_STARTED_AT)
 
 
 def lines_in_arrival_order(spark: SparkSession, d: str) -> DataFrame:
@@ -464,24 +466,22 @@ def lines_in_arrival_order(spark: SparkSession, d: str) -> DataFrame:
 
 # ---------------------------------------------------------------- archive
 
-def _archive_inputs(spark, d):
+def _archive_manifest(spark, d):
     mail = _mail(spark, d)
-    headers = extraction.invoice_headers(_lines(spark, d))
-    pairs = archive.pair_bills_of_lading(documents.route_documents(mail), headers)
-    return headers, pairs, documents.attachment_names(mail)
+    # Written first, since numbering the names reads its input twice.
+    routes = cut_lineage(documents.route_documents(mail), "document-routes")
+    return intake.manifest(mail, _lines(spark, d), routes)
 
 
 def pair_bills_of_lading(spark: SparkSession, d: str) -> DataFrame:
-    return _archive_inputs(spark, d)[1]
+    return archive.pair_bills_of_lading(documents.route_documents(_mail(spark, d)),
+                                        extraction.invoice_headers(_lines(spark, d)))
 
 
 def suffix_duplicate_names(spark: SparkSession, d: str) -> DataFrame:
-    return archive.suffix_duplicate_names(archive.archive_rows(*_archive_inputs(spark, d)))
+    return _archive_manifest(spark, d)
 
 
 def archive_manifest(spark: SparkSession, d: str) -> DataFrame:
     """Write the manifest table and return it read back."""
-    path = scratch_path(spark, "archive-manifest")
-    archive.suffix_duplicate_names(archive.archive_rows(*_archive_inputs(spark, d))) \
-        .write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return cut_lineage(_archive_manifest(spark, d), "archive-manifest")

@@ -45,7 +45,7 @@ def read_reviewed_ledger(ledger: DataFrame, quarantine_path: str | None = None)
 
 def generate_reports(ledger: DataFrame, booking_cells: DataFrame | None, out_dir: str
                      ) -> DataFrame:
-    """Booking report CSV, then bills CSV, one file of each per run; returns one row
+    """Booking report CSV, one file per run, then bills CSV, one or more per run; returns one row
     per written output. A failure stops the run before the next output is written."""
     spark = ledger.sparkSession
     checked = check_ledger(ledger)
@@ -53,10 +53,9 @@ def generate_reports(ledger: DataFrame, booking_cells: DataFrame | None, out_dir
     written = []
     report = reports.booking_report_for_runs(checked, matched)
     written.append(("booking_report", reports.write_csv(report, f"{out_dir}/booking_report",
-                                                        byte_order_mark=False, per="run_id")))
-    bills = reports.accounting_bills(checked, keep=("run_id",))
-    written.append(("accounting_bills", reports.write_csv(bills, f"{out_dir}/bills",
-                                                          per="run_id")))
+                                                        byte_order_mark=False, per=("run_id",))))
+    bills = reports.with_import_file(reports.accounting_bills(checked, keep=("run_id",)))
+    written.append(("accounting_bills", reports.write_csv(bills, f"{out_dir}/bills", per=("run_id", "file_no"))))
     rows = checked.count()
     return spark.createDataFrame([(name, path, rows, "written") for name, path in written],
                                  "output string, path string, rows bigint, status string")

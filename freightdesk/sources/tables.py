@@ -7,8 +7,14 @@ depends on inference.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 _S = T.StringType()
 
@@ -100,13 +106,64 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType,
     return spark.read.schema(schema).parquet(path)
 
 
+def check_every_file(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    """Refuse the Parquet table at ``path`` if any of its files lacks ``schema``'s columns or types.
+
+    Spark itself looks at one file and reads a column that another one lacks as NULL. Here the
+    executors read the footers of all files, several at a time, and only those that differ reach
+    the driver. Columns that no job reads may differ. A table of one file needs no such look.
+    """
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    if len(files) < 2:
+        return
+    arrow = to_arrow_schema(schema)
+
+    def differing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bad = []
+            for file in batch.column("file").to_pylist():
+                store, place = fs.FileSystem.from_uri(file)
+                with store.open_input_file(place) as stream:
+                    found = pq.read_schema(stream)
+                wrong = [field.name for field in arrow
+                         if found.get_field_index(field.name) < 0
+                         or _plain(found.field(field.name).type) != _plain(field.type)]
+                if wrong:
+                    bad.append((file, ", ".join(wrong)))
+            yield pa.record_batch([pa.array(column, pa.string()) for column in (zip(*bad) if bad else ([], []))],
+                                  names=["file", "columns"])
+
+    tasks = min(len(files), 8 * spark.sparkContext.defaultParallelism)
+    bad = (spark.createDataFrame([(file,) for file in files], "file string").repartition(tasks)
+           .mapInArrow(differing, "file string, columns string").orderBy("file").limit(5).collect())
+    if bad:
+        raise SchemaMismatch("; ".join(f"{row.file}: {row.columns}" for row in bad))
+
+
+def _plain(kind: pa.DataType) -> str:
+    """A type's name without what Spark doesn't tell apart: list item names, large types, time units."""
+    if pa.types.is_list(kind) or pa.types.is_large_list(kind):
+        return f"list<{_plain(kind.value_type)}>"
+    if pa.types.is_struct(kind):
+        return f"struct<{', '.join(f'{f.name}: {_plain(f.type)}' for f in kind)}>"
+    if pa.types.is_timestamp(kind):
+        return "timestamp" if kind.tz is None else "timestamp with zone"
+    return str(kind).removeprefix("large_")
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the landed tables under ``data_dir``, read with its explicit schema."""
-    return read_parquet(spark, table_path(data_dir, name), SCHEMAS[name])
+def read_table(spark: SparkSession, data_dir: str, name: str, every_file: bool = False) -> DataFrame:
+    """One of the landed tables under ``data_dir``, read with its explicit schema.
+
+    ``every_file`` checks the schema of all files, which suits tables that others write into.
+    """
+    path = table_path(data_dir, name)
+    if every_file:
+        check_every_file(spark, path, SCHEMAS[name])
+    return read_parquet(spark, path, SCHEMAS[name])
 
 
 def stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:

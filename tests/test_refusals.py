@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from freightdesk.operators import rates
-from freightdesk.plans import enrich, reporting
-from freightdesk.sources.tables import read_table
+from freightdesk.plans import enrich, jobs, reporting
+from freightdesk.sources.tables import SchemaMismatch, read_table
 
 from .builders import cells, folder, ledger_row, write
 
@@ -60,3 +62,20 @@ def test_cluster_session_needs_a_shared_checkpoint_folder():
                               sparkContext=context)
     with pytest.raises(NoSharedFolder):
         checkpoint_root(session)
+
+
+@pytest.mark.parametrize("place", ["0", "5", "9"])
+def test_one_differing_mail_file_is_refused(spark, tmp_path, place):
+    path = tmp_path / "mail_messages.parquet"
+    row = pa.Table.from_pylist([{"message_id": 1, "attachments": [{"filename": "a.pdf", "payload": b"x"}]}], pa.schema(
+        [("message_id", pa.int64()), ("received_at", pa.timestamp("us")), *((n, pa.string()) for n in (
+            "mailbox", "sender", "subject", "text", "html")),
+         ("attachments", pa.list_(pa.struct([("filename", pa.string()), ("payload", pa.binary())])))]))
+    path.mkdir()
+    for name in "0123456789":
+        pq.write_table(row, path / f"{name}.parquet")
+    assert jobs.read_mail_archive(spark, str(tmp_path)).count() == 1
+    for other in (row.drop(["html"]), row.set_column(0, "message_id", row["message_id"].cast(pa.int32()))):
+        pq.write_table(other, path / f"{place}.parquet")
+        with pytest.raises(SchemaMismatch, match="html|message_id"):
+            jobs.read_mail_archive(spark, str(tmp_path))

@@ -6,6 +6,8 @@ import datetime as dt
 import glob
 import os
 
+from pyspark.sql import functions as F
+
 from freightdesk.operators import reports
 from freightdesk.operators.ledger import conform_ledger
 from freightdesk.plans import jobs
@@ -62,7 +64,7 @@ def test_bill_csv_bytes(spark):
     path = ledger(spark)
     out = os.path.join(folder(), "bills")
     bills = reports.accounting_bills(read_table(spark, path, "charge_ledger"), keep=("run_id",))
-    reports.write_csv(bills, out, per="run_id")
+    reports.write_csv(bills, out, per=("run_id",))
     files = sorted(glob.glob(os.path.join(out, "run_id=*", "*.csv")))
     assert len(files) == 2                                   # one import file per run
     for f in files:
@@ -71,6 +73,31 @@ def test_bill_csv_bytes(spark):
         assert data.count(b"\xef\xbb\xbf") == 1
 
 
+def test_import_files_hold_whole_bills(spark):
+    sizes = {"a": 3, "b": 4, "c": 1, "d": 30, "e": 2, "f": 5, "g": 1, "h": 6, None: 2}
+    lines = [ledger_row(100 * run + i, run_id=f"r{run}", supplier_name=name, file_no=name, currency="USD")
+             for run in (1, 2) for i, name in enumerate(n for n, k in sizes.items() for _ in range(k))]
+    path = folder()
+    write(spark, path, "charge_ledger", lines)
+    bills = reports.accounting_bills(read_table(spark, path, "charge_ledger"), keep=("run_id",))
+    files = reports.with_import_file(bills, most_lines=10).groupBy("run_id", "file_no").agg(
+        F.count("*").alias("n"), F.collect_set(F.coalesce("`*ContactName`", F.lit("none"))).alias("bills")).collect()
+    assert all(f.n <= 10 or f.bills == ["d"] for f in files)
+    for run in ("r1", "r2"):
+        own = [f for f in files if f.run_id == run]
+        assert sorted(b for f in own for b in f.bills) == sorted(n or "none" for n in sizes)
+        assert sum(f.n for f in own) == sum(sizes.values())
+
+
+def test_bills_take_payment_terms(spark):
+    path = folder()
+    day = dt.date(2025, 3, 1)
+    write(spark, path, "charge_ledger", [ledger_row(1, supplier_name="Acme", invoice_date=day),
+                                         ledger_row(2, supplier_name="SRTS", eta=day)])
+    bills = reports.accounting_bills(read_table(spark, path, "charge_ledger"), srts_days=3, default_days=10)
+    assert {r["*ContactName"][:4]: r["*DueDate"] for r in bills.collect()} == {"Acme": "2025/03/11", "SRTS": "2025/03/04"}
+
+
 def test_generate_reports_writes_both(spark):
     path = ledger(spark)
     write(spark, path, "booking_cells", cells("bookings.xlsx", 0, "Jan", ["Customer", "HBL"],

@@ -151,15 +151,14 @@ def test_ledger_without_booking_numbers_is_refused(spark, case):
         check_ledger(read_table(spark, case, "charge_ledger").drop("booking_no"))
 
 
-def test_lines_of_different_places_have_different_ids(spark):
-    from pyspark.sql import functions as F
-
-    from freightdesk.plans.intake import _line_id
-    grid = spark.range(40).select(F.col("id").alias("message_id"), F.explode(F.sequence(F.lit(0), F.lit(9)))
-                                  .alias("attachment_idx")).withColumn("line_idx", F.lit(3))
-    far = spark.createDataFrame([(1 << 50, 0, 0)], "message_id long, attachment_idx int, line_idx int")
-    ids = [r[0] for r in grid.unionByName(far).select(_line_id()).collect()]
-    assert len(set(ids)) == 401 and min(ids) == ids[-1] < 0
+def test_line_ids_are_exact_for_places_of_any_size(spark):
+    from freightdesk.plans.intake import with_line_ids
+    places = [(m, a, n) for m in (-5, 0, 7, 1 << 50, (1 << 63) - 1) for a in (0, 1, 5000) for n in (0, 1, 100_000)]
+    lines = spark.createDataFrame(places, "message_id long, attachment_idx int, line_idx int")
+    ids = {tuple(r)[:3]: r.line_id for r in with_line_ids(lines.repartition(3), 1000).collect()}
+    again = {tuple(r)[:3]: r.line_id for r in with_line_ids(lines.repartition(5), 1000).collect()}
+    assert ids == again and set(ids) == set(places)
+    assert [ids[p] for p in sorted(places)] == sorted(set(ids.values())) and min(ids.values()) > 1000
 
 
 def test_text_free_documents_are_not_sent_and_attempts_are_ordered(spark):
