@@ -8,6 +8,8 @@ run's partition and leaves every other run as it was.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,22 +57,23 @@ def enrich(ledger: DataFrame, booking_cells: DataFrame | None,
 
     A switched-off enrichment leaves its columns NULL. Rows are never added or lost.
     """
-    out = ledger
+    found, off = [], {}
     if booking_cells is not None:
         require(ledger, CLIENT_KEYS, "client matching")
-        c = client_matches(ledger, booking_cells).select("line_id", "client_name", "position",
-                                                         "note")
-        out = out.join(c, "line_id", "left")
+        found.append(client_matches(ledger, booking_cells).select("line_id", "client_name", "position", "note"))
     else:
-        out = out.withColumns({k: F.lit(None).cast("string")
-                               for k in ("client_name", "position", "note")})
+        off |= {k: F.lit(None).cast("string") for k in ("client_name", "position", "note")}
     if rate_cells is not None:
         require(ledger, RATE_KEYS, "rate matching")
-        r = rate_matches(ledger, rate_cells).select("line_id", "rate_status", "standard_price")
-        out = out.join(r, "line_id", "left")
+        found.append(rate_matches(ledger, rate_cells).select("line_id", "rate_status", "standard_price"))
     else:
-        out = out.withColumns({"rate_status": F.lit(None).cast("string"),
-                               "standard_price": F.lit(None).cast("decimal(18,4)")})
+        off |= {"rate_status": F.lit(None).cast("string"), "standard_price": F.lit(None).cast("decimal(18,4)")}
+    out = ledger
+    if found:
+        # Each match has every line once. The narrow results meet first, the wide ledger is joined once.
+        out = ledger.join(reduce(lambda a, b: a.join(b, "line_id"), found), "line_id", "left")
+    out = out.withColumns(off) if off else out
+    out = out.select(*ledger.columns, *ENRICHED)
     return out if keep_all else out.select("line_id", "run_id", *ENRICHED)
 
 
