@@ -10,6 +10,7 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -279,6 +280,31 @@ def test_main_text_within_layout_classes(page):
         "A title " + "The first part of the text. " * 9 + "And the last part of it.")
 
 
+def test_main_text_within_a_form():
+    parts = "<h1>A title</h1><p>" + "Some text of the article. " * 9 + "</p>"
+    sign_up = "<form class='letters'>Your address <input name='a'> <label>Send me all news</label></form>"
+    text = "A title " + ("Some text of the article. " * 9).strip()
+    for page in (f"<form id='aspnet'><nav>Home</nav><div>{parts}{sign_up}</div></form>",
+                 f"<form><article>{parts}{sign_up}</article></form>", f"<article>{parts}</article>{sign_up}"):
+        assert html_text.main_text(f"<html><body>{page}</body></html>") == text
+
+
+def test_words_that_describe_another_one_leave_running_text():
+    running = "<p>" + "The price of a share went up. " * 5 + "</p>"
+    kept = f"<div id='share-prices'>{running}</div><div class='notice-board'>{running}</div>"
+    left = ("<div class='share-buttons'>Tell your friends about this article now</div><div class='ad-slot-2'>Buy this</div>"
+            "<ul class='share-tools'><li><a href='/'>One</a></li><li><a href='/'>Two</a></li></ul>")
+    assert html_text.main_text(f"<article>{running}{kept}{left}</article>") == (
+        "The price of a share went up. " * 15).strip()
+
+
+@pytest.mark.parametrize("part", ["<div>word ", "<div class='ad-x'><b>word </i></p>", "<form>word ", "<p><b>word "])
+def test_main_text_of_unclosed_elements(part):
+    start = time.monotonic()
+    assert len(html_text.main_text(part * 100_000)) > 3
+    assert time.monotonic() - start < 60
+
+
 def test_main_text_leaves_out_adverts_longer_than_it():
     advert = "<div class='ad'>An advert that is a good deal longer than the text.</div>"
     assert html_text.main_text(f"{advert}<article><h1>Short</h1></article>") == "Short"
