@@ -6,9 +6,10 @@ with a cutoff, and the cutoffs are learned per stratum from labelled texts: goin
 mildest cutoff to stricter ones, a cutoff is safe while the exact binomial (Clopper-Pearson)
 upper bound on its rate of rejected good texts stays under the allowed rate. The first cutoff
 that isn't safe ends the walk, so the walk needs no correction of its own; the error is split
-evenly over all strata and rules (Bonferroni), so all bounds hold at once. A stratum is judged
-by its own labelled texts only. Where they are too few to prove a cutoff safe, only the fixed
-rules hold.
+evenly over all walks (Bonferroni), so all bounds hold at once. The rules that a stratum gets
+share its allowed rate, so that all together reject no more good texts than that. A stratum is
+judged by its own labelled texts only. Where they are too few to prove a cutoff safe, only the
+fixed rules hold.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ RULES = {
 }
 #: Cutoffs tried, as shares in hundredths, from mild to strict.
 GRID = tuple(range(100, 0, -1))
-#: Largest rate of good texts that a rule may reject, and the chance that any bound fails.
+#: Largest rate of good texts that a stratum's rules may reject, and the chance that any bound fails.
 REJECTED, ERROR = 0.05, 0.05
 
 _SYMBOL, _MARK, _CAPITAL, _LETTER = (np.zeros(256, bool) for _ in range(4))
@@ -152,6 +153,26 @@ def safe_cutoff(good: dict[int, int], bad: dict[int, int], error: float, allowed
     return chosen[len(chosen) // 2] if chosen else None
 
 
+def safe_rules(good: dict[str, dict[int, int]], bad: dict[str, dict[int, int]], error: float) -> dict[str, int]:
+    """Cutoffs of the rules that together reject most bad texts, and at most ``REJECTED`` of the good ones.
+
+    ``good`` and ``bad`` have the counts of ``safe_cutoff`` for each rule. One rule may reject all that is
+    allowed, two rules half of it each, and so on. ``error`` is shared by the walks of all these tries.
+    """
+    best, chosen = 0.0, {}
+    for number in range(1, len(RULES) + 1):
+        found = {}
+        for rule in RULES:
+            cutoff = safe_cutoff(good.get(rule, {}), bad.get(rule, {}), error / len(RULES) ** 2, REJECTED / number)
+            if cutoff is not None:
+                caught = sum(n for share_, n in bad[rule].items() if share_ > cutoff)
+                found[rule] = (caught / sum(bad[rule].values()), cutoff)
+        kept = sorted(found, key=found.get, reverse=True)[:number]
+        if (gain := sum(found[rule][0] for rule in kept)) > best:
+            best, chosen = gain, {rule: found[rule][1] for rule in kept}
+    return chosen
+
+
 def learn_cutoffs(measured: DataFrame, labels: DataFrame, stratum: str = "lang") -> dict[str, dict[str, int]]:
     """Cutoff of each rule per stratum, from all labelled texts that pass the fixed rules.
 
@@ -164,14 +185,12 @@ def learn_cutoffs(measured: DataFrame, labels: DataFrame, stratum: str = "lang")
                     F.explode(F.create_map(*[x for rule in RULES for x in (F.lit(rule), F.ceil(share(rule)))]))
                     .alias("rule", "share"))
             .groupBy("stratum", "quality", "rule", "share").count().collect())
-    counts: dict[tuple[str, str, int], dict[int, int]] = {}
+    counts: dict[tuple[str, int], dict[str, dict[int, int]]] = {}
     for r in rows:
-        counts.setdefault((r["stratum"], r["rule"], r["quality"]), {})[r["share"]] = r["count"]
-    strata = sorted({name for name, _, _ in counts})
-    error = ERROR / max(1, len(strata) * len(RULES))
-    found = {name: {rule: safe_cutoff(counts.get((name, rule, 1), {}), counts.get((name, rule, 0), {}), error)
-                    for rule in RULES} for name in strata}
-    return {name: {rule: c for rule, c in cutoffs.items() if c is not None} for name, cutoffs in found.items()}
+        counts.setdefault((r["stratum"], r["quality"]), {}).setdefault(r["rule"], {})[r["share"]] = r["count"]
+    strata = sorted({name for name, _ in counts})
+    return {name: safe_rules(counts.get((name, 1), {}), counts.get((name, 0), {}), ERROR / len(strata))
+            for name in strata}
 
 
 def passes(cutoffs: dict[str, dict[str, int]], stratum: str = "lang") -> Column:

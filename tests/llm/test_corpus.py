@@ -170,6 +170,22 @@ def test_binomial_bound_and_cutoffs():
     assert quality_rules.safe_cutoff({50: 500}, {40: 50}, 0.001) is None  # would reject good texts
 
 
+@pytest.mark.parametrize("n", [150, 400, 1000, 20_000])
+def test_rules_together_reject_few_good_texts(n):
+    r = random.Random(n)
+    # Each rule alone would reject four good texts of a hundred, and a quarter of the bad ones.
+    draw = lambda rate: {rule: 60 if r.random() < rate else 1 for rule in quality_rules.RULES}
+    good, bad = [draw(0.04) for _ in range(n)], [draw(0.25) for _ in range(n)]
+    plain = [{rule: 1 for rule in quality_rules.RULES} for _ in range(n)]
+    count = lambda texts: {rule: Counter(t[rule] for t in texts) for rule in quality_rules.RULES}
+    for texts in (good, plain):
+        cutoffs = quality_rules.safe_rules(count(texts), count(bad), 0.05)
+        rejected = sum(any(t[rule] > c for rule, c in cutoffs.items()) for t in texts)
+        assert rejected <= 0.05 * n
+    # So many rules can share 5 percent if the bound on none of n texts is 1 - (0.05 / 16) ** (1 / n).
+    assert len(cutoffs) == {150: 1, 400: 3, 1000: 4, 20_000: 4}[n]
+
+
 def test_each_language_has_its_own_cutoffs(spark):
     r = random.Random(4)
     text = lambda capitals: " ".join(w.upper() if i < capitals else w for i, w in enumerate(r.choices(WORDS, k=60)))
