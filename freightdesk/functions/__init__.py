@@ -5,9 +5,10 @@ from .codes import (booking_number, carrier_code, carrier_code_from_key, contain
                     supplier_contact)
 from .dates import (as_date_text, date_from_text, date_text, month_key, parse_day_first,
                     parse_lenient, week_start, with_dates)
+from .entities import html_unescape
 from .money import money_status, parse_money, with_money
-from .text import (clean_body, clean_text, contains_any, html_unescape, is_blank,
-                   join_nonblank, norm_key, safe_name, strip_ws)
+from .text import (clean_body, clean_text, contains_any, is_blank, join_nonblank, norm_key,
+                   safe_name, strip_ws)
 
 __all__ = [
     "as_date_text", "booking_number", "carrier_code", "carrier_code_from_key",

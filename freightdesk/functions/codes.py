@@ -10,9 +10,18 @@ from .. import rules
 from .text import clean_text, col, contains_any, norm_key
 
 
+def container_key(c: Column | str) -> Column:
+    """A container text as the two buckets below read it: upper-cased, NULL as ''."""
+    return F.coalesce(F.upper(col(c)), F.lit(""))
+
+
 def container_type_rates(c: Column | str) -> Column:
     """Rate-card bucket: a '40' is 40HQ with HQ/HIGH/CUBE else 40GP; a '20' is 20GP."""
-    u = F.coalesce(F.upper(col(c)), F.lit(""))
+    return rates_bucket(container_key(c))
+
+
+def rates_bucket(u: Column) -> Column:
+    """``container_type_rates`` of a container key."""
     return (F.when(u.contains("40"), F.when(contains_any(u, rules.HIGH_CUBE_WORDS_RATES),
                                              F.lit(rules.C40HQ)).otherwise(F.lit(rules.C40GP)))
             .when(u.contains("20"), F.lit(rules.C20GP))
@@ -21,7 +30,11 @@ def container_type_rates(c: Column | str) -> Column:
 
 def container_type_report(c: Column | str) -> Column:
     """Report bucket: the leftmost size of 20, 40 or 45 decides, then the words."""
-    u = F.coalesce(F.upper(col(c)), F.lit(""))
+    return report_bucket(container_key(c))
+
+
+def report_bucket(u: Column) -> Column:
+    """``container_type_report`` of a container key."""
     size = F.regexp_extract(u, "(20|40|45)", 1)
     high = contains_any(u, rules.HIGH_CUBE_WORDS_REPORT)
     return (F.when(size == "20", F.lit(rules.C20GP))
@@ -59,7 +72,11 @@ def supplier_contact(c: Column | str) -> Column:
 
 def currency_code(c: Column | str) -> Column:
     """Three ASCII letters upper-cased, else a symbol's code, else USD."""
-    t = clean_text(c)
+    return currency_from_text(clean_text(c))
+
+
+def currency_from_text(t: Column) -> Column:
+    """``currency_code`` of a trimmed text."""
     out = F.lit(rules.DEFAULT_CURRENCY)
     for symbol, code in reversed(rules.CURRENCY_SYMBOLS):
         out = F.when(F.coalesce(t.contains(symbol), F.lit(False)), F.lit(code)).otherwise(out)

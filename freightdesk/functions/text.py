@@ -1,19 +1,15 @@
 """Text column expressions: trimming, blanks, joining, safe file names, mail bodies.
 
-All of these stay inside the JVM except ``html_unescape``, which has no built-in
-counterpart and runs as an Arrow-batched pandas UDF.
+All of these stay inside the JVM.
 """
 
 from __future__ import annotations
 
-import html
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from .. import rules
+from .entities import html_unescape
 
 #: Every character that Unicode counts as white space.
 WHITE_SPACE = ("\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
@@ -56,12 +52,6 @@ def safe_name(c: Column | str) -> Column:
     return F.translate(col(c), forbidden, "_" * len(forbidden))
 
 
-@F.pandas_udf(T.StringType())
-def html_unescape(s: pd.Series) -> pd.Series:
-    """HTML5 character-reference decoding, as Python's html module does it."""
-    return s.map(lambda v: html.unescape(v) if isinstance(v, str) and "&" in v else v)
-
-
 def clean_body(c: Column | str) -> Column:
     """Decode HTML entities, drop invisible characters, turn odd spaces into spaces."""
     decoded = html_unescape(col(c))

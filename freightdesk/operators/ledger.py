@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import rules
-from ..functions import (as_date_text, carrier_code_from_key, clean_text, contains_any,
-                         date_from_text, date_text, month_key, with_money)
+from ..functions import (as_date_text, carrier_code_from_key, clean_text, date_from_text,
+                         date_text, is_srts, month_key, supplier_contact, with_money)
+from ..functions.codes import container_key, currency_from_text, rates_bucket, report_bucket
 from ..functions.money import MALFORMED, MONEY
 from ..sources.tables import CHARGE_LEDGER
 
@@ -38,7 +39,7 @@ def prepare_ledger(ledger: DataFrame, srts_days: int = rules.SRTS_DUE_DAYS,
         "carrier_key": F.upper(_c("carrier")),
         "pol_code": F.upper(_c("loading_port_code")),
         "pod_code": F.upper(_c("destination_code")),
-        "container_key": F.coalesce(F.upper("container_type"), F.lit("")),
+        "container_key": container_key("container_type"),
         "__due_text": date_text("due_date"),
     })
     df = with_money(df, {f + "_value": f for f in MONEY_FIELDS})
@@ -47,28 +48,14 @@ def prepare_ledger(ledger: DataFrame, srts_days: int = rules.SRTS_DUE_DAYS,
     bill_fill = F.coalesce((u == 0) & (a > 0), F.lit(False))
     report_fill = bill_fill & F.coalesce(q == 0, F.lit(False))
     ck = F.col("container_key")
-    high_rates = contains_any(ck, rules.HIGH_CUBE_WORDS_RATES)
-    high_report = contains_any(ck, rules.HIGH_CUBE_WORDS_REPORT)
-    size = F.regexp_extract(ck, "(20|40|45)", 1)
-    srts = F.coalesce(F.upper("supplier_name").contains(rules.SRTS), F.lit(False))
     df = df.withColumns({
         "carrier_code": carrier_code_from_key("carrier_key"),
         "month_key": month_key("etd"),
-        "container_rate_type": (
-            F.when(ck.contains("40"), F.when(high_rates, F.lit(rules.C40HQ))
-                   .otherwise(F.lit(rules.C40GP)))
-            .when(ck.contains("20"), F.lit(rules.C20GP)).otherwise(F.lit(rules.CUNKNOWN))),
-        "container_report_type": (
-            F.when(size == "20", F.lit(rules.C20GP))
-            .when(size.isin("40", "45"), F.when(high_report, F.lit(rules.C40HQ))
-                  .otherwise(F.lit(rules.C40GP)))
-            .when(high_report, F.lit(rules.C40HQ))
-            .when(ck.contains("TEU"), F.lit(rules.C20GP))
-            .when(ck.contains("FEU"), F.lit(rules.C40GP))
-            .otherwise(F.lit(rules.CUNKNOWN))),
-        "is_srts": srts,
-        "contact_name": F.when(srts, F.lit(rules.SRTS_CONTACT)).otherwise(_c("supplier_name")),
-        "currency_code": _currency(_c("currency")),
+        "container_rate_type": rates_bucket(ck),
+        "container_report_type": report_bucket(ck),
+        "is_srts": is_srts("supplier_name"),
+        "contact_name": supplier_contact(_c("supplier_name")),
+        "currency_code": currency_from_text(_c("currency")),
         "due_stated": F.coalesce(F.col("__due_text") != "", F.lit(False)),
         "due_parsed": date_from_text("__due_text"),
         "bill_quantity": F.when(bill_fill, F.lit(1).cast(MONEY)).otherwise(q),
@@ -106,13 +93,6 @@ def prepare_ledger(ledger: DataFrame, srts_days: int = rules.SRTS_DUE_DAYS,
     return df.withColumns(spread).withColumn("due_text", as_date_text("due_on"))
 
 
-def _currency(t: Column) -> Column:
-    out = F.lit(rules.DEFAULT_CURRENCY)
-    for symbol, code in reversed(rules.CURRENCY_SYMBOLS):
-        out = F.when(F.coalesce(t.contains(symbol), F.lit(False)), F.lit(code)).otherwise(out)
-    return F.when(F.coalesce(t.rlike("^[A-Za-z]{3}$"), F.lit(False)), F.upper(t)).otherwise(out)
-
-
 def is_ocean_freight(item: Column | str = "item") -> Column:
     """An ocean-freight charge: the item, upper-cased without spaces, contains
     OCEANFREIGHT or is O/F."""

@@ -4,7 +4,10 @@ currencies, suppliers, file names and mail bodies."""
 from __future__ import annotations
 
 import datetime as dt
+import html
+import random
 from decimal import Decimal
+from html.entities import html5
 
 import pytest
 from pyspark.sql import functions as F
@@ -104,6 +107,19 @@ def test_mail_body_cleaning(spark):
         ["Booking No: AB-1", "abc", "x y z", "<b>&<</b>", None]
 
 
+def test_character_references(spark):
+    r = random.Random(8)
+    texts = [f"&{name}{end}" for name in html5 for end in ("", "x", "; y")]
+    numbers = [*range(300), 0xD7FF, 0xD800, 0xDFFF, 0xFDCF, 0xFDD0, 0xFDEF, 0xFFFD, 0xFFFE, 0x1F600, 0x1FFFF,
+               0x10FFFD, 0x10FFFF, 0x110000, 10**8, 10**9, 2**64, 10**40]
+    texts += [form.format(n) for n in numbers for form in ("&#{};", "&#{}z", "&#x{:x};", "&#X000000000{:X} ")]
+    parts = ["&", "&amp", ";", "&#", "x", "12", "&notit;", "&not", "in;", " ", "\n", "&nbsp;", "&#x", "<b>", "é", "&#38;"]
+    texts += ["".join(r.choices(parts, k=r.randrange(12))) for _ in range(2000)]
+    texts += ["&" * 50_000, "&" + "a" * 50_000 + ";", None]
+    assert evaluate(spark, fx.html_unescape, texts) == \
+        [t and html.unescape(t) for t in texts]
+
+
 @pytest.mark.parametrize("body,want", [
     ("ORDER nbr : abc-12345", "ABC-12345"), ("Booking confirmation", "CONFIRMATION"),
     ("Booking No.: X12345", None), ("Booking #=XY1234", "XY1234"),
