@@ -35,7 +35,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.graph import components
@@ -235,24 +235,56 @@ def candidate_links(sets: DataFrame) -> DataFrame:
             .repartition("key").mapInArrow(tie_rest, "u long, v long"))
 
 
+def _runs(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All numbers from each start up to its end, one run after the other."""
+    sizes = ends - starts
+    return np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
+
+
 def link_sets(sets: list[np.ndarray], rule: Threshold) -> np.ndarray:
-    """For each set the index of the first set of its component, by scanning inverted lists."""
-    label, sizes = np.arange(len(sets)), np.array([len(s) for s in sets])
-    if len(sets) < 2:
+    """For each set the index of the first set of its component, by scanning inverted lists.
+
+    The lists hold the rarest shingles of each set: two linked sets differ in so few that they
+    share one of these. Groups grow from their first set, and what has joined a group leaves the
+    lists, so a group of near copies is found in one scan and its other members scan next to nothing.
+    """
+    label, sizes = np.arange(len(sets)), np.array([len(s) for s in sets], np.int64)
+    if not sizes.sum():
         return label
-    shingle, inverse, often = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    lists = np.repeat(np.arange(len(sets)), sizes)[np.argsort(inverse, kind="stable")]
-    heads, cuts = np.concatenate(([0], np.cumsum(often))), np.cumsum(sizes)[:-1]
-    for x, mine in enumerate(np.split(inverse, cuts)):
-        mine = mine[often[mine] > 1]
-        if 100 * len(mine) < rule.percent * sizes[x] or not len(mine):
-            continue  # too many of its shingles are in no other set
-        n = often[mine]
-        at = np.arange(n.sum()) + np.repeat(heads[mine] - np.concatenate(([0], np.cumsum(n)[:-1])), n)
-        both = np.bincount(lists[at], minlength=len(sets))
-        found = np.unique(label[(both > 0) & rule.linked(both, sizes[x], sizes)])
-        if len(found) > 1:
-            label[np.isin(label, found)] = found[0]
+    owner = np.repeat(label, sizes)
+    _, inverse, often = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    rarity = np.empty(len(often), np.int64)
+    rarity[np.argsort(often, kind="stable")] = np.arange(len(often))
+    shingle = rarity[inverse]
+    shingle = shingle[np.lexsort((shingle, owner))]
+    heads = np.cumsum(sizes) - sizes
+    rarest = sizes + (-sizes * rule.percent // 100) + 1  # the smallest partner lies within the set
+    listed = np.flatnonzero(np.arange(len(owner)) - heads[owner] < rarest[owner])
+    listed = listed[np.argsort(shingle[listed], kind="stable")]
+    members, keys = owner[listed], shingle[listed]
+    starts = np.searchsorted(keys, np.arange(len(often) + 1))
+    alone, mine, gone = np.ones(len(sets), bool), np.zeros(len(often), bool), 0
+    for first in range(len(sets)):
+        if not alone[first]:
+            continue
+        group, alone[first], gone = [first], False, gone + rarest[first]
+        for x in group:
+            own = shingle[heads[x]:heads[x] + sizes[x]]
+            found = np.unique(members[_runs(starts[own[:rarest[x]]], starts[own[:rarest[x]] + 1])])
+            found = found[alone[found] & (100 * np.minimum(sizes[found], sizes[x])
+                                          >= rule.percent * np.maximum(sizes[found], sizes[x]))]
+            if len(found):
+                mine[own] = True
+                shared = mine[shingle[_runs(heads[found], heads[found] + sizes[found])]]
+                both = np.add.reduceat(shared, np.cumsum(sizes[found]) - sizes[found], dtype=np.int64)
+                mine[own] = False
+                found = found[rule.linked(both, sizes[x], sizes[found])]
+                label[found], alone[found], gone = first, False, gone + rarest[found].sum()
+                group += found.tolist()
+            if 2 * gone > len(members):
+                left = alone[members]
+                members, keys, gone = members[left], keys[left], 0
+                starts = np.searchsorted(keys, np.arange(len(often) + 1))
     return label
 
 
@@ -261,20 +293,19 @@ def exact_links(docs: DataFrame, sets: DataFrame, families: DataFrame, width: in
     """(u, v): a spanning set of the true links within each candidate family.
 
     One text stands for each set. A family with more shingles than a block may hold is cut
-    into blocks, and every two of its blocks meet in a task of their own.
+    into blocks, and its first set goes to every block. What links lead to from there is one
+    group already. Only the family's other sets, if any, then meet all of its blocks.
     """
     one = (sets.where("n_shingles > 0").groupBy("set_id")
            .agg(F.min("row_key").alias("row_key"), F.min("n_shingles").alias("n")))
     members = one.join(families.select(F.col("node").alias("set_id"), "root"), "set_id")
     members = cut_lineage(members, "members")
-    total = members.groupBy("root").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"))
-    members = (members.join(total, "root")
-               .withColumn("mine", F.pmod(F.xxhash64("set_id"), F.col("blocks")))
-               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-               .select("root", "set_id", "row_key", F.least("mine", "other").alias("low"),
-                       F.greatest("mine", "other").alias("high")))
-    # Members grow with the corpus, so they are never broadcast.
-    texts = docs.select("row_key", "text").join(members.hint("merge"), "row_key")
+
+    def parts(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("root").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias(name))
+
+    def each(count: str) -> Column:
+        return F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
 
     def compare(table: pa.Table) -> pa.Table:
         wanted, sets_of = table.column("set_id").to_numpy(), {}
@@ -286,7 +317,30 @@ def exact_links(docs: DataFrame, sets: DataFrame, families: DataFrame, width: in
         tied = label != np.arange(len(ids))
         return pa.table({"u": ids[tied], "v": ids[label[tied]]})
 
-    return texts.groupBy("root", "low", "high").applyInArrow(compare, "u long, v long")
+    def links(placed: DataFrame) -> DataFrame:
+        # Members grow with the corpus, so they are never broadcast.
+        placed = placed.select("root", "set_id", "row_key", "block", "part")
+        texts = docs.select("row_key", "text").join(placed.hint("merge"), "row_key")
+        return texts.groupBy("root", "block", "part").applyInArrow(compare, "u long, v long")
+
+    own = F.pmod(F.xxhash64("set_id"), F.col("blocks"))
+    blocks = members.join(parts(members, "blocks"), "root").withColumn("own", own)
+    # A family is named by its smallest set, which is therefore the first one of each block.
+    within = F.when(F.col("set_id") == F.col("root"), each("blocks")).otherwise(F.array("own"))
+    found = links(blocks.withColumn("block", F.explode(within)).withColumn("part", F.lit(0)))
+    large = blocks.where("blocks > 1")
+    if large.isEmpty():
+        return found
+    found = cut_lineage(found, "links")
+    rest = (large.where("set_id != root")
+            .join(found.select(F.col("u").alias("set_id"), F.col("v").alias("root")), ["set_id", "root"], "left_anti"))
+    rest = cut_lineage(rest, "other-members")
+    counted = parts(rest, "parts")
+    again = (rest.join(counted, "root").withColumn("part", F.pmod(F.xxhash64("set_id", F.lit(1)), F.col("parts")))
+             .withColumn("block", F.explode(each("blocks"))))
+    everyone = (large.join(counted, "root").withColumn("part", F.explode(each("parts")))
+                .withColumn("block", F.col("own")))
+    return found.unionByName(links(again.unionByName(everyone, allowMissingColumns=True)))
 
 
 def linked_sets(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame]:

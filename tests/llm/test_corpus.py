@@ -14,6 +14,7 @@ import time
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from freightdesk.llm import (
@@ -55,8 +56,10 @@ def docs(spark):
     return spark.createDataFrame(rows, "doc_id long, text string, lang string, label string, length int").repartition(3)
 
 
-@pytest.mark.parametrize("width, percent", [(3, 90), (5, 80), (1, 75)])
-def test_join_finds_every_link(docs, width, percent):
+@pytest.mark.parametrize("width, percent, block", [(3, 90, 2_000_000), (5, 80, 2_000_000), (1, 75, 2_000_000),
+                                                   (3, 90, 150), (1, 75, 400)])
+def test_join_finds_every_link(docs, monkeypatch, width, percent, block):
+    monkeypatch.setattr(ngram_join, "BLOCK_SHINGLES", block)
     rows = [(r.doc_id, r.text) for r in docs.collect()]
     sets = []
     for _, text in rows:
@@ -75,6 +78,17 @@ def test_join_finds_every_link(docs, width, percent):
     assert Counter(map(tuple, ngram_join.similar_texts(docs, width, percent).collect())) == want
 
 
+def test_large_groups_of_near_copies_are_found_quickly():
+    r = np.random.default_rng(3)
+    text, rule, start = r.integers(0, 2**62, 100), ngram_join.Threshold(90), time.monotonic()
+    for changed, groups in ((3, 1), (12, 20_000)):
+        copies = np.tile(text, (20_000, 1))
+        copies[:, :changed] = r.integers(0, 2**62, (20_000, changed))
+        label = ngram_join.link_sets([np.sort(c).astype(np.uint64) for c in copies], rule)
+        assert len(set(label.tolist())) == groups
+    assert time.monotonic() - start < 100
+
+
 def test_drawn_keys_rarely_miss_a_link():
     minima, drawn = ngram_join.MINIMA, ngram_join.DRAWN
     missed = sum(math.comb(minima, n) * 0.8**n * 0.2**(minima - n)
