@@ -62,15 +62,14 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     The edit replaces the second half of a text by the beginning of the next document, so a
     fingerprint can be judged by a change of known size.
     """
-    pairs = spot_signatures.next_texts(_table(spark, folder, "documents"))
+    pairs = spot_signatures.with_next(_table(spark, folder, "documents"), spot_signatures.signatures(F.col("text")))
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.substring("text", 1, F.length("text") - half), F.substring("next_text", 1, half))
     found = (pairs.withColumn("edited", edited)
              .select("doc_id", F.length("text").cast("long").alias("n_chars"),
                      F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-                     spot_signatures.signatures(F.col("text")).alias("own"),
-                     spot_signatures.signatures(F.col("edited")).alias("changed"),
-                     spot_signatures.signatures(F.col("next_text")).alias("next")))
+                     F.col("found").alias("own"), F.col("next_found").alias("next"),
+                     spot_signatures.signatures(F.col("edited")).alias("changed")))
     return found.select("doc_id", "n_chars", "edited_sha256",
                         spot_signatures.fingerprint(F.col("own")).alias("fingerprint"),
                         spot_signatures.fingerprint(F.col("changed")).alias("edited_fingerprint"),

@@ -12,7 +12,7 @@ therefore deals signatures out by size class, and compares only within reach of
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
@@ -63,35 +63,59 @@ def likeness(a: Column, b: Column, least: float = 0.0) -> Column:
     return F.when(small < large * least, 0.0).otherwise(both / (F.size(a) + F.size(b) - both))
 
 
-def next_texts(docs: DataFrame, per_bucket: int = 4000) -> DataFrame:
+def _order(doc_id: Column, text: Column) -> Column:
+    """A number whose descending order is that of the texts: rows without an id come last.
+
+    They are ordered by a hash of the text, so that many of them spread over ranges too.
+    """
+    nameless = F.lit(-(2**63)).cast("decimal(20,0)") - 1 - F.shiftrightunsigned(F.xxhash64(text), 1)
+    return F.coalesce(doc_id.cast("long").cast("decimal(20,0)"), nameless).cast("decimal(20,0)")
+
+
+def _below(bounds: Column, count: int, key: Column) -> Column:
+    """How many of ``count`` ascending bounds are smaller than the key, by binary search."""
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(count.bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+        F.get(bounds, at + step - 1) < key, at + step).otherwise(at))
+
+
+def with_next(docs: DataFrame, found: Column | None = None, ranges: int | None = None) -> DataFrame:
     """(doc_id, text, next_text): each text with the one that follows in descending doc_id.
 
-    The last is followed by the first. Ids are cut into ranges at ids of the table; the row
-    at a cut goes to both ranges, so each range knows what follows its last row and texts are
-    shuffled once. Among equal ids the text decides the order; rows without an id come last.
+    The last is followed by the first. Ids are cut into as many ranges as there are shuffle
+    partitions (or ``ranges``). A range ends at an id of the table, and the row there goes to the
+    next range too, so each range knows what follows its last row and texts are shuffled once.
+    Among equal ids the text decides the order; rows without an id come last, in the order of a
+    hash. ``found``, computed once per text, is returned as ``found`` and ``next_found``.
     """
+    ranges = ranges or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63)))
-    docs = docs.withColumn("key", key)
-    count, top = docs.agg(F.count("*"), F.max("key")).first()
-    buckets = max(1, -(-count // per_bucket))
-    cuts = [] if buckets < 2 else docs.select(F.percentile_approx(
-        "key", [i / buckets for i in range(1, buckets)], 100 * buckets)).first()[0]
-    cuts = sorted({c for c in cuts or [] if c != top})
-    # Range i holds the keys over cuts[i - 1], up to and including cuts[i].
-    bounds = F.array(*[F.lit(c) for c in cuts]).cast("array<long>")
-    own = F.size(F.filter(bounds, lambda c: c < F.col("key")))
-    over = F.when(F.array_contains(bounds, F.col("key")), own + 1)
-    wrap = F.when(F.col("key") == (top if top is not None else 0), F.lit(0))
+    docs = docs.withColumn("key", _order(F.col("doc_id"), F.col("text")))
+    shares = [i / ranges for i in range(1, ranges)] or [0.5]
+    about = docs.select(F.percentile_approx("key", shares, 100 * ranges)).first()[0] or []
+
+    def in_range(cuts: list) -> Column:
+        listed = F.split(F.lit(",".join(str(int(c)) for c in cuts)), ",").cast("array<decimal(20,0)>")
+        return _below(listed, len(cuts), F.col("key")) if cuts else F.lit(0)
+
+    # The quantiles are approximate numbers; the largest id of each range is an id of the table.
+    tops = docs.select("key", in_range(sorted(set(about))).alias("range")).groupBy("range").agg(F.max("key"))
+    ends = sorted(r[1] for r in tops.collect()) or [0]
+    own, top = in_range(ends[:-1]), F.lit(ends[-1])
+    # Range i holds the keys over ends[i - 1], up to and including ends[i].
+    at_end = F.col("key").isin(ends[:-1]) if ends[:-1] else F.lit(False)
     spread = F.explode(F.filter(F.array(
         F.struct(own.alias("range"), F.lit(0).alias("tail")),
-        F.struct(over.alias("range"), F.lit(1).alias("tail")),
-        F.struct(wrap.alias("range"), F.lit(2).alias("tail"))), lambda s: s.range.isNotNull()))
-    from pyspark.sql import Window
+        F.struct(F.when(at_end, own + 1).alias("range"), F.lit(1).alias("tail")),
+        F.struct(F.when(F.col("key") == top, 0).alias("range"), F.lit(2).alias("tail"))), lambda s: s.range.isNotNull()))
+    rows = (docs.select("doc_id", "text", "key", spread.alias("at")).select("doc_id", "text", "key", "at.*")
+            .repartition("range").sortWithinPartitions("range", "tail", F.desc("key"), "text"))
     order = Window.partitionBy("range").orderBy("tail", F.desc("key"), "text")
-    return (docs.select("*", spread.alias("at")).select("doc_id", "text", "key", "at.*")
-            .withColumn("next_text", F.lead("text").over(order)).where("tail = 0")
-            .select("doc_id", "text", "next_text"))
+    following = {"text": "next_text"}
+    if found is not None:
+        rows, following = rows.withColumn("found", found), {**following, "found": "next_found"}
+    return (rows.withColumns({name: F.lead(c).over(order) for c, name in following.items()}).where("tail = 0")
+            .select("doc_id", *following, *following.values()))
 
 
 def near_duplicates(docs: DataFrame, least: float = 0.8) -> tuple[DataFrame, DataFrame]:

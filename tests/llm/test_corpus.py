@@ -16,6 +16,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from freightdesk.llm import (
     byte_bpe,
@@ -230,13 +231,21 @@ def test_classifiers_learn(spark):
         "en", "de", "es", "und", "und"]
 
 
-def test_next_texts_and_fingerprints(docs):
-    rows = sorted(((r.doc_id if r.doc_id is not None else -2**63, r.text or "") for r in docs.collect()),
-                  key=lambda r: (-r[0], r[1]))
-    following = {(i, t): rows[(k + 1) % len(rows)][1] for k, (i, t) in enumerate(rows)}
-    got = spot_signatures.next_texts(docs, per_bucket=20).collect()
-    assert {(r.doc_id if r.doc_id is not None else -2**63, r.text): r.next_text for r in got} == following
-    assert len(got) == len(rows)
+@pytest.mark.parametrize("ranges", [1, 9, 1000])
+def test_next_texts_and_fingerprints(spark, docs, ranges):
+    # Ids beyond the exact range of floating-point numbers, and several rows without one.
+    more = [(2**62 + i, f"the text {i}") for i in range(40)] + [(-(2**63), "least")] + [(None, f"no id {i}") for i in range(40)]
+    docs = docs.select("doc_id", "text").union(spark.createDataFrame(more, "doc_id long, text string"))
+    docs = docs.selectExpr("*", "xxhash64(coalesce(text, '')) hash")
+    rows = sorted(((r.doc_id, r.text or "", r.hash) for r in docs.collect()), key=lambda r: (
+        r[0] is None, -r[0] if r[0] is not None else (r[2] % 2**64) >> 1, r[1]))
+    following = Counter((doc, text, rows[(k + 1) % len(rows)][1]) for k, (doc, text, _) in enumerate(rows))
+    found = spot_signatures.signatures(F.col("text"))
+    got = spot_signatures.with_next(docs, found, ranges)
+    assert Counter((r.doc_id, r.text, r.next_text) for r in got.collect()) == following
+    same = (F.col("found") == found) & (F.col("next_found") == spot_signatures.signatures(F.col("next_text")))
+    assert got.where(~same | same.isNull()).count() == 0
+    assert spot_signatures.with_next(docs.where("false"), found, ranges).count() == 0
 
 
 @pytest.mark.parametrize("least", [0.8, 0.55])
