@@ -28,6 +28,10 @@ ANCHORS = (
 )
 #: Content words in a chain, at most.
 CHAIN = 3
+#: Ranges of ids for each shuffle partition: enough for tasks of about equal size.
+_RANGES_PER_TASK = 8
+#: Under every number that orders texts.
+_LOWEST = -(10**20) + 1
 _LETTERS = r"[\p{L}\p{N}]"
 
 
@@ -72,42 +76,43 @@ def _order(doc_id: Column, text: Column) -> Column:
     return F.coalesce(doc_id.cast("long").cast("decimal(20,0)"), nameless).cast("decimal(20,0)")
 
 
-def _below(bounds: Column, count: int, key: Column) -> Column:
-    """How many of ``count`` ascending bounds are smaller than the key, by binary search."""
-    steps = F.array(*[F.lit(1 << i) for i in reversed(range(count.bit_length()))])
-    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(
-        F.get(bounds, at + step - 1) < key, at + step).otherwise(at))
+def _range_of(key: Column, ends: list) -> tuple[Column, Column]:
+    """The number of a key's range, from 1, and whether the range ends at the key.
+
+    ``ends`` are in ascending order; what is over the last one is a range too. The range is found
+    by binary search.
+    """
+    bounds = [_LOWEST, *ends]
+    listed = F.split(F.lit(",".join(str(int(b)) for b in bounds)), ",").cast("array<decimal(20,0)>")
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(len(bounds).bit_length()))])
+    own = F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+        F.get(listed, at + step - 1) < key, at + step).otherwise(at))
+    return own, F.get(listed, own) == key
 
 
 def with_next(docs: DataFrame, found: Column | None = None, ranges: int | None = None) -> DataFrame:
     """(doc_id, text, next_text): each text with the one that follows in descending doc_id.
 
-    The last is followed by the first. Ids are cut into as many ranges as there are shuffle
-    partitions (or ``ranges``). A range ends at an id of the table, and the row there goes to the
+    The last is followed by the first. Ids are cut into ranges, whose number follows that of the
+    shuffle partitions unless ``ranges`` gives it. A range ends at an id of the table, and the row there goes to the
     next range too, so each range knows what follows its last row and texts are shuffled once.
     Among equal ids the text decides the order; rows without an id come last, in the order of a
     hash. ``found``, computed once per text, is returned as ``found`` and ``next_found``.
     """
-    ranges = ranges or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = ranges or _RANGES_PER_TASK * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     docs = docs.withColumn("key", _order(F.col("doc_id"), F.col("text")))
     shares = [i / ranges for i in range(1, ranges)] or [0.5]
-    about = docs.select(F.percentile_approx("key", shares, 100 * ranges)).first()[0] or []
-
-    def in_range(cuts: list) -> Column:
-        listed = F.split(F.lit(",".join(str(int(c)) for c in cuts)), ",").cast("array<decimal(20,0)>")
-        return _below(listed, len(cuts), F.col("key")) if cuts else F.lit(0)
-
+    about = docs.select(F.percentile_approx("key", shares, 10 * max(ranges, 100))).first()[0] or []
     # The quantiles are approximate numbers; the largest id of each range is an id of the table.
-    tops = docs.select("key", in_range(sorted(set(about))).alias("range")).groupBy("range").agg(F.max("key"))
-    ends = sorted(r[1] for r in tops.collect()) or [0]
-    own, top = in_range(ends[:-1]), F.lit(ends[-1])
-    # Range i holds the keys over ends[i - 1], up to and including ends[i].
-    at_end = F.col("key").isin(ends[:-1]) if ends[:-1] else F.lit(False)
+    tops = (docs.select("key", _range_of(F.col("key"), sorted(set(about)))[0].alias("range"))
+            .groupBy("range").agg(F.max("key")))
+    *ends, top = sorted(r[1] for r in tops.collect()) or [0]
+    own, at_end = _range_of(F.col("key"), ends)
     spread = F.explode(F.filter(F.array(
         F.struct(own.alias("range"), F.lit(0).alias("tail")),
         F.struct(F.when(at_end, own + 1).alias("range"), F.lit(1).alias("tail")),
-        F.struct(F.when(F.col("key") == top, 0).alias("range"), F.lit(2).alias("tail"))), lambda s: s.range.isNotNull()))
+        F.struct(F.when(F.col("key") == top, 1).alias("range"), F.lit(2).alias("tail"))), lambda s: s.range.isNotNull()))
     rows = (docs.select("doc_id", "text", "key", spread.alias("at")).select("doc_id", "text", "key", "at.*")
             .repartition("range").sortWithinPartitions("range", "tail", F.desc("key"), "text"))
     order = Window.partitionBy("range").orderBy("tail", F.desc("key"), "text")
