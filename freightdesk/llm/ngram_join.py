@@ -45,7 +45,9 @@ from .words import in_small_batches, lower_ascii, mix, shingles, span_hashes, te
 #: Shingles of one block of texts compared at a time (8 bytes each).
 BLOCK_SHINGLES = 2_000_000
 #: Size classes grow by this factor; both sets of a pair use the segments of the larger's class.
-CLASS_GROWTH = 1.5
+CLASS_GROWTH = 1.3
+#: One spare segment for so many differences.
+SPARE_SEGMENTS = 8
 SEGMENTS_FROM = 88
 MINIMA, DRAWN, DRAWS = 128, 6, 108
 _random = np.random.default_rng(977)
@@ -129,9 +131,11 @@ def set_id(found: np.ndarray) -> int:
 def segment_keys(found: np.ndarray, rule: Threshold) -> Iterator[np.ndarray]:
     """A key for the content of each segment, in every size class that a partner may be in.
 
-    There are two segments more than differences, so linked sets agree on two at least. Sets
-    with at most one empty segment can leave it out: the other one is not empty. That holds
-    for a pair if it holds for one of the two.
+    There are more segments than differences by one and some spare ones, so linked sets agree on
+    one more than the spare ones. Each set leaves out as many of its smallest segments as there are
+    spare ones, or fewer if sizes tie. The largest segment that a pair agrees on is then left out by
+    neither. Segments of one or two shingles would tie texts that have a phrase in common, and
+    with enough long texts such ties join nearly all of them into one family.
     """
     n, starts = len(found), _classes()
     sums = np.zeros(n + 1, np.uint64)
@@ -141,11 +145,12 @@ def segment_keys(found: np.ndarray, rule: Threshold) -> Iterator[np.ndarray]:
         most = rule.differences(int(starts[k + 1]) - 1)
         if not most:
             continue  # only equal sets link
-        parts = np.arange(most + 2, dtype=np.uint64)
-        cuts = np.append(np.searchsorted(found, parts * np.uint64(2**64 // (most + 2))), n)
-        empty = cuts[1:] == cuts[:-1]
+        spare = most // SPARE_SEGMENTS + 1
+        parts = np.arange(most + 1 + spare, dtype=np.uint64)
+        cuts = np.append(np.searchsorted(found, parts * np.uint64(2**64 // len(parts))), n)
+        sizes = np.diff(cuts)
         keys = mix(sums[cuts[1:]] - sums[cuts[:-1]] + mix(parts + np.uint64(k << 32)))
-        yield keys[~empty] if empty.sum() < 2 else keys
+        yield keys[sizes >= np.partition(sizes, spare)[spare]]
 
 
 def drawn_keys(found: np.ndarray) -> np.ndarray:
@@ -320,16 +325,20 @@ def exact_links(docs: DataFrame, sets: DataFrame, families: DataFrame, width: in
     def links(placed: DataFrame) -> DataFrame:
         # Members grow with the corpus, so they are never broadcast.
         placed = placed.select("root", "set_id", "row_key", "block", "part")
-        texts = docs.select("row_key", "text").join(placed.hint("merge"), "row_key")
-        return texts.groupBy("root", "block", "part").applyInArrow(compare, "u long, v long")
+        return (texts.join(placed.hint("merge"), "row_key")
+                .groupBy("root", "block", "part").applyInArrow(compare, "u long, v long"))
 
     own = F.pmod(F.xxhash64("set_id"), F.col("blocks"))
     blocks = members.join(parts(members, "blocks"), "root").withColumn("own", own)
+    large = blocks.where("blocks > 1")
+    texts, once = docs.select("row_key", "text"), large.isEmpty()
+    if not once:  # members are compared twice, but the whole corpus is shuffled only here
+        texts = cut_lineage(texts.join(members.select("row_key").hint("merge"), "row_key", "left_semi"),
+                            "member-texts")
     # A family is named by its smallest set, which is therefore the first one of each block.
     within = F.when(F.col("set_id") == F.col("root"), each("blocks")).otherwise(F.array("own"))
     found = links(blocks.withColumn("block", F.explode(within)).withColumn("part", F.lit(0)))
-    large = blocks.where("blocks > 1")
-    if large.isEmpty():
+    if once:
         return found
     found = cut_lineage(found, "links")
     rest = (large.where("set_id != root")

@@ -90,6 +90,28 @@ def test_large_groups_of_near_copies_are_found_quickly():
     assert time.monotonic() - start < 100
 
 
+def test_long_texts_that_share_phrases_are_not_candidates():
+    r, rule = np.random.default_rng(5), ngram_join.Threshold(90)
+    phrases, seen = np.unique(r.integers(0, 2**64, 200_000, np.uint64)), Counter()
+    common = 1 / np.arange(1, len(phrases) + 1) ** 0.7
+    order = r.permutation(len(phrases))
+    for _ in range(200):
+        found = np.sort(phrases[order[r.choice(len(phrases), 2500, replace=False, p=common / common.sum())]])
+        seen.update(set(ngram_join.candidate_keys(found, rule, rule.boundary()).tolist()))
+    assert not [key for key, sets in seen.items() if sets > 1]
+
+
+def test_linked_sets_have_a_key_in_common():
+    r, rule = np.random.default_rng(6), ngram_join.Threshold(90)
+    for n in [*range(20, 80), 333, 1000, 2600]:
+        for more in (0, 1, 2):
+            a = r.integers(0, 2**64, n, np.uint64)
+            less = max(x for x in range(n) if rule.linked(n - x, n, n - x + more))
+            b = np.concatenate((a[less:], r.integers(0, 2**64, more, np.uint64)))
+            keys = [set(ngram_join.candidate_keys(np.sort(x), rule, rule.boundary()).tolist()) for x in (a, b)]
+            assert keys[0] & keys[1] or not less + more
+
+
 def test_drawn_keys_rarely_miss_a_link():
     minima, drawn = ngram_join.MINIMA, ngram_join.DRAWN
     missed = sum(math.comb(minima, n) * 0.8**n * 0.2**(minima - n)
