@@ -109,7 +109,8 @@ def line_keys(ledger: DataFrame, *keep: str) -> DataFrame:
 
 def match_clients(ledger: DataFrame, index: DataFrame) -> DataFrame:
     """Client, position, note and match count per line (see the module docstring)."""
-    lines = line_keys(ledger)
+    # Written once, since the keys are read several times and cleaning their texts costs more than that.
+    lines = cut_lineage(line_keys(ledger), "line-keys")
     key_sets = lines.select("keys").where(F.size("keys") > 0).distinct()
     wanted = (key_sets.select(F.explode("keys").alias("token")).distinct()
               .select(subset_text(F.array("token")).alias("shared")))

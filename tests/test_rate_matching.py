@@ -236,3 +236,16 @@ def test_rate_variance_on_priced_ocean_freight(spark):
     cols, rows_job = spark_rows(jobs.rate_variance_by_lane(spark, path))
     want_cols, rows_sql = duck_rows(duck(path), statement("rate_variance_by_lane"))
     assert cols == want_cols and rows_job == rows_sql, diff(rows_job, rows_sql)
+
+
+def test_matches_read_the_ledger_once(spark):
+    path = folder()
+    write(spark, path, "charge_ledger", [ledger_row(1, hbl="H1", carrier="MSK", loading_port_code="CNSHA",
+                                                    destination_code="USLAX", etd=d("2025-01-20"))])
+    write(spark, path, "booking_cells", cells("bookings.xlsx", 0, "Jan", ["Customer", "HBL"], [["Acme", "h1"]]))
+    write(spark, path, "rate_cells", cells("rates.xlsx", 0, "Jan", HEADERS, CARD))
+    for job in (jobs.match_clients,):
+        # The keys are written on the way, so nothing reads the ledger again.
+        found = job(spark, path)
+        assert not [file for file in found.inputFiles() if "charge_ledger" in file]
+        assert found.count() == 1
