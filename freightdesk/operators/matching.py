@@ -202,7 +202,8 @@ def match_rates(ledger: DataFrame, rates: DataFrame, price_columns: dict,
     so a type the card has no column for is ``no_price_column`` rather than blank.
     ``container`` is the container bucketing rule (see ``rate_keys``).
     """
-    keys = rate_keys(ledger, container)
+    # Written once, since the keys are read for the probes and again for the lines.
+    keys = cut_lineage(rate_keys(ledger, container), "rate-keys")
     found = first_rates(keys, rates)
     kind = F.col("container_rate_type")
     missing = (F.col("carrier_code").isNull() | F.col("pol_code").isNull()

@@ -244,7 +244,7 @@ def test_matches_read_the_ledger_once(spark):
                                                     destination_code="USLAX", etd=d("2025-01-20"))])
     write(spark, path, "booking_cells", cells("bookings.xlsx", 0, "Jan", ["Customer", "HBL"], [["Acme", "h1"]]))
     write(spark, path, "rate_cells", cells("rates.xlsx", 0, "Jan", HEADERS, CARD))
-    for job in (jobs.match_clients,):
+    for job in (jobs.match_clients, jobs.match_rates):
         # The keys are written on the way, so nothing reads the ledger again.
         found = job(spark, path)
         assert not [file for file in found.inputFiles() if "charge_ledger" in file]
